@@ -15,7 +15,7 @@ erasure_text AS (
     FROM erasure_requests
 ),
 erasure_parsed AS (
-    SELECT request_id, requested_at, raw_id,
+    SELECT request_id, requested_at, raw_id, id_text,
            CASE WHEN regexp_full_match(id_text, '[+-]?[0-9]+')
                 THEN TRY_CAST(id_text AS INTEGER) END AS taxi_id
     FROM erasure_text
