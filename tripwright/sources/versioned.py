@@ -1,0 +1,88 @@
+"""A Parquet table kept as numbered snapshots with a commit log.
+
+Jobs that change a table in place (erasing taxis, merging count batches) write
+each new state to a fresh snapshot folder and only then record it in the
+commit log, together with the batches it applied. Readers take the snapshot of
+the newest commit, so a job stopped half-way leaves the table as it was, and a
+rerun skips every batch the log already names, so nothing is applied twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.IntegerType()),
+        T.StructField("snapshot", T.IntegerType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+
+class VersionedTable:
+    """Snapshots under ``{root}/v=NNNNNN`` and the log under ``{root}/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def snapshot_path(self, snapshot: int) -> str:
+        return f"{self.root}/v={snapshot:06d}"
+
+    def commits(self) -> DataFrame:
+        """All commit log rows: ``version, snapshot, batch``; empty for a new table."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def head(self) -> tuple[int, int] | None:
+        """``(version, snapshot)`` of the newest commit, or None."""
+        row = self.commits().orderBy(F.desc("version")).select("version", "snapshot").first()
+        return None if row is None else (row["version"], row["snapshot"])
+
+    def exists(self) -> bool:
+        return self.head() is not None
+
+    def read(self) -> DataFrame:
+        """The current state of the table."""
+        head = self.head()
+        if head is None:
+            raise FileNotFoundError(f"table {self.root} has no commit yet")
+        return self.spark.read.parquet(self.snapshot_path(head[1]))
+
+    def applied(self, batch: str) -> bool:
+        """Whether the log already names ``batch``."""
+        return self.commits().where(F.col("batch") == batch).limit(1).count() > 0
+
+    def commit(self, state: DataFrame | None, batches: DataFrame) -> int:
+        """Record a new version.
+
+        ``state`` is written to a new snapshot folder first (None keeps the
+        current snapshot); then one log file names the version and every batch
+        in ``batches`` (a one-column DataFrame of batch names). Returns the version.
+        """
+        head = self.head()
+        version = 1 if head is None else head[0] + 1
+        if state is None:
+            if head is None:
+                raise ValueError("the first commit needs a state")
+            snapshot = head[1]
+        else:
+            snapshot = version
+            state.write.mode("overwrite").parquet(self.snapshot_path(snapshot))
+        entries = batches.select(
+            F.lit(version).alias("version"),
+            F.lit(snapshot).alias("snapshot"),
+            F.col(batches.columns[0]).cast("string").alias("batch"),
+        )
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
