@@ -8,7 +8,7 @@ values are checkpointed to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.sources.storage import ensure_checkpoint_dir
@@ -34,54 +34,64 @@ def _materialize(df: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_iterations: int = 400,
-    steps_per_check: int = 20,
+    tolerance: float = 1e-11,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     The ranks solve ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + S/N)``,
-    where ``S`` is the rank of nodes without outgoing weight, and sum to 1.
-    Teleport and dangling terms are the same for every node, so ``r`` is a
-    multiple of the solution ``z`` of ``z = d * A z + 1``, with ``A`` the
-    column-normalised route matrix. The iteration ``z <- d * A z + 1`` needs no
-    global aggregate per step (one join and one aggregation per node); ``z`` is
-    normalised once at the end. Stops when the largest change of the
-    normalised ranks over ``steps_per_check`` steps is below ``tolerance``.
-    Returns ``node, rank``.
+    where ``S`` is the rank of nodes without outgoing weight; they sum to 1.
+
+    A step joins the transition table (one row per route, at most the zone
+    pairs) with the broadcast ranks, adds the uniform term as one row per node
+    and sums per node. The same small job that materialises the new ranks also
+    returns the two scalars the next step needs: the dangling mass ``S`` and the
+    largest change. Each step's ranks are checkpointed to the shared folder, so
+    every step plans a short, fixed-size query. Stops once the largest change is
+    below ``tolerance``. Returns ``node, rank``.
     """
     edges = _materialize(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
-    nodes = _materialize(graph_nodes(edges))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    nodes = _materialize(
+        graph_nodes(edges)
+        .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
+        .select("node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
+    )
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("k")).first()
+    n = stats["n"]
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     transition = _materialize(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+        edges.join(out_weight, "src").select(
+            "src", "dst", (damping * F.col("weight") / F.col("_out")).alias("p")
+        )
     )
-    z = _materialize(nodes.select("node", F.lit(1.0).alias("z")))
-    previous = None
-    # The node table has one row per zone label; the normalising window stays small.
-    everything = Window.partitionBy()
-    for _ in range(0, max_iterations, steps_per_check):
-        for _ in range(steps_per_check):
-            incoming = (
-                transition.join(z, transition.src == z.node)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("z") * F.col("p")).alias("_in"))
-            )
-            z = nodes.join(incoming, "node", "left").select(
-                "node", (damping * F.coalesce(F.col("_in"), F.lit(0.0)) + 1.0).alias("z")
-            )
-        z = _materialize(z)
-        ranks = z.select("node", (F.col("z") / F.sum("z").over(everything)).alias("rank"))
-        if previous is not None:
-            change = (
-                ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
-                .first()["d"]
+    ranks = _materialize(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling_mass = stats["k"] / n
+    for _ in range(max_iterations):
+        uniform = (1.0 - damping) / n + damping * dangling_mass / n
+        spread = transition.join(F.broadcast(ranks), transition.src == ranks.node).select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
+            (F.col("rank") * F.col("p")).alias("part"),
+        )
+        base = nodes.select("node", "dangling", F.lit(uniform).alias("part"))
+        stepped = spread.unionByName(base).groupBy("node").agg(
+            F.max("dangling").alias("dangling"), F.sum("part").alias("rank")
+        )
+        stepped = _materialize(stepped)
+        summary = (
+            stepped.join(F.broadcast(ranks.select("node", F.col("rank").alias("_old"))), "node")
+            .agg(
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("s"),
+                F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
             )
-            if change is None or change < tolerance:
-                break
-        previous = _materialize(ranks)
-    return z.select("node", (F.col("z") / F.sum("z").over(everything)).alias("rank"))
+            .first()
+        )
+        ranks = stepped
+        dangling_mass = summary["s"]
+        if summary["d"] is None or summary["d"] < tolerance:
+            break
+    return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
