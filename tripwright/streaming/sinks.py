@@ -1,0 +1,57 @@
+"""Idempotent micro-batch sinks on top of versioned Parquet tables.
+
+Structured Streaming may hand the same micro-batch to ``foreachBatch`` again
+after a restart. Every sink here records the batch id in the table's commit log
+and skips a batch it has already committed, so a restart from the checkpoint
+never applies a batch twice.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripwright.sources.versioned import VersionedTable
+
+
+def batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id}"
+
+
+def _batch_marker(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.sparkSession.range(1).select(F.lit(batch_name(batch_id)).alias("batch"))
+
+
+def upsert_rows(table: VersionedTable, rows: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of ``keys`` present in ``rows`` and insert new keys.
+
+    Used with update-mode aggregations, whose output rows carry the new total
+    of every key that changed in the batch.
+    """
+    if table.exists() and table.applied(batch_name(batch_id)):
+        return
+    if not table.exists():
+        table.commit(rows, _batch_marker(rows, batch_id))
+        return
+    current = table.read()
+    same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in keys])
+    kept = current.join(rows.select(*keys), same_key, "left_anti")
+    table.commit(kept.unionByName(rows.select(*current.columns)), _batch_marker(rows, batch_id))
+
+
+def add_counts(table: VersionedTable, rows: DataFrame, keys: list[str], measures: list[str], batch_id: int) -> None:
+    """Add the measures of ``rows`` to the table's rows with the same keys."""
+    if table.exists() and table.applied(batch_name(batch_id)):
+        return
+    if not table.exists():
+        table.commit(rows, _batch_marker(rows, batch_id))
+        return
+    current = table.read()
+    merged = (
+        current.unionByName(rows.select(*current.columns))
+        .groupBy(*keys)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    table.commit(merged.select(*current.columns), _batch_marker(rows, batch_id))
