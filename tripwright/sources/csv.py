@@ -10,8 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Read quoted empty fields as this private-use marker, so they can be told
+# apart from empty (NULL) fields and turned back into empty strings.
+_EMPTY_MARK = "\ue000"
+
 _DIALECT = {
     "header": "true",
     "quote": '"',
@@ -36,8 +41,8 @@ def read_csv_typed(
     ``'FAILFAST'`` stops the job on the first such value instead.
     """
     options = dict(_DIALECT)
-    options["emptyValue"] = ""
-    return (
+    options["emptyValue"] = _EMPTY_MARK
+    raw = (
         spark.read.schema(schema)
         .options(**options)
         .option("multiLine", "true")
@@ -45,6 +50,14 @@ def read_csv_typed(
         .option("mode", mode)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in raw.schema.fields
+        ]
+    )
 
 
 def write_csv_files(df: DataFrame, path: str) -> None:
