@@ -10,7 +10,7 @@ and its sink neither loses nor repeats a row.
 * running counts (pickups per zone, trips per date and hour, zone-hour windows,
   route counts): stateful streaming aggregations in update mode, upserted into
   a versioned table per micro-batch. No watermark is set where late rows must
-  always count; the hourly windows keep three days of state.
+  always count; the hourly windows keep a week of state.
 * ``erasure``: each micro-batch of requests quarantines unreadable ones and
   rewrites the trip table without the newly erased taxis.
 * ``report job``: each micro-batch of trips is reduced to a trip cube and fare
@@ -209,7 +209,7 @@ def run_stream_zone_hour_windows(
     table_root: str,
     checkpoint: str,
     name_glob: str = "*.parquet",
-    lateness: str = "3 days",
+    lateness: str = "7 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Working-set pickups per zone in one-hour event-time windows.
@@ -235,7 +235,8 @@ def run_stream_zone_hour_windows(
 
 
 def stream_zone_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per zone and one-hour window, tolerant of rows up to three days late."""
+    """Pickups per zone and one-hour window, tolerant of rows days late (a week
+    of window state is kept; delivered trip files hold rows up to five days late)."""
     requests, zones = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_zone_hour_windows")
     return run_stream_zone_hour_windows(
