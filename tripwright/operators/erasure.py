@@ -13,15 +13,19 @@ def erase_taxis(
     ids: DataFrame,
     key: str = "taxi_id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Remove every trip whose ``key`` is in ``ids`` (a left anti join).
 
     A NULL key never matches, so such trips survive; NULL or repeated ids in the
     list are harmless. The id list is broadcast while it is provably small;
     beyond that the join shuffles both sides on the key and adaptive execution
-    splits the partitions of very active taxis.
+    splits the partitions of very active taxis. ``size_bound`` is a cheaper
+    frame with at least as many rows as ``ids`` (such as the raw request log
+    the ids are parsed from); its count proves the bound without computing the
+    distinct ids first.
     """
     side = ids.select(key)
-    if has_at_most(side, max_broadcast_rows):
+    if has_at_most(size_bound if size_bound is not None else side, max_broadcast_rows):
         side = F.broadcast(side)
     return trips.join(side, on=key, how="left_anti")

@@ -57,6 +57,6 @@ def geocode_trips(
     ``max(p, 1) * max(d, 1)`` rows. The size of the lookup is checked once for
     both joins.
     """
-    small = has_at_most(lookup.where(F.col("h3_index_hex").isNotNull()), max_broadcast_rows)
+    small = has_at_most(lookup, max_broadcast_rows)
     out = _join_labels(trips, role_labels(lookup, "pickup"), "pickup", ROLE_CELLS["pickup"], small)
     return _join_labels(out, role_labels(lookup, "dropoff"), "dropoff", ROLE_CELLS["dropoff"], small)

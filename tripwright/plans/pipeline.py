@@ -94,6 +94,7 @@ def clean_trips(
         in_period_with_distance(trips, rules),
         erasure_ids(erasure_requests),
         max_broadcast_rows=rules.max_broadcast_rows,
+        size_bound=erasure_requests,
     )
 
 

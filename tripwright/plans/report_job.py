@@ -15,14 +15,17 @@ insight_7  average trips per hour of day over the day span
 
 Insight 1 is one aggregation over the clean trips; insights 2 to 7 roll up one
 trip cube (see ``operators.rollup``) that is written once to the shared job
-area, so the trips are read twice in all, whatever their size. Before anything
-is published the reports are checked against one another and against the
-cleaning rules; a failed check stops the job with nothing written.
+area. All seven reports are staged there, then checked against one another and
+against figures from one more pass over the clean trips; a failed check stops
+the job before anything is published. The trips are read three times in all,
+whatever their size, and never cached.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +33,13 @@ from pyspark.sql import functions as F
 from tripwright.operators import reports as R
 from tripwright.operators import rollup
 from tripwright.operators.joins import has_at_most
+from tripwright.operators.quality import with_cell_stats
 from tripwright.plans.pipeline import CleaningRules, TripFrames, clean_trips, working_set
 from tripwright.sources.csv import read_csv_typed, write_single_csv
 from tripwright.sources.erasure import erasure_ids
 from tripwright.sources.files import TripInputs
 from tripwright.sources.storage import new_job_folder
+from tripwright.sources.zones import zone_lookup
 
 # Folder name and CSV schema of each published report, in publishing order.
 REPORT_SCHEMAS = {
@@ -79,28 +84,47 @@ def _metric(df: DataFrame, name: str, value) -> DataFrame:
     return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
+def clean_trip_figures(
+    clean: DataFrame, ids: DataFrame, zone_cells: DataFrame, rules: CleaningRules
+) -> DataFrame:
+    """One row from one pass over the clean trips: ``clean_rows``, ``erased_rows``
+    (clean trips that still carry an erasure id) and ``working_rows``.
+
+    The working-set size is found independently of the geocoding joins: each
+    capped trip counts as the product of the labelled lookup rows of its two
+    cells, from per-cell statistics that never multiply rows.
+    """
+    marked = ids.select("taxi_id").withColumn("_erased", F.lit(1))
+    if has_at_most(marked, rules.max_broadcast_rows):
+        marked = F.broadcast(marked)
+    trips = clean.select("taxi_id", "trip_distance", "pickup_h3_index", "dropoff_h3_index")
+    stats = with_cell_stats(trips.join(marked, "taxi_id", "left"), zone_lookup(zone_cells), rules.max_broadcast_rows)
+    capped = F.coalesce(F.col("trip_distance") <= rules.cap, F.lit(False))
+    return stats.agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.count("_erased").alias("erased_rows"),
+        F.coalesce(
+            F.sum(F.when(capped, F.col("pickup_labelled") * F.col("dropoff_labelled"))), F.lit(0)
+        ).alias("working_rows"),
+    )
+
+
 def consistency_checks(
-    clean: DataFrame,
-    ids: DataFrame,
-    working: DataFrame,
+    figures: DataFrame,
     reports: dict[str, DataFrame],
     routes: DataFrame,
     days: DataFrame,
-    max_broadcast_rows: int,
 ) -> DataFrame:
     """One row per check: ``check, passed``.
 
-    Each compared figure is a one-row aggregate; they are stacked as
-    (metric, value) rows and pivoted into one row, so the checks need no join.
+    ``figures`` is the one-row result of ``clean_trip_figures``. Each report
+    total is a one-row aggregate; all figures are stacked as (metric, value)
+    rows and pivoted into one row, so the checks need no join.
     """
-    marked = ids.select("taxi_id").withColumn("_erased", F.lit(1))
-    if has_at_most(marked, max_broadcast_rows):
-        marked = F.broadcast(marked)
-    clean_stats = clean.select("taxi_id").join(marked, "taxi_id", "left")
     metrics = [
-        _metric(clean_stats, "clean_rows", F.count(F.lit(1))),
-        _metric(clean_stats, "erased_rows", F.count("_erased")),
-        _metric(working, "working_rows", F.count(F.lit(1))),
+        figures.select(F.lit("clean_rows").alias("metric"), F.col("clean_rows").cast("double").alias("value")),
+        figures.select(F.lit("erased_rows").alias("metric"), F.col("erased_rows").cast("double").alias("value")),
+        figures.select(F.lit("working_rows").alias("metric"), F.col("working_rows").cast("double").alias("value")),
         _metric(reports["insight_1"], "fare_bins", F.sum("number_of_trips")),
         _metric(reports["insight_2"], "pickup_zones", F.sum("number_of_pickups")),
         _metric(reports["insight_3"], "pickup_boroughs", F.sum("number_of_pickups")),
@@ -115,10 +139,10 @@ def consistency_checks(
         "pickup_boroughs", "dropoff_boroughs", "routes", "hourly", "days",
     ]
     row = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
-    w = F.col("working_rows")
+    w = F.coalesce(F.col("working_rows"), F.lit(0.0))
 
     def same(name: str):
-        return F.coalesce(F.col(name), F.lit(0.0)) == F.coalesce(w, F.lit(0.0))
+        return F.coalesce(F.col(name), F.lit(0.0)) == w
 
     hourly_total = F.coalesce(F.col("hourly") * F.col("days"), F.lit(0.0))
     checks = {
@@ -126,8 +150,7 @@ def consistency_checks(
         "pickup_boroughs_total": same("pickup_boroughs"),
         "dropoff_boroughs_total": same("dropoff_boroughs"),
         "routes_total": same("routes"),
-        "hourly_total": F.abs(hourly_total - F.coalesce(w, F.lit(0.0)))
-        <= F.lit(1e-9) * F.greatest(F.abs(F.coalesce(w, F.lit(0.0))), F.lit(1.0)),
+        "hourly_total": F.abs(hourly_total - w) <= F.lit(1e-9) * F.greatest(F.abs(w), F.lit(1.0)),
         "fare_bins_total": F.coalesce(F.col("fare_bins"), F.lit(0.0)) == F.col("clean_rows"),
         "no_erased_ids": F.col("erased_rows") == 0,
     }
@@ -145,18 +168,18 @@ def consistency_checks(
 
 def prepare(
     spark: SparkSession, frames: TripFrames, rules: CleaningRules, k: int = 5
-) -> tuple[DataFrame, DataFrame, DataFrame, dict[str, DataFrame]]:
-    """Clean trips, working set, the written trip cube and the seven reports."""
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Clean trips, the written trip cube and the seven reports."""
     clean = clean_trips(frames.trips, frames.erasure_requests, rules)
     working = working_set(clean, frames.zone_cells, rules)
     cube_path = new_job_folder(spark, "trip_cube")
     rollup.trip_cube(working).write.mode("overwrite").parquet(cube_path)
     cube = spark.read.parquet(cube_path)
-    return clean, working, cube, build_reports(clean, cube, k)
+    return clean, cube, build_reports(clean, cube, k)
 
 
 def checks_for(
-    frames: TripFrames, clean: DataFrame, working: DataFrame, cube: DataFrame,
+    frames: TripFrames, clean: DataFrame, cube: DataFrame,
     reports: dict[str, DataFrame], rules: CleaningRules,
 ) -> DataFrame:
     """The consistency checks of a prepared set of reports."""
@@ -164,10 +187,34 @@ def checks_for(
         F.sum("trips").alias("number_of_dropoffs")
     )
     days = cube.agg((F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("days"))
-    return consistency_checks(
-        clean, erasure_ids(frames.erasure_requests), working, reports, routes, days,
-        rules.max_broadcast_rows,
+    figures = clean_trip_figures(clean, erasure_ids(frames.erasure_requests), frames.zone_cells, rules)
+    return consistency_checks(figures, reports, routes, days)
+
+
+def run_side_by_side(tasks: dict[str, Callable[[], None]], max_parallel: int = 8) -> None:
+    """Run independent Spark actions from several driver threads at once.
+
+    Each report write is a small job; submitting them together lets the
+    scheduler run them side by side instead of one after another. The first
+    failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+    for future in futures:
+        future.result()
+
+
+def stage_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write every report once to ``folder`` (Parquet) and return them read back.
+
+    Checks and publishing then read these small tables instead of computing
+    the reports again from the trips.
+    """
+    run_side_by_side(
+        {name: functools.partial(report.write.mode("overwrite").parquet, f"{folder}/{name}")
+         for name, report in reports.items()}
     )
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in reports}
 
 
 def run_report_job(
@@ -180,20 +227,24 @@ def run_report_job(
 ) -> DataFrame:
     """Run the job and return ``report, rows``: data lines read back from each file.
 
-    Every report folder under ``output_base`` is replaced whole, so a rerun,
-    also after a stopped or failed run, leaves no file of an older run. With no
-    trips, every file still holds its header and ``rows`` is 0.
+    The reports are computed once into a staging folder of the shared job
+    area, checked, and only then published as CSV. Every report folder under
+    ``output_base`` is replaced whole, so a rerun, also after a stopped or
+    failed run, leaves no file of an older run. With no trips, every file still
+    holds its header and ``rows`` is 0.
     """
     frames = TripFrames.read(spark, inputs)
-    clean, working, cube, reports = prepare(spark, frames, rules, k)
+    clean, cube, reports = prepare(spark, frames, rules, k)
+    staged = stage_reports(spark, reports, new_job_folder(spark, "staged_reports"))
     if verify:
-        failed = checks_for(frames, clean, working, cube, reports, rules).where(~F.col("passed"))
+        failed = checks_for(frames, clean, cube, staged, rules).where(~F.col("passed"))
         names = [r["check"] for r in failed.collect()]
         if names:
             raise ReportCheckFailed("reports not published; failed checks: " + ", ".join(names))
     base = output_base.rstrip("/")
-    for name, report in reports.items():
-        write_single_csv(report, f"{base}/{name}")
+    run_side_by_side(
+        {name: functools.partial(write_single_csv, report, f"{base}/{name}") for name, report in staged.items()}
+    )
     counts = [
         read_csv_typed(spark, f"{base}/{name}", schema)
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -213,5 +264,5 @@ def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's pre-publication checks as a table: ``check, passed``."""
     rules = CleaningRules()
     frames = TripFrames.read(spark, TripInputs.in_folder(data_dir))
-    clean, working, cube, reports = prepare(spark, frames, rules)
-    return checks_for(frames, clean, working, cube, reports, rules)
+    clean, cube, reports = prepare(spark, frames, rules)
+    return checks_for(frames, clean, cube, reports, rules)

@@ -47,7 +47,7 @@ def write_erased_trips(spark: SparkSession, trips: DataFrame, requests: DataFram
     job fails if an erased id remains. Returns the table read back.
     """
     ids = erasure_ids(requests)
-    erase_taxis(trips, ids).write.mode("overwrite").parquet(path)
+    erase_taxis(trips, ids, size_bound=requests).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     if remaining_erased_trips(written, ids):
         raise ErasureNotApplied(f"trips of erased taxis remain in {path}")
@@ -77,7 +77,7 @@ def apply_new_erasure_requests(
     ids = erasure_ids(new)
     state = None
     if not table.exists() or remaining_erased_trips(base, ids) > 0:
-        state = erase_taxis(base, ids)
+        state = erase_taxis(base, ids, size_bound=new)
     return table.commit(state, new.select("request_id"))
 
 

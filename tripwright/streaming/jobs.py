@@ -85,7 +85,10 @@ def streaming_working_set(
     """The working set of a trip stream: row filters, then stream-static joins
     against the erasure ids and the zone lookup."""
     clean = erase_taxis(
-        in_period_with_distance(trips, rules), erasure_ids(erasure_requests), max_broadcast_rows=rules.max_broadcast_rows
+        in_period_with_distance(trips, rules),
+        erasure_ids(erasure_requests),
+        max_broadcast_rows=rules.max_broadcast_rows,
+        size_bound=erasure_requests,
     )
     labelled = geocode_trips(filter_distance_cap(clean, rules.cap), zone_lookup(zone_cells), rules.max_broadcast_rows)
     return filter_fully_geocoded(labelled).select(*WORKING_SET_COLUMNS, *extra_columns)
@@ -119,7 +122,10 @@ def run_stream_clean_trips(
     """Append the clean rows of newly arrived trip files to a Parquet sink; return the sink."""
     trips = read_file_stream(spark, trip_folder, TRIP_SCHEMA, name_glob, max_files_per_trigger)
     clean = erase_taxis(
-        in_period_with_distance(trips, rules), erasure_ids(erasure_requests), max_broadcast_rows=rules.max_broadcast_rows
+        in_period_with_distance(trips, rules),
+        erasure_ids(erasure_requests),
+        max_broadcast_rows=rules.max_broadcast_rows,
+        size_bound=erasure_requests,
     )
     _run(clean.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(TRIP_SCHEMA).parquet(sink)
