@@ -149,3 +149,38 @@ def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
         .agg(F.count(F.lit(1)).alias(copies))
         .where(F.col(copies) >= 2)
     )
+
+
+# Anomaly kinds of the meter clock, in report order.
+TIME_ANOMALIES = ["missing_dropoff", "dropoff_before_pickup", "over_24_hours", "impossible_speed"]
+
+
+def trip_time_anomalies(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Trips per meter-clock anomaly, with their share of all trips, in one pass.
+
+    ``missing_dropoff``: no dropoff time. ``dropoff_before_pickup``: the meter
+    stopped before it started. ``over_24_hours``: a trip longer than a day.
+    ``impossible_speed``: a positive duration and a finite positive distance
+    implying more than ``max_mph`` miles per hour. A trip can count in several.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    distance = F.col("trip_distance")
+    conditions = {
+        "missing_dropoff": F.col("tpep_dropoff_datetime").isNull(),
+        "dropoff_before_pickup": seconds < 0,
+        "over_24_hours": seconds > 24 * 3600,
+        "impossible_speed": (seconds > 0) & (distance > 0) & ~F.isnan(distance)
+        & (distance / (seconds / 3600.0) > max_mph),
+    }
+    totals = trips.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count(F.when(cond, 1)).alias(kind) for kind, cond in conditions.items()],
+    )
+    kinds = F.array(
+        *[F.struct(F.lit(k).alias("kind"), F.col(k).alias("trips")) for k in TIME_ANOMALIES]
+    )
+    return totals.select("_all", F.explode(kinds).alias("k")).select(
+        F.col("k.kind").alias("kind"),
+        F.col("k.trips").alias("trips"),
+        F.try_divide(F.col("k.trips").cast("double"), F.col("_all")).alias("share"),
+    )

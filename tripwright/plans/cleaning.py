@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwright.functions.columns import distance_bin as bin_of
+from tripwright.functions.columns import hour_of_day as hour_text
 from tripwright.operators import filters as FL
+from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.geocode import geocode, geocode_trips as _geocode_trips
 from tripwright.plans.pipeline import CleaningRules, clean_trips as _clean_trips
 from tripwright.plans.pipeline import load, working_set as _working_set
-from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, WORKING_SET_CTE, with_ctes
+from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, ERASURE_IDS_CTE, WORKING_SET_CTE, with_ctes
+from tripwright.sources.erasure import erasure_ids
 from tripwright.sources.zones import zone_lookup
 
 FILTER_TIME_RANGE_SQL = """
@@ -134,3 +138,37 @@ def capped_clean_trips(spark: SparkSession, data_dir: str, rules: CleaningRules
     """Clean trips within the distance cap, before geocoding."""
     frames = load(spark, data_dir)
     return FL.filter_distance_cap(_clean_trips(frames.trips, frames.erasure_requests, rules), rules.cap)
+
+
+ERASE_LISTED_IDS_SQL = with_ctes(ERASURE_IDS_CTE, """
+SELECT * FROM trip_records t WHERE NOT EXISTS (SELECT 1 FROM erasure_ids e WHERE e.taxi_id = t.taxi_id)
+""")
+
+
+def erase_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trip table minus every trip of a taxi with a valid erasure
+    request, as a lazy anti join (nothing written)."""
+    frames = load(spark, data_dir)
+    return erase_taxis(frames.trips, erasure_ids(frames.erasure_requests), size_bound=frames.erasure_requests)
+
+
+DISTANCE_BIN_SQL = with_ctes(CLEAN_TRIPS_CTE, """
+SELECT trip_distance, TRY_CAST(round(trip_distance) AS INTEGER) AS distance_bin FROM clean
+""")
+
+
+def distance_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's distance and its whole-mile bin (halves away from zero;
+    NaN and out-of-range distances give NULL)."""
+    clean = clean_trips(spark, data_dir)
+    return clean.select("trip_distance", bin_of("trip_distance").alias("distance_bin"))
+
+
+HOUR_OF_DAY_SQL = with_ctes(WORKING_SET_CTE, """
+SELECT tpep_pickup_datetime, strftime(tpep_pickup_datetime, '%H') AS hour_of_day FROM ws
+""")
+
+
+def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each working-set pickup time and its two-digit wall-clock hour."""
+    return working_set(spark, data_dir).select("tpep_pickup_datetime", hour_text().alias("hour_of_day"))

@@ -205,3 +205,29 @@ def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi that asked to be forgotten: requests, first request and trips removed."""
     frames = load(spark, data_dir)
     return erasure_audit_of(frames.trips, frames.erasure_requests)
+
+
+TRIP_TIME_ANOMALIES_SQL = """
+WITH t AS (
+    SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM trip_records
+), totals AS (
+    SELECT count(*) AS n,
+           count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS missing_dropoff,
+           count(*) FILTER (WHERE s < 0) AS dropoff_before_pickup,
+           count(*) FILTER (WHERE s > 86400) AS over_24_hours,
+           count(*) FILTER (WHERE s > 0 AND trip_distance > 0 AND NOT isnan(trip_distance)
+                              AND trip_distance / (s / 3600.0) > 100) AS impossible_speed
+    FROM t
+)
+SELECT kind, trips, CASE WHEN n > 0 THEN trips / n END AS share FROM (
+    SELECT n, 'missing_dropoff' AS kind, missing_dropoff AS trips FROM totals
+    UNION ALL SELECT n, 'dropoff_before_pickup', dropoff_before_pickup FROM totals
+    UNION ALL SELECT n, 'over_24_hours', over_24_hours FROM totals
+    UNION ALL SELECT n, 'impossible_speed', impossible_speed FROM totals)
+"""
+
+
+def trip_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records whose meter clock is missing, runs backwards, runs over a day
+    or implies an impossible speed, counted per kind over the whole table."""
+    return Q.trip_time_anomalies(load(spark, data_dir).trips)
