@@ -225,7 +225,8 @@ def run_stream_zone_hour_windows(
     """
     # The window key drives state eviction; the wall-clock hour start is the
     # same window expressed without any time zone.
-    start = F.date_trunc("hour", F.col("tpep_pickup_datetime")).cast("timestamp_ntz")
+    ts = F.col("tpep_pickup_datetime")
+    start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     table = run_stream_counts(
         spark, trip_folder, erasure_requests, zone_cells,
         [F.col("pickup_zone"), F.window("event_time", "1 hour").alias("w"), start.alias("window_start")],
