@@ -84,11 +84,11 @@ def test_read_trips_fails_before_any_work(spark, small_dir):
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
     queries = [cleaning.filter_time_range, reports.trips_by_date_hour, reports.trips_per_weekday_hour, reports.day_span]
-    before = [sorted(map(tuple, q(spark, small_dir).collect())) for q in queries]
+    before = [sorted(map(str, q(spark, small_dir).collect())) for q in queries]
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         for other in ("Asia/Kolkata", "America/New_York"):
             spark.conf.set("spark.sql.session.timeZone", other)
-            assert [sorted(map(tuple, q(spark, small_dir).collect())) for q in queries] == before
+            assert [sorted(map(str, q(spark, small_dir).collect())) for q in queries] == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

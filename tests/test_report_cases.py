@@ -182,3 +182,30 @@ def test_suggest_distance_cap(spark, min_price, expected):
     priced = R.price_per_mile(bins)
     assert priced.where(F.col("trip_distance") == 0).first()["price_per_mile"] is None
     assert R.suggest_distance_cap(priced, min_price).first()["cap"] == expected
+
+
+def test_long_trip_counts_in_insight_one_only(spark):
+    from tripwright.plans.pipeline import clean_trips, working_set
+
+    t = dt.datetime(2015, 1, 20, 9)
+    trips = _trips(spark, [(1, t, 100.0, 250.0, "892a1008003ffff", "892a1008003ffff"),
+                           (2, t, 2.0, 9.0, "892a1008003ffff", "892a1008003ffff")])
+    requests = spark.createDataFrame([(1, "999", dt.datetime(2015, 1, 1))], "request_id long, taxi_id string, requested_at timestamp_ntz")
+    cells = spark.createDataFrame([(0x892A1008003FFFF, "Zone A", "Central")], "h3_index long, zone string, borough string")
+    clean = clean_trips(trips, requests)
+    assert sorted(r.trip_distance for r in R.fare_by_distance(clean).collect()) == [2, 100]
+    ws = working_set(clean, cells)
+    assert [r.number_of_pickups for r in R.pickups_by_zone(ws).collect()] == [1]
+    assert [r.number_of_dropoffs for r in R.route_counts(ws).collect()] == [1]
+
+
+def test_typed_csv_read_is_permissive_or_strict(spark, tmp_path):
+    path = str(tmp_path / "ids.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("taxi_id\n7\nabc\n3000000000\n")
+    from tripwright.sources.csv import read_csv_typed
+
+    got = [r.taxi_id for r in read_csv_typed(spark, path, "taxi_id int").collect()]
+    assert got == [7, None, None]
+    with pytest.raises(Exception):
+        read_csv_typed(spark, path, "taxi_id int", mode="FAILFAST").collect()
