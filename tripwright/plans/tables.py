@@ -29,15 +29,16 @@ class ErasureNotApplied(RuntimeError):
     """A written trip table still holds a trip of an erased taxi."""
 
 
-def remaining_erased_trips(table: DataFrame, ids: DataFrame) -> int:
-    """How many rows of ``table`` still carry one of ``ids`` (0 is the goal).
+def holds_erased_trips(table: DataFrame, ids: DataFrame) -> bool:
+    """Whether any row of ``table`` still carries one of ``ids``.
 
-    A semi join: broadcast while the id list is small, shuffled otherwise.
+    A semi join that stops at the first match: broadcast while the id list is
+    small, shuffled otherwise.
     """
     side = ids.select("taxi_id")
     if has_at_most(side, DEFAULT_BROADCAST_ROWS):
         side = F.broadcast(side)
-    return table.select("taxi_id").join(side, "taxi_id", "left_semi").count()
+    return table.select("taxi_id").join(side, "taxi_id", "left_semi").limit(1).count() > 0
 
 
 def write_erased_trips(spark: SparkSession, trips: DataFrame, requests: DataFrame, path: str) -> DataFrame:
@@ -49,7 +50,7 @@ def write_erased_trips(spark: SparkSession, trips: DataFrame, requests: DataFram
     ids = erasure_ids(requests)
     erase_taxis(trips, ids, size_bound=requests).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    if remaining_erased_trips(written, ids):
+    if holds_erased_trips(written, ids):
         raise ErasureNotApplied(f"trips of erased taxis remain in {path}")
     return written
 
@@ -76,7 +77,7 @@ def apply_new_erasure_requests(
     base = table.read() if table.exists() else source_trips
     ids = erasure_ids(new)
     state = None
-    if not table.exists() or remaining_erased_trips(base, ids) > 0:
+    if not table.exists() or holds_erased_trips(base, ids):
         state = erase_taxis(base, ids, size_bound=new)
     return table.commit(state, new.select("request_id"))
 

@@ -32,7 +32,7 @@ from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.filters import filter_distance_cap, filter_fully_geocoded
 from tripwright.operators.geocode import geocode_trips
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, in_period_with_distance, CleaningRules
-from tripwright.plans.report_job import REPORT_SCHEMAS
+from tripwright.plans.report_job import REPORT_SCHEMAS, run_side_by_side
 from tripwright.plans.tables import apply_new_erasure_requests
 from tripwright.sources.csv import read_csv_typed, write_single_csv
 from tripwright.sources.erasure import erasure_ids, read_erasure_requests, rejected_erasure_requests
@@ -378,8 +378,9 @@ def run_stream_report_job(
             "insight_6": rollup.top_destinations(cube),
             "insight_7": rollup.trips_per_hour(cube),
         }
-        for name, report in reports.items():
-            write_single_csv(report, f"{base}/{name}")
+        run_side_by_side(
+            {name: functools.partial(write_single_csv, report, f"{base}/{name}") for name, report in reports.items()}
+        )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         clean = erase_taxis(in_period_with_distance(batch, rules), ids, max_broadcast_rows=rules.max_broadcast_rows)
