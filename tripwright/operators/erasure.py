@@ -14,6 +14,7 @@ def erase_taxis(
     key: str = "taxi_id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     size_bound: DataFrame | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Remove every trip whose ``key`` is in ``ids`` (a left anti join).
 
@@ -23,9 +24,12 @@ def erase_taxis(
     splits the partitions of very active taxis. ``size_bound`` is a cheaper
     frame with at least as many rows as ``ids`` (such as the raw request log
     the ids are parsed from); its count proves the bound without computing the
-    distinct ids first.
+    distinct ids first. ``broadcast`` passes a decision already made by the
+    caller (for example for several joins in one check).
     """
     side = ids.select(key)
-    if has_at_most(size_bound if size_bound is not None else side, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = has_at_most(size_bound if size_bound is not None else side, max_broadcast_rows)
+    if broadcast:
         side = F.broadcast(side)
     return trips.join(side, on=key, how="left_anti")

@@ -50,13 +50,27 @@ def geocode_trips(
     trips: DataFrame,
     lookup: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Label both ends: the pickup join, then the dropoff join, to one lookup.
 
     A trip whose pickup cell matches p rows and dropoff cell d rows yields
-    ``max(p, 1) * max(d, 1)`` rows. The size of the lookup is checked once for
-    both joins.
+    ``max(p, 1) * max(d, 1)`` rows. Both joins use the same label frame, so one
+    broadcast of the lookup serves both ends; its size is checked once (or
+    ``broadcast`` passes the caller's decision).
     """
-    small = has_at_most(lookup, max_broadcast_rows)
-    out = _join_labels(trips, role_labels(lookup, "pickup"), "pickup", ROLE_CELLS["pickup"], small)
-    return _join_labels(out, role_labels(lookup, "dropoff"), "dropoff", ROLE_CELLS["dropoff"], small)
+    labels = lookup.where(F.col("h3_index_hex").isNotNull()).select(
+        F.col("h3_index_hex").alias("_cell"), "zone", "borough"
+    )
+    if broadcast is None:
+        broadcast = has_at_most(lookup, max_broadcast_rows)
+    side = F.broadcast(labels) if broadcast else labels
+    out = trips
+    for role, cell in ROLE_CELLS.items():
+        end = side.alias(role)
+        out = out.join(end, out[cell] == F.col(f"{role}._cell"), "left").select(
+            *[out[c] for c in out.columns],
+            F.col(f"{role}.zone").alias(f"{role}_zone"),
+            F.col(f"{role}.borough").alias(f"{role}_borough"),
+        )
+    return out

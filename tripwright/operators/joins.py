@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def has_at_most(side: DataFrame, max_rows: int) -> bool:
     return side.limit(max_rows + 1).count() <= max_rows
 
 
+def have_at_most(sides: list[DataFrame], max_rows: int) -> list[bool]:
+    """``has_at_most`` for several frames in one job.
+
+    Each side contributes at most ``max_rows + 1`` rows, tagged with its
+    position, to one union that is counted per tag.
+    """
+    if max_rows <= 0 or not sides:
+        return [False] * len(sides)
+    tagged = [side.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, side in enumerate(sides)]
+    counts = functools.reduce(DataFrame.union, tagged).groupBy("_side").count().collect()
+    found = {r["_side"]: r["count"] for r in counts}
+    return [found.get(i, 0) <= max_rows for i in range(len(sides))]
+
+
 def broadcast_if_bounded(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``side`` for a broadcast join only when it provably has at most ``max_rows`` rows.
 

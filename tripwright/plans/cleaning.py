@@ -12,7 +12,7 @@ from tripwright.operators.geocode import geocode, geocode_trips as _geocode_trip
 from tripwright.plans.pipeline import CleaningRules, clean_trips as _clean_trips
 from tripwright.plans.pipeline import load, working_set as _working_set
 from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, ERASURE_IDS_CTE, WORKING_SET_CTE, with_ctes
-from tripwright.sources.erasure import erasure_ids
+from tripwright.sources.erasure import erasure_id_keys
 from tripwright.sources.zones import zone_lookup
 
 FILTER_TIME_RANGE_SQL = """
@@ -149,7 +149,7 @@ def erase_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip table minus every trip of a taxi with a valid erasure
     request, as a lazy anti join (nothing written)."""
     frames = load(spark, data_dir)
-    return erase_taxis(frames.trips, erasure_ids(frames.erasure_requests), size_bound=frames.erasure_requests)
+    return erase_taxis(frames.trips, erasure_id_keys(frames.erasure_requests), size_bound=frames.erasure_requests)
 
 
 DISTANCE_BIN_SQL = with_ctes(CLEAN_TRIPS_CTE, """

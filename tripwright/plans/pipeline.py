@@ -28,8 +28,8 @@ from tripwright.operators.filters import (
     filter_time_range,
 )
 from tripwright.operators.geocode import geocode_trips
-from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS
-from tripwright.sources.erasure import erasure_ids, read_erasure_requests
+from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS, have_at_most
+from tripwright.sources.erasure import erasure_id_keys, read_erasure_requests
 from tripwright.sources.files import TripInputs
 from tripwright.sources.trips import read_trips
 from tripwright.sources.zones import read_zone_cells, zone_lookup
@@ -84,7 +84,10 @@ def in_period_with_distance(trips: DataFrame, rules: CleaningRules = CleaningRul
 
 
 def clean_trips(
-    trips: DataFrame, erasure_requests: DataFrame, rules: CleaningRules = CleaningRules()
+    trips: DataFrame,
+    erasure_requests: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    broadcast_ids: bool | None = None,
 ) -> DataFrame:
     """Trips in the period with a positive distance, minus erased taxis.
 
@@ -92,18 +95,23 @@ def clean_trips(
     """
     return erase_taxis(
         in_period_with_distance(trips, rules),
-        erasure_ids(erasure_requests),
+        erasure_id_keys(erasure_requests),
         max_broadcast_rows=rules.max_broadcast_rows,
         size_bound=erasure_requests,
+        broadcast=broadcast_ids,
     )
 
 
 def label_trips(
-    clean: DataFrame, zone_cells: DataFrame, rules: CleaningRules = CleaningRules()
+    clean: DataFrame,
+    zone_cells: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    broadcast_lookup: bool | None = None,
 ) -> DataFrame:
     """Cap the distance and label both ends (unmatched ends stay, with NULLs)."""
     return geocode_trips(
-        filter_distance_cap(clean, rules.cap), zone_lookup(zone_cells), rules.max_broadcast_rows
+        filter_distance_cap(clean, rules.cap), zone_lookup(zone_cells), rules.max_broadcast_rows,
+        broadcast=broadcast_lookup,
     )
 
 
@@ -112,19 +120,30 @@ def working_set(
     zone_cells: DataFrame,
     rules: CleaningRules = CleaningRules(),
     extra_columns: tuple[str, ...] = (),
+    broadcast_lookup: bool | None = None,
 ) -> DataFrame:
     """Capped, geocoded, fully labelled trips with the report columns.
 
     ``extra_columns`` keeps more trip columns, such as ``taxi_id``. The
     projection comes before any caching, so only these columns are stored.
     """
-    labelled = filter_fully_geocoded(label_trips(clean, zone_cells, rules), GEO_LABELS)
+    labelled = filter_fully_geocoded(label_trips(clean, zone_cells, rules, broadcast_lookup), GEO_LABELS)
     return labelled.select(*WORKING_SET_COLUMNS, *extra_columns)
 
 
+def broadcast_decisions(frames: TripFrames, rules: CleaningRules = CleaningRules()) -> tuple[bool, bool]:
+    """Whether the erasure requests and the zone lookup are small enough to
+    broadcast, both checked in one job."""
+    ids_small, lookup_small = have_at_most(
+        [frames.erasure_requests, frames.zone_cells], rules.max_broadcast_rows
+    )
+    return ids_small, lookup_small
+
+
 def working_set_of(
     frames: TripFrames, rules: CleaningRules = CleaningRules(), extra_columns: tuple[str, ...] = ()
 ) -> DataFrame:
     """The working set straight from the raw inputs."""
-    clean = clean_trips(frames.trips, frames.erasure_requests, rules)
-    return working_set(clean, frames.zone_cells, rules, extra_columns)
+    ids_small, lookup_small = broadcast_decisions(frames, rules)
+    clean = clean_trips(frames.trips, frames.erasure_requests, rules, ids_small)
+    return working_set(clean, frames.zone_cells, rules, extra_columns, lookup_small)

@@ -19,7 +19,7 @@ from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, load, working_set_of
 from tripwright.plans.reports import dropoffs_by_zone, fare_by_distance
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
-from tripwright.sources.erasure import erasure_ids
+from tripwright.sources.erasure import erasure_id_keys
 from tripwright.sources.storage import new_job_folder
 from tripwright.sources.versioned import VersionedTable
 from tripwright.sources.zones import ZONE_SCHEMA
@@ -47,7 +47,7 @@ def write_erased_trips(spark: SparkSession, trips: DataFrame, requests: DataFram
     Nothing else is filtered. The written table is read back and checked: the
     job fails if an erased id remains. Returns the table read back.
     """
-    ids = erasure_ids(requests)
+    ids = erasure_id_keys(requests)
     erase_taxis(trips, ids, size_bound=requests).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     if holds_erased_trips(written, ids):
@@ -75,7 +75,7 @@ def apply_new_erasure_requests(
     if new.limit(1).count() == 0:
         return None
     base = table.read() if table.exists() else source_trips
-    ids = erasure_ids(new)
+    ids = erasure_id_keys(new)
     state = None
     if not table.exists() or holds_erased_trips(base, ids):
         state = erase_taxis(base, ids, size_bound=new)

@@ -36,6 +36,15 @@ def erasure_ids(requests: DataFrame) -> DataFrame:
     )
 
 
+def erasure_id_keys(requests: DataFrame) -> DataFrame:
+    """Valid taxi ids of the requests, repeats kept: the build side of an erasure join.
+
+    An anti or semi join gives the same rows whether a key repeats on its build
+    side or not, so skipping the distinct saves a shuffle.
+    """
+    return requests.select(parse_int_id("taxi_id").alias("taxi_id")).where(F.col("taxi_id").isNotNull())
+
+
 def rejected_erasure_requests(requests: DataFrame) -> DataFrame:
     """Requests whose taxi id cannot be read, with the raw text and a reason."""
     return (

@@ -35,7 +35,7 @@ from tripwright.plans.pipeline import WORKING_SET_COLUMNS, in_period_with_distan
 from tripwright.plans.report_job import REPORT_SCHEMAS, run_side_by_side
 from tripwright.plans.tables import apply_new_erasure_requests
 from tripwright.sources.csv import read_csv_typed, write_single_csv
-from tripwright.sources.erasure import erasure_ids, read_erasure_requests, rejected_erasure_requests
+from tripwright.sources.erasure import erasure_id_keys, erasure_ids, read_erasure_requests, rejected_erasure_requests
 from tripwright.sources.files import TripInputs
 from tripwright.sources.storage import new_job_folder
 from tripwright.sources.trips import TRIP_SCHEMA
@@ -86,7 +86,7 @@ def streaming_working_set(
     against the erasure ids and the zone lookup."""
     clean = erase_taxis(
         in_period_with_distance(trips, rules),
-        erasure_ids(erasure_requests),
+        erasure_id_keys(erasure_requests),
         max_broadcast_rows=rules.max_broadcast_rows,
         size_bound=erasure_requests,
     )
@@ -123,7 +123,7 @@ def run_stream_clean_trips(
     trips = read_file_stream(spark, trip_folder, TRIP_SCHEMA, name_glob, max_files_per_trigger)
     clean = erase_taxis(
         in_period_with_distance(trips, rules),
-        erasure_ids(erasure_requests),
+        erasure_id_keys(erasure_requests),
         max_broadcast_rows=rules.max_broadcast_rows,
         size_bound=erasure_requests,
     )
