@@ -112,13 +112,29 @@ def test_erased_table_and_incremental_erasure_agree(spark, small_dir):
 
 def test_incremental_erasure_applies_each_request_once(spark, small_dir):
     frames = load(spark, small_dir)
-    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="erase-"), "t"))
+    table = tables.erased_trip_table(spark, os.path.join(tempfile.mkdtemp(prefix="erase-"), "t"))
     assert tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests) == 1
     assert tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests) is None
-    logged = table.commits().select("batch").distinct().count()
+    logged = table.applied().distinct().count()
     assert logged == frames.erasure_requests.count()
 
 
+def test_incremental_erasure_rewrites_only_touched_buckets(spark, small_dir):
+    frames = load(spark, small_dir)
+    root = os.path.join(tempfile.mkdtemp(prefix="erase-buckets-"), "t")
+    table = tables.erased_trip_table(spark, root)
+    requests = frames.erasure_requests.orderBy("request_id")
+    first = requests.where("request_id % 2 = 0")
+    tables.apply_new_erasure_requests(table, frames.trips, first)
+    version = tables.apply_new_erasure_requests(table, frames.trips, requests)
+    holders = table.manifest.read().groupBy("version").count().collect()
+    if version is not None and table.manifest.head()[1] == version:
+        # The second version holds only the buckets of the newly erased taxis.
+        assert {r.version for r in holders} <= {1, version}
+        assert sum(r["count"] for r in holders if r.version == version) < table.buckets
+    assert tables_equal(table.read(), tables.erase_trips_table(spark, small_dir)).first()["equal"]
+
+
 def test_upsert_is_idempotent(spark):
     table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"))
     a = spark.createDataFrame([("d1", "00", 2), ("d1", "01", 1)], "pickup_date string, hour_of_day string, trips long")

@@ -21,6 +21,8 @@ from tripwright.plans.reports import dropoffs_by_zone, fare_by_distance
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.erasure import erasure_id_keys
 from tripwright.sources.storage import new_job_folder
+from tripwright.sources.bucketed import BucketedTripTable, taxi_bucket
+from tripwright.sources.trips import TRIP_SCHEMA
 from tripwright.sources.versioned import VersionedTable
 from tripwright.sources.zones import ZONE_SCHEMA
 
@@ -62,24 +64,37 @@ def erase_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_new_erasure_requests(
-    table: VersionedTable, source_trips: DataFrame, requests: DataFrame
+    table: BucketedTripTable, source_trips: DataFrame, requests: DataFrame
 ) -> int | None:
     """Apply the requests the table's log does not name yet; return the new version.
 
-    The first call starts from ``source_trips``. Requests are logged by
-    ``request_id``, so a rerun, also after a stop, applies nothing twice. When
-    the new ids match no remaining trip, only the log advances.
+    The first call builds the table from ``source_trips`` without the trips of
+    the requested taxis. Later calls rewrite only the taxi buckets that hold a
+    newly erased taxi; when the new ids match no remaining trip, only the log
+    advances. Requests are logged by ``request_id``, so a rerun, also after a
+    stop, applies nothing twice.
     """
-    applied = table.commits().select(F.col("batch").cast("long").alias("request_id"))
+    applied = table.applied().select(F.col("batch").cast("long").alias("request_id"))
     new = requests.join(applied, "request_id", "left_anti")
     if new.limit(1).count() == 0:
         return None
-    base = table.read() if table.exists() else source_trips
     ids = erasure_id_keys(new)
-    state = None
-    if not table.exists() or holds_erased_trips(base, ids):
-        state = erase_taxis(base, ids, size_bound=new)
-    return table.commit(state, new.select("request_id"))
+    batches = new.select("request_id")
+    if not table.exists():
+        return table.create(erase_taxis(source_trips, ids, size_bound=new), batches, source_trips.count())
+    # Distinct buckets of the new ids: at most the bucket count, fetched as a list.
+    buckets = sorted(
+        r["b"] for r in ids.select(taxi_bucket(buckets=table.buckets).alias("b")).distinct().collect()
+    )
+    current = table.read(buckets) if buckets else None
+    if current is None or not holds_erased_trips(current, ids):
+        return table.log_only(batches)
+    return table.rewrite_buckets(buckets, erase_taxis(current, ids, size_bound=new), batches)
+
+
+def erased_trip_table(spark: SparkSession, root: str) -> BucketedTripTable:
+    """The erased trip table kept under ``root``."""
+    return BucketedTripTable(spark, root, TRIP_SCHEMA)
 
 
 def erasure_incremental(
@@ -88,7 +103,7 @@ def erasure_incremental(
     """Erase with the requests before ``cutoff``, then apply the later ones to the
     already erased table; a third pass finds nothing new. Returns the final table."""
     frames = load(spark, data_dir)
-    table = VersionedTable(spark, new_job_folder(spark, "erased_trips_incremental"))
+    table = erased_trip_table(spark, new_job_folder(spark, "erased_trips_incremental"))
     earlier = frames.erasure_requests.where(F.col("requested_at") < wall_clock(cutoff))
     apply_new_erasure_requests(table, frames.trips, earlier)
     apply_new_erasure_requests(table, frames.trips, frames.erasure_requests)
@@ -145,15 +160,13 @@ WORKING_SET_BY_DATE_SCHEMA = T.StructType(
 )
 
 
-def write_by_date(df: DataFrame, path: str, date_column: str = "pickup_date", writers_per_date: int = 16) -> None:
+def write_by_date(df: DataFrame, path: str, date_column: str = "pickup_date") -> None:
     """Write ``df`` into one folder per date, replacing ``path``.
 
-    Rows are spread over ``writers_per_date`` tasks per date by a hash of the
-    row, so a busy date is written by several tasks and each task writes few
-    files.
+    The REBALANCE hint groups rows by date so each task writes few files, and
+    lets adaptive execution split a busy date over several writers.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_date))
-    df.repartition(F.col(date_column), salt).write.mode("overwrite").partitionBy(date_column).parquet(path)
+    df.hint("rebalance", date_column).write.mode("overwrite").partitionBy(date_column).parquet(path)
 
 
 def working_set_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,138 @@
+"""A trip table stored in folders by a hash bucket of the taxi id.
+
+Erasing a taxi touches only the bucket that holds its trips, so a batch of
+erasure requests rewrites the buckets of the taxis it names instead of the
+whole table. Each version writes only the buckets it changes; a small manifest
+per version (one row per bucket: which version holds its current data) is
+kept as a ``VersionedTable``, whose commit log also names the applied batches.
+
+Layout under ``root``::
+
+    data/v=NNNNNN/taxi_bucket=B/part-*.parquet   rows of bucket B written by version N
+    manifest/...                                   VersionedTable of (taxi_bucket, version)
+
+A version's data is written before its manifest is committed, so readers never
+see a partial version, and a stopped writer leaves the previous version intact.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripwright.sources.versioned import VersionedTable
+
+# Rows a bucket aims to hold, and the bounds of the bucket count. At 100 TB
+# (about 10^12 rows) the table gets 4096 buckets, so erasing one taxi rewrites
+# at most 1/4096 of it; a small table gets 8.
+ROWS_PER_BUCKET = 20_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
+
+
+def bucket_count(rows: int) -> int:
+    """A power of two near ``rows / ROWS_PER_BUCKET``, within the bounds."""
+    wanted = max(1, rows) / ROWS_PER_BUCKET
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, 2 ** math.ceil(math.log2(max(wanted, 1.0))))))
+
+
+def taxi_bucket(column: str = "taxi_id", buckets: int = MIN_BUCKETS) -> Column:
+    """The bucket of a taxi id: a non-negative hash modulo ``buckets`` (NULL ids share one)."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+class BucketedTripTable:
+    """Trips by taxi bucket with versioned, partial rewrites."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.manifest = VersionedTable(spark, f"{self.root}/manifest")
+        self._buckets: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        """The bucket count, fixed when the table is created (one manifest row per bucket)."""
+        if self._buckets is None:
+            self._buckets = self.manifest.read().count()
+        return self._buckets
+
+    def _data_path(self, version: int) -> str:
+        return f"{self.root}/data/v={version:06d}"
+
+    def exists(self) -> bool:
+        return self.manifest.exists()
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        # REBALANCE lets adaptive execution split the bucket of a very active
+        # taxi over several writers and merge small buckets into one task.
+        (
+            rows.withColumn("taxi_bucket", taxi_bucket(buckets=self.buckets))
+            .hint("rebalance", "taxi_bucket")
+            .write.mode("overwrite")
+            .partitionBy("taxi_bucket")
+            .parquet(self._data_path(version))
+        )
+
+    def _read_version(self, version: int, buckets: list[int]) -> DataFrame:
+        schema = T.StructType(self.schema.fields + [T.StructField("taxi_bucket", T.IntegerType())])
+        rows = (
+            self.spark.read.schema(schema)
+            .option("basePath", self._data_path(version))
+            .parquet(self._data_path(version))
+        )
+        return rows.where(F.col("taxi_bucket").isin(buckets)).drop("taxi_bucket")
+
+    def _holders(self, buckets: list[int] | None = None) -> dict[int, list[int]]:
+        """Version -> buckets it holds, from the current manifest (at most one
+        row per bucket, so the map is bounded by the bucket count)."""
+        manifest = self.manifest.read()
+        if buckets is not None:
+            manifest = manifest.where(F.col("taxi_bucket").isin(buckets))
+        holders: dict[int, list[int]] = defaultdict(list)
+        for r in manifest.collect():
+            holders[r["version"]].append(r["taxi_bucket"])
+        return holders
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows (optionally of some buckets only), without the bucket column."""
+        parts = [self._read_version(v, bs) for v, bs in sorted(self._holders(buckets).items())]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(DataFrame.unionByName, parts)
+
+    def create(self, rows: DataFrame, batches: DataFrame, expected_rows: int) -> int:
+        """First version: all of ``rows``, every bucket held by it. The bucket
+        count follows ``expected_rows`` (for example the source's row count)."""
+        self._buckets = bucket_count(expected_rows)
+        version = self.manifest.next_version()
+        self._write(rows.select(*self.schema.fieldNames()), version)
+        manifest = self.spark.range(self.buckets).select(
+            F.col("id").cast("int").alias("taxi_bucket"), F.lit(version).alias("version")
+        )
+        return self.manifest.commit(manifest, batches)
+
+    def rewrite_buckets(self, buckets: list[int], rows: DataFrame, batches: DataFrame) -> int:
+        """New version in which ``buckets`` hold exactly ``rows`` (rows of other
+        buckets are not allowed); every other bucket is unchanged."""
+        version = self.manifest.next_version()
+        self._write(rows.select(*self.schema.fieldNames()), version)
+        manifest = self.manifest.read().select(
+            "taxi_bucket",
+            F.when(F.col("taxi_bucket").isin(buckets), F.lit(version)).otherwise(F.col("version")).alias("version"),
+        )
+        return self.manifest.commit(manifest, batches)
+
+    def log_only(self, batches: DataFrame) -> int:
+        """Record batches that changed no row."""
+        return self.manifest.commit(None, batches)
+
+    def applied(self) -> DataFrame:
+        """Batch names in the commit log."""
+        return self.manifest.commits().select("batch")

@@ -63,6 +63,11 @@ class VersionedTable:
         """Whether the log already names ``batch``."""
         return self.commits().where(F.col("batch") == batch).limit(1).count() > 0
 
+    def next_version(self) -> int:
+        """The version the next commit will get."""
+        head = self.head()
+        return 1 if head is None else head[0] + 1
+
     def commit(self, state: DataFrame | None, batches: DataFrame) -> int:
         """Record a new version.
 

@@ -33,7 +33,7 @@ from tripwright.operators.filters import filter_distance_cap, filter_fully_geoco
 from tripwright.operators.geocode import geocode_trips
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, in_period_with_distance, CleaningRules
 from tripwright.plans.report_job import REPORT_SCHEMAS, run_side_by_side
-from tripwright.plans.tables import apply_new_erasure_requests
+from tripwright.plans.tables import apply_new_erasure_requests, erased_trip_table
 from tripwright.sources.csv import read_csv_typed, write_single_csv
 from tripwright.sources.erasure import erasure_id_keys, erasure_ids, read_erasure_requests, rejected_erasure_requests
 from tripwright.sources.files import TripInputs
@@ -295,10 +295,11 @@ def run_stream_erasure(
 
     Each micro-batch writes its unreadable requests to the quarantine (one
     folder per batch, replaced if the batch is replayed) and erases the taxis
-    of its valid requests; requests are logged by id, so none is applied twice.
+    of its valid requests, rewriting only the taxi buckets that hold them;
+    requests are logged by id, so none is applied twice.
     Returns the trip table and the quarantine.
     """
-    table = VersionedTable(spark, f"{root}/trips")
+    table = erased_trip_table(spark, f"{root}/trips")
     quarantine = f"{root}/quarantine"
     requests = read_file_stream(spark, request_folder, ERASURE_REQUEST_SCHEMA, name_glob, max_files_per_trigger)
 
