@@ -147,3 +147,16 @@ def working_set_of(
     ids_small, lookup_small = broadcast_decisions(frames, rules)
     clean = clean_trips(frames.trips, frames.erasure_requests, rules, ids_small)
     return working_set(clean, frames.zone_cells, rules, extra_columns, lookup_small)
+
+
+def clean_trips_in(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The clean trips of the inputs laid out in ``data_dir``."""
+    frames = load(spark, data_dir)
+    return clean_trips(frames.trips, frames.erasure_requests, rules)
+
+
+def working_set_in(
+    spark: SparkSession, data_dir: str, extra_columns: tuple[str, ...] = (), rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """The working set of the inputs laid out in ``data_dir``."""
+    return working_set_of(load(spark, data_dir), rules, extra_columns)

@@ -8,23 +8,13 @@ result in SQL over the raw tables, for checking.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwright.operators import reports as R
 from tripwright.operators.filters import filter_distance_cap
-from tripwright.plans.pipeline import CleaningRules, clean_trips, load, working_set_of
+from tripwright.plans.pipeline import clean_trips_in, working_set_in
 from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, WORKING_SET_CTE, with_ctes
 
 
-def _clean(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    frames = load(spark, data_dir)
-    return clean_trips(frames.trips, frames.erasure_requests, rules)
-
-
-def _working(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return working_set_of(load(spark, data_dir), extra_columns=extra)
-
-
 # --- insight 1 and its variants -------------------------------------------------
 
 FARE_BY_DISTANCE_SQL = with_ctes(CLEAN_TRIPS_CTE, """
@@ -38,7 +28,7 @@ FROM clean GROUP BY 1
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 1: mean fare and trip count per whole-mile bin of the clean trips,
     before the distance cap and geocoding."""
-    return R.fare_by_distance(_clean(spark, data_dir))
+    return R.fare_by_distance(clean_trips_in(spark, data_dir))
 
 
 FARE_BY_DISTANCE_CAPPED_SQL = with_ctes(CLEAN_TRIPS_CTE, """
@@ -51,7 +41,7 @@ FROM clean WHERE trip_distance <= 65 GROUP BY 1
 
 def fare_by_distance_capped(spark: SparkSession, data_dir: str, cap: float = 65) -> DataFrame:
     """Insight 1 recomputed on clean trips within the distance cap."""
-    return R.fare_by_distance(filter_distance_cap(_clean(spark, data_dir), cap))
+    return R.fare_by_distance(filter_distance_cap(clean_trips_in(spark, data_dir), cap))
 
 
 PRICE_PER_MILE_SQL = with_ctes(CLEAN_TRIPS_CTE, """
@@ -103,7 +93,7 @@ SELECT pickup_zone AS zone, count(*) AS number_of_pickups FROM ws GROUP BY 1
 
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 2: pickups per pickup zone of the working set."""
-    return R.pickups_by_zone(_working(spark, data_dir))
+    return R.pickups_by_zone(working_set_in(spark, data_dir))
 
 
 PICKUPS_BY_BOROUGH_SQL = with_ctes(WORKING_SET_CTE, """
@@ -113,7 +103,7 @@ SELECT pickup_borough AS zone, count(*) AS number_of_pickups FROM ws GROUP BY 1
 
 def pickups_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 3: pickups per pickup borough (in a column named ``zone``)."""
-    return R.pickups_by_borough(_working(spark, data_dir))
+    return R.pickups_by_borough(working_set_in(spark, data_dir))
 
 
 DROPOFFS_BY_ZONE_SQL = with_ctes(WORKING_SET_CTE, """
@@ -125,7 +115,7 @@ FROM ws GROUP BY 1
 
 def dropoffs_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 4: mean fare and mean distance per dropoff zone."""
-    return R.dropoffs_by_zone(_working(spark, data_dir))
+    return R.dropoffs_by_zone(working_set_in(spark, data_dir))
 
 
 DROPOFFS_BY_ZONE_COUNTED_SQL = with_ctes(WORKING_SET_CTE, """
@@ -137,7 +127,7 @@ FROM ws GROUP BY 1
 
 def dropoffs_by_zone_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 4 with a dropoff count."""
-    return R.dropoffs_by_zone_counted(_working(spark, data_dir))
+    return R.dropoffs_by_zone_counted(working_set_in(spark, data_dir))
 
 
 DROPOFFS_BY_BOROUGH_SQL = with_ctes(WORKING_SET_CTE, """
@@ -149,7 +139,7 @@ FROM ws GROUP BY 1
 
 def dropoffs_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 5: dropoff count, mean fare and mean distance per dropoff borough."""
-    return R.dropoffs_by_borough(_working(spark, data_dir))
+    return R.dropoffs_by_borough(working_set_in(spark, data_dir))
 
 
 ROUTE_COUNTS_SQL = with_ctes(WORKING_SET_CTE, """
@@ -159,7 +149,7 @@ SELECT pickup_zone, dropoff_zone, count(*) AS number_of_dropoffs FROM ws GROUP B
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per (pickup zone, dropoff zone) pair of the working set."""
-    return R.route_counts(_working(spark, data_dir))
+    return R.route_counts(working_set_in(spark, data_dir))
 
 
 RANK_DESTINATIONS_SQL = with_ctes(WORKING_SET_CTE, """
@@ -184,7 +174,7 @@ TOP_DESTINATIONS_SQL = "SELECT * FROM (" + RANK_DESTINATIONS_SQL + ") ranked WHE
 
 def top_destinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Insight 6: the five most frequent dropoff zones of each pickup zone."""
-    return R.top_destinations(_working(spark, data_dir), k)
+    return R.top_destinations(working_set_in(spark, data_dir), k)
 
 
 DAY_SPAN_SQL = with_ctes(WORKING_SET_CTE, """
@@ -196,7 +186,7 @@ FROM ws
 
 def day_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days from the first to the last pickup date of the working set."""
-    return R.day_span(_working(spark, data_dir))
+    return R.day_span(working_set_in(spark, data_dir))
 
 
 _SPAN_CTE = """
@@ -215,7 +205,7 @@ FROM ws, span GROUP BY 1
 
 def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 7: trips per hour of day divided by the day span of the working set."""
-    return R.trips_per_hour(_working(spark, data_dir))
+    return R.trips_per_hour(working_set_in(spark, data_dir))
 
 
 TRIPS_PER_HOUR_FIXED_DAYS_SQL = with_ctes(WORKING_SET_CTE, """
@@ -226,7 +216,7 @@ FROM ws GROUP BY 1
 
 def trips_per_hour_fixed_days(spark: SparkSession, data_dir: str, days: int = 31) -> DataFrame:
     """Insight 7 with a fixed number of days as divisor."""
-    return R.trips_per_hour(_working(spark, data_dir), days=days)
+    return R.trips_per_hour(working_set_in(spark, data_dir), days=days)
 
 
 TRIPS_PER_HOUR_BY_BOROUGH_SQL = with_ctes(WORKING_SET_CTE, _SPAN_CTE, """
@@ -238,7 +228,7 @@ FROM ws, span GROUP BY 1, 2
 
 def trips_per_hour_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 7 split by pickup borough; the divisor is the span of the whole working set."""
-    return R.trips_per_hour(_working(spark, data_dir), by=["pickup_borough"])
+    return R.trips_per_hour(working_set_in(spark, data_dir), by=["pickup_borough"])
 
 
 TRIPS_PER_WEEKDAY_HOUR_SQL = with_ctes(WORKING_SET_CTE, """
@@ -262,7 +252,7 @@ FROM counts c JOIN days d USING (weekday)
 
 def trips_per_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average trips per weekday and hour, divided by that weekday's dates in the span."""
-    return R.trips_per_weekday_hour(_working(spark, data_dir))
+    return R.trips_per_weekday_hour(working_set_in(spark, data_dir))
 
 
 TRIPS_BY_DATE_HOUR_SQL = with_ctes(WORKING_SET_CTE, """
@@ -274,7 +264,7 @@ FROM ws GROUP BY 1, 2
 
 def trips_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup date and hour of day in the working set."""
-    return R.trips_by_date_hour(_working(spark, data_dir))
+    return R.trips_by_date_hour(working_set_in(spark, data_dir))
 
 
 DAILY_TRIP_COUNTS_SQL = with_ctes(WORKING_SET_CTE, """
@@ -286,7 +276,7 @@ FROM ws GROUP BY 1
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per pickup date of the working set."""
-    return R.daily_trip_counts(_working(spark, data_dir))
+    return R.daily_trip_counts(working_set_in(spark, data_dir))
 
 
 FARE_BY_DISTANCE_BY_BOROUGH_SQL = with_ctes(WORKING_SET_CTE, """
@@ -298,7 +288,7 @@ FROM ws GROUP BY 1, 2
 
 def fare_by_distance_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 1 per pickup borough over the working set."""
-    return R.fare_by_distance_by(_working(spark, data_dir), "pickup_borough")
+    return R.fare_by_distance_by(working_set_in(spark, data_dir), "pickup_borough")
 
 
 DISTINCT_TAXIS_BY_ZONE_SQL = with_ctes(WORKING_SET_CTE, """
@@ -308,7 +298,7 @@ SELECT pickup_zone AS zone, count(DISTINCT taxi_id) AS taxis, count(*) AS trips
 
 def distinct_taxis_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct taxis and trips per pickup zone of the working set."""
-    return R.distinct_taxis_by_zone(_working(spark, data_dir, ("taxi_id",)))
+    return R.distinct_taxis_by_zone(working_set_in(spark, data_dir, ("taxi_id",)))
 
 
 BUSIEST_HOUR_PER_ZONE_SQL = with_ctes(WORKING_SET_CTE, """
@@ -327,7 +317,7 @@ SELECT zone, hour_of_day, number_of_pickups FROM (
 
 def busiest_hour_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of day with most pickups in each pickup zone."""
-    return R.busiest_hour_per_zone(_working(spark, data_dir))
+    return R.busiest_hour_per_zone(working_set_in(spark, data_dir))
 
 
 BOROUGH_PICKUP_SHARE_SQL = with_ctes(WORKING_SET_CTE, """
@@ -339,7 +329,7 @@ FROM ws GROUP BY 1
 
 def borough_pickup_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per pickup borough and their share of all pickups."""
-    return R.borough_pickup_share(_working(spark, data_dir))
+    return R.borough_pickup_share(working_set_in(spark, data_dir))
 
 
 ZONE_NET_FLOW_SQL = with_ctes(WORKING_SET_CTE, """
@@ -354,7 +344,7 @@ FROM p FULL OUTER JOIN d ON p.zone = d.zone
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, dropoffs and their difference per zone of the working set."""
-    return R.zone_net_flow(_working(spark, data_dir))
+    return R.zone_net_flow(working_set_in(spark, data_dir))
 
 
 BOROUGH_ROUTES_SQL = with_ctes(WORKING_SET_CTE, """
@@ -366,7 +356,7 @@ FROM ws GROUP BY 1, 2
 
 def borough_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean distance per pickup and dropoff borough pair."""
-    return R.borough_routes(_working(spark, data_dir))
+    return R.borough_routes(working_set_in(spark, data_dir))
 
 
 ROUTE_SHARE_SQL = with_ctes(WORKING_SET_CTE, """
@@ -408,4 +398,4 @@ FROM clean WHERE taxi_id IS NOT NULL GROUP BY 1
 
 def taxi_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, total fares and first and last pickup per taxi of the clean trips."""
-    return R.taxi_activity(_clean(spark, data_dir))
+    return R.taxi_activity(clean_trips_in(spark, data_dir))
