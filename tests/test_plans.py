@@ -92,3 +92,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
             assert [sorted(map(str, q(spark, small_dir).collect())) for q in queries] == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_operators_are_lazy_when_the_broadcast_is_decided(spark, small_dir):
+    from tripwright.operators.geocode import geocode_trips
+    from tripwright.operators.reports import top_destinations
+    from tripwright.plans.pipeline import clean_trips, load, working_set
+    from tripwright.sources.zones import zone_lookup
+
+    frames = load(spark, small_dir)
+    tracker = spark.sparkContext.statusTracker()
+    before = sorted(tracker.getJobIdsForGroup(None))
+    clean = clean_trips(frames.trips, frames.erasure_requests, broadcast_ids=True)
+    top_destinations(working_set(clean, frames.zone_cells, broadcast_lookup=True))
+    geocode_trips(frames.trips, zone_lookup(frames.zone_cells), broadcast=True)
+    assert sorted(tracker.getJobIdsForGroup(None)) == before

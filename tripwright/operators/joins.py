@@ -16,23 +16,21 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def has_at_most(side: DataFrame, max_rows: int) -> bool:
     """True when ``side`` has at most ``max_rows`` rows.
 
-    Runs ``limit(max_rows + 1).count()``, which stops reading as soon as the
-    bound is exceeded, so the check costs little even on a large input.
+    A plain count: every task counts its own rows and only one number per task
+    is shuffled, so the check stays cheap and parallel even on a large side
+    (a row limit would funnel up to ``max_rows`` rows per task into one task).
     """
     if max_rows <= 0:
         return False
-    return side.limit(max_rows + 1).count() <= max_rows
+    return side.count() <= max_rows
 
 
 def have_at_most(sides: list[DataFrame], max_rows: int) -> list[bool]:
-    """``has_at_most`` for several frames in one job.
-
-    Each side contributes at most ``max_rows + 1`` rows, tagged with its
-    position, to one union that is counted per tag.
-    """
+    """``has_at_most`` for several frames in one job: the sides, tagged with
+    their position, are counted per tag in one aggregation."""
     if max_rows <= 0 or not sides:
         return [False] * len(sides)
-    tagged = [side.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, side in enumerate(sides)]
+    tagged = [side.select(F.lit(i).alias("_side")) for i, side in enumerate(sides)]
     counts = functools.reduce(DataFrame.union, tagged).groupBy("_side").count().collect()
     found = {r["_side"]: r["count"] for r in counts}
     return [found.get(i, 0) <= max_rows for i in range(len(sides))]

@@ -17,7 +17,7 @@ from tripwright.operators import reports as R
 from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, load, working_set_of
-from tripwright.plans.reports import dropoffs_by_zone, fare_by_distance
+from tripwright.plans.reports import dropoffs_by_zone, dropoffs_by_zone_counted, fare_by_distance
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.erasure import erasure_id_keys
 from tripwright.sources.storage import new_job_folder
@@ -200,9 +200,9 @@ def sink_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 4 saved twice into one folder as a single header CSV file and read back;
     the second save replaces the first."""
     path = new_job_folder(spark, "dropoffs_by_zone_csv")
-    report = dropoffs_by_zone(spark, data_dir)
-    write_single_csv(report.where(F.col("zone").isNull()), path)
-    write_single_csv(report, path)
+    # A first save of another report (with a count column) that the second must replace.
+    write_single_csv(dropoffs_by_zone_counted(spark, data_dir), path)
+    write_single_csv(dropoffs_by_zone(spark, data_dir), path)
     return read_csv_typed(spark, path, DROPOFFS_BY_ZONE_SCHEMA)
 
 
