@@ -34,7 +34,13 @@ from tripwright.operators import reports as R
 from tripwright.operators import rollup
 from tripwright.operators.joins import has_at_most
 from tripwright.operators.quality import with_cell_stats
-from tripwright.plans.pipeline import CleaningRules, TripFrames, clean_trips, working_set
+from tripwright.plans.pipeline import (
+    CleaningRules,
+    TripFrames,
+    broadcast_decisions,
+    clean_trips,
+    working_set,
+)
 from tripwright.sources.csv import read_csv_typed, write_single_csv
 from tripwright.sources.erasure import erasure_ids
 from tripwright.sources.files import TripInputs
@@ -86,9 +92,9 @@ def _metric(df: DataFrame, name: str, value) -> DataFrame:
 
 def clean_trip_figures(
     clean: DataFrame, ids: DataFrame, zone_cells: DataFrame, rules: CleaningRules
-) -> DataFrame:
-    """One row from one pass over the clean trips: ``clean_rows``, ``erased_rows``
-    (clean trips that still carry an erasure id) and ``working_rows``.
+) -> dict[str, int]:
+    """Three numbers from one pass over the clean trips: ``clean_rows``,
+    ``erased_rows`` (clean trips that still carry an erasure id) and ``working_rows``.
 
     The working-set size is found independently of the geocoding joins: each
     capped trip counts as the product of the labelled lookup rows of its two
@@ -100,31 +106,29 @@ def clean_trip_figures(
     trips = clean.select("taxi_id", "trip_distance", "pickup_h3_index", "dropoff_h3_index")
     stats = with_cell_stats(trips.join(marked, "taxi_id", "left"), zone_lookup(zone_cells), rules.max_broadcast_rows)
     capped = F.coalesce(F.col("trip_distance") <= rules.cap, F.lit(False))
-    return stats.agg(
+    row = stats.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count("_erased").alias("erased_rows"),
         F.coalesce(
             F.sum(F.when(capped, F.col("pickup_labelled") * F.col("dropoff_labelled"))), F.lit(0)
         ).alias("working_rows"),
-    )
+    ).first()
+    return {name: int(row[name]) for name in ("clean_rows", "erased_rows", "working_rows")}
 
 
 def consistency_checks(
-    figures: DataFrame,
+    figures: dict[str, int],
     reports: dict[str, DataFrame],
     routes: DataFrame,
     days: DataFrame,
 ) -> DataFrame:
     """One row per check: ``check, passed``.
 
-    ``figures`` is the one-row result of ``clean_trip_figures``. Each report
-    total is a one-row aggregate; all figures are stacked as (metric, value)
-    rows and pivoted into one row, so the checks need no join.
+    ``figures`` holds the three numbers of ``clean_trip_figures``. Each report
+    total is a one-row aggregate; they are stacked as (metric, value) rows and
+    pivoted into one row, so the checks need no join.
     """
     metrics = [
-        figures.select(F.lit("clean_rows").alias("metric"), F.col("clean_rows").cast("double").alias("value")),
-        figures.select(F.lit("erased_rows").alias("metric"), F.col("erased_rows").cast("double").alias("value")),
-        figures.select(F.lit("working_rows").alias("metric"), F.col("working_rows").cast("double").alias("value")),
         _metric(reports["insight_1"], "fare_bins", F.sum("number_of_trips")),
         _metric(reports["insight_2"], "pickup_zones", F.sum("number_of_pickups")),
         _metric(reports["insight_3"], "pickup_boroughs", F.sum("number_of_pickups")),
@@ -134,12 +138,9 @@ def consistency_checks(
         _metric(days, "days", F.max("days")),
     ]
     stacked = functools.reduce(DataFrame.unionByName, metrics)
-    names = [
-        "clean_rows", "erased_rows", "working_rows", "fare_bins", "pickup_zones",
-        "pickup_boroughs", "dropoff_boroughs", "routes", "hourly", "days",
-    ]
+    names = ["fare_bins", "pickup_zones", "pickup_boroughs", "dropoff_boroughs", "routes", "hourly", "days"]
     row = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
-    w = F.coalesce(F.col("working_rows"), F.lit(0.0))
+    w = F.lit(float(figures["working_rows"]))
 
     def same(name: str):
         return F.coalesce(F.col(name), F.lit(0.0)) == w
@@ -151,8 +152,8 @@ def consistency_checks(
         "dropoff_boroughs_total": same("dropoff_boroughs"),
         "routes_total": same("routes"),
         "hourly_total": F.abs(hourly_total - w) <= F.lit(1e-9) * F.greatest(F.abs(w), F.lit(1.0)),
-        "fare_bins_total": F.coalesce(F.col("fare_bins"), F.lit(0.0)) == F.col("clean_rows"),
-        "no_erased_ids": F.col("erased_rows") == 0,
+        "fare_bins_total": F.coalesce(F.col("fare_bins"), F.lit(0.0)) == F.lit(float(figures["clean_rows"])),
+        "no_erased_ids": F.lit(figures["erased_rows"] == 0),
     }
     return row.select(
         F.explode(
@@ -166,31 +167,6 @@ def consistency_checks(
     ).select("c.check", "c.passed")
 
 
-def prepare(
-    spark: SparkSession, frames: TripFrames, rules: CleaningRules, k: int = 5
-) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """Clean trips, the written trip cube and the seven reports."""
-    clean = clean_trips(frames.trips, frames.erasure_requests, rules)
-    working = working_set(clean, frames.zone_cells, rules)
-    cube_path = new_job_folder(spark, "trip_cube")
-    rollup.trip_cube(working).write.mode("overwrite").parquet(cube_path)
-    cube = spark.read.parquet(cube_path)
-    return clean, cube, build_reports(clean, cube, k)
-
-
-def checks_for(
-    frames: TripFrames, clean: DataFrame, cube: DataFrame,
-    reports: dict[str, DataFrame], rules: CleaningRules,
-) -> DataFrame:
-    """The consistency checks of a prepared set of reports."""
-    routes = cube.groupBy("pickup_zone", "dropoff_zone").agg(
-        F.sum("trips").alias("number_of_dropoffs")
-    )
-    days = cube.agg((F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("days"))
-    figures = clean_trip_figures(clean, erasure_ids(frames.erasure_requests), frames.zone_cells, rules)
-    return consistency_checks(figures, reports, routes, days)
-
-
 def run_side_by_side(tasks: dict[str, Callable[[], None]], max_parallel: int = 8) -> None:
     """Run independent Spark actions from several driver threads at once.
 
@@ -217,6 +193,53 @@ def stage_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: st
     return {name: spark.read.parquet(f"{folder}/{name}") for name in reports}
 
 
+def prepare(
+    spark: SparkSession, frames: TripFrames, rules: CleaningRules, k: int = 5
+) -> tuple[dict[str, int], DataFrame, dict[str, DataFrame]]:
+    """The clean-trip figures, the written trip cube and the seven reports staged.
+
+    The three passes over the trips (cube, fare bins, figures) are independent
+    and run side by side; the six roll-ups of the cube are staged afterwards.
+    """
+    ids_small, lookup_small = broadcast_decisions(frames, rules)
+    clean = clean_trips(frames.trips, frames.erasure_requests, rules, ids_small)
+    working = working_set(clean, frames.zone_cells, rules, broadcast_lookup=lookup_small)
+    cube_path = new_job_folder(spark, "trip_cube")
+    stage = new_job_folder(spark, "staged_reports")
+    figures: dict[str, int] = {}
+
+    def count_figures() -> None:
+        figures.update(figures_of(frames, clean, rules))
+
+    run_side_by_side(
+        {
+            "cube": functools.partial(rollup.trip_cube(working).write.mode("overwrite").parquet, cube_path),
+            "insight_1": functools.partial(
+                R.fare_by_distance(clean).write.mode("overwrite").parquet, f"{stage}/insight_1"
+            ),
+            "figures": count_figures,
+        }
+    )
+    cube = spark.read.parquet(cube_path)
+    rollups = {name: df for name, df in build_reports(clean, cube, k).items() if name != "insight_1"}
+    staged = {"insight_1": spark.read.parquet(f"{stage}/insight_1"), **stage_reports(spark, rollups, stage)}
+    return figures, cube, staged
+
+
+def figures_of(frames: TripFrames, clean: DataFrame, rules: CleaningRules) -> dict[str, int]:
+    """The clean-trip figures the checks compare the reports with."""
+    return clean_trip_figures(clean, erasure_ids(frames.erasure_requests), frames.zone_cells, rules)
+
+
+def checks_for(figures: dict[str, int], cube: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """The consistency checks of a prepared set of reports."""
+    routes = cube.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.sum("trips").alias("number_of_dropoffs")
+    )
+    days = cube.agg((F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("days"))
+    return consistency_checks(figures, reports, routes, days)
+
+
 def run_report_job(
     spark: SparkSession,
     inputs: TripInputs,
@@ -234,10 +257,9 @@ def run_report_job(
     holds its header and ``rows`` is 0.
     """
     frames = TripFrames.read(spark, inputs)
-    clean, cube, reports = prepare(spark, frames, rules, k)
-    staged = stage_reports(spark, reports, new_job_folder(spark, "staged_reports"))
+    figures, cube, staged = prepare(spark, frames, rules, k)
     if verify:
-        failed = checks_for(frames, clean, cube, staged, rules).where(~F.col("passed"))
+        failed = checks_for(figures, cube, staged).where(~F.col("passed"))
         names = [r["check"] for r in failed.collect()]
         if names:
             raise ReportCheckFailed("reports not published; failed checks: " + ", ".join(names))
@@ -262,7 +284,6 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's pre-publication checks as a table: ``check, passed``."""
-    rules = CleaningRules()
     frames = TripFrames.read(spark, TripInputs.in_folder(data_dir))
-    clean, cube, reports = prepare(spark, frames, rules)
-    return checks_for(frames, clean, cube, reports, rules)
+    figures, cube, staged = prepare(spark, frames, CleaningRules())
+    return checks_for(figures, cube, staged)
