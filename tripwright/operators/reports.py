@@ -329,3 +329,36 @@ def taxi_activity(clean: DataFrame) -> DataFrame:
             F.max("tpep_pickup_datetime").alias("last_pickup"),
         )
     )
+
+
+def tips_by_payment(working_set: DataFrame) -> DataFrame:
+    """Per (pickup borough, payment type): trips, mean fare, mean tip and the tip
+    rate, tips over fares summed across trips with both amounts and a positive fare.
+
+    Needs ``payment_type`` and ``tip_amount`` next to the working-set columns.
+    """
+    priced = F.col("fare_amount").isNotNull() & F.col("tip_amount").isNotNull() & (F.col("fare_amount") > 0)
+    return working_set.groupBy("pickup_borough", "payment_type").agg(
+        _count_rows().alias("trips"),
+        F.avg("fare_amount").alias("average_fare"),
+        F.avg("tip_amount").alias("average_tip"),
+        F.try_divide(F.sum(F.when(priced, F.col("tip_amount"))), F.sum(F.when(priced, F.col("fare_amount")))).alias(
+            "tip_rate"
+        ),
+    )
+
+
+def speed_by_hour(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
+    """Per pickup hour of day: trips with a usable meter time (dropoff after
+    pickup, at most ``max_hours`` later), their mean duration in minutes and the
+    overall speed in miles per hour (total distance over total time).
+
+    Needs ``tpep_dropoff_datetime`` next to the working-set columns.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    timed = working_set.withColumn("_s", seconds).where((F.col("_s") > 0) & (F.col("_s") <= max_hours * 3600))
+    return timed.groupBy(hour_of_day().alias("hour_of_day")).agg(
+        _count_rows().alias("trips"),
+        (F.avg("_s") / 60.0).alias("average_minutes"),
+        (F.sum("trip_distance") / (F.sum("_s") / 3600.0)).alias("miles_per_hour"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.operators import reports as R
 from tripwright.operators.filters import filter_distance_cap
 from tripwright.plans.pipeline import clean_trips_in, working_set_in
-from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, WORKING_SET_CTE, with_ctes
+from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, WORKING_SET_CTE, with_ctes, working_set_cte
 
 
 # --- insight 1 and its variants -------------------------------------------------
@@ -399,3 +399,31 @@ FROM clean WHERE taxi_id IS NOT NULL GROUP BY 1
 def taxi_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, total fares and first and last pickup per taxi of the clean trips."""
     return R.taxi_activity(clean_trips_in(spark, data_dir))
+
+
+TIPS_BY_PAYMENT_SQL = with_ctes(working_set_cte(("payment_type", "tip_amount")), """
+SELECT pickup_borough, payment_type, count(*) AS trips, avg(fare_amount) AS average_fare,
+       avg(tip_amount) AS average_tip,
+       sum(tip_amount) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL)
+         / sum(fare_amount) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL) AS tip_rate
+FROM ws GROUP BY 1, 2
+""")
+
+
+def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare, mean tip and tip rate per pickup borough and payment type."""
+    return R.tips_by_payment(working_set_in(spark, data_dir, ("payment_type", "tip_amount")))
+
+
+SPEED_BY_HOUR_SQL = with_ctes(working_set_cte(("tpep_dropoff_datetime",)), """
+SELECT strftime(tpep_pickup_datetime, '%H') AS hour_of_day, count(*) AS trips,
+       avg(s) / 60.0 AS average_minutes, sum(trip_distance) / (sum(s) / 3600.0) AS miles_per_hour
+FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM ws)
+WHERE s > 0 AND s <= 86400
+GROUP BY 1
+""")
+
+
+def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a usable meter time, their mean minutes and speed per pickup hour."""
+    return R.speed_by_hour(working_set_in(spark, data_dir, ("tpep_dropoff_datetime",)))

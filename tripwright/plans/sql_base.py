@@ -34,15 +34,19 @@ clean AS (
       AND NOT EXISTS (SELECT 1 FROM erasure_ids e WHERE e.taxi_id = t.taxi_id)
 )"""
 
-# The working set: capped at 65 miles, both ends labelled through the lookup.
-WORKING_SET_CTE = CLEAN_TRIPS_CTE + """,
+
+def working_set_cte(extra_columns: tuple[str, ...] = ("taxi_id", "vendor_id")) -> str:
+    """The working set (capped at 65 miles, both ends labelled through the
+    lookup) as common table expressions ending in ``ws``, with extra trip columns."""
+    extra = "".join(f", c.{name}" for name in extra_columns)
+    return CLEAN_TRIPS_CTE + f""",
 lookup AS (
     SELECT lower(hex(h3_index)) AS cell, zone, borough FROM zone_cells
 ),
 ws AS (
     SELECT p.zone AS pickup_zone, p.borough AS pickup_borough, d.zone AS dropoff_zone,
            c.fare_amount, c.trip_distance, d.borough AS dropoff_borough,
-           c.tpep_pickup_datetime, c.taxi_id, c.vendor_id
+           c.tpep_pickup_datetime{extra}
     FROM clean c
     JOIN lookup p ON c.pickup_h3_index = p.cell
     JOIN lookup d ON c.dropoff_h3_index = d.cell
@@ -52,6 +56,9 @@ ws AS (
 )"""
 
 
+WORKING_SET_CTE = working_set_cte()
+
+
 def with_ctes(*parts: str) -> str:
     """``WITH`` the given common table expressions, then the query body (last part)."""
     *ctes, body = parts
