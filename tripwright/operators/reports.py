@@ -301,13 +301,14 @@ def borough_routes(working_set: DataFrame) -> DataFrame:
 
 
 def top_pickup_zones(pickups: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest pickup zones: rank 1 has most pickups, ties by zone name."""
-    w = Window.orderBy(F.desc("number_of_pickups"), F.asc("zone"))
-    return (
-        pickups.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("rank", "zone", "number_of_pickups")
-    )
+    """The ``k`` busiest pickup zones: rank 1 has most pickups, ties by zone name.
+
+    The top ``k`` are taken per partition and merged (no global sort); only
+    those ``k`` rows are then numbered.
+    """
+    order = [F.desc("number_of_pickups"), F.asc("zone")]
+    top = pickups.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "zone", "number_of_pickups")
 
 
 def distinct_taxis_by_zone(working_set: DataFrame) -> DataFrame:
