@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,21 +57,32 @@ class CleaningRules:
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
 
-@dataclass(frozen=True)
 class TripFrames:
-    """The three raw inputs as lazy DataFrames."""
+    """The three raw inputs as lazy DataFrames.
+
+    Each table is opened (its files listed and footers read) on first use, so a
+    query that needs only the trips never touches the other two.
+    """
 
-    trips: DataFrame
-    erasure_requests: DataFrame
-    zone_cells: DataFrame
+    def __init__(self, spark: SparkSession, inputs: TripInputs):
+        self._spark = spark
+        self._inputs = inputs
 
     @classmethod
     def read(cls, spark: SparkSession, inputs: TripInputs) -> "TripFrames":
-        return cls(
-            trips=read_trips(spark, inputs.trips),
-            erasure_requests=read_erasure_requests(spark, inputs.erasure_requests),
-            zone_cells=read_zone_cells(spark, inputs.zone_cells),
-        )
+        return cls(spark, inputs)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        return read_trips(self._spark, self._inputs.trips)
+
+    @cached_property
+    def erasure_requests(self) -> DataFrame:
+        return read_erasure_requests(self._spark, self._inputs.erasure_requests)
+
+    @cached_property
+    def zone_cells(self) -> DataFrame:
+        return read_zone_cells(self._spark, self._inputs.zone_cells)
 
 
 def load(spark: SparkSession, data_dir: str) -> TripFrames:
