@@ -101,6 +101,9 @@ def test_operators_are_lazy_when_the_broadcast_is_decided(spark, small_dir):
     from tripwright.sources.zones import zone_lookup
 
     frames = load(spark, small_dir)
+    # Opening the tables reads their schemas; that happens before the check.
+    opened = (frames.trips, frames.erasure_requests, frames.zone_cells)
+    assert all(opened)
     tracker = spark.sparkContext.statusTracker()
     before = sorted(tracker.getJobIdsForGroup(None))
     clean = clean_trips(frames.trips, frames.erasure_requests, broadcast_ids=True)
