@@ -12,7 +12,7 @@ and its sink neither loses nor repeats a row.
   a versioned table per micro-batch. No watermark is set where late rows must
   always count; the hourly windows keep a week of state.
 * ``erasure``: each micro-batch of requests quarantines unreadable ones and
-  rewrites the trip table without the newly erased taxis.
+  rewrites the taxi buckets of the trip table that hold newly erased taxis.
 * ``report job``: each micro-batch of trips is reduced to a trip cube and fare
   bins, added to the running totals, and the seven reports are rewritten.
 """
@@ -31,11 +31,16 @@ from tripwright.operators import rollup
 from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.filters import filter_distance_cap, filter_fully_geocoded
 from tripwright.operators.geocode import geocode_trips
-from tripwright.plans.pipeline import WORKING_SET_COLUMNS, in_period_with_distance, CleaningRules
+from tripwright.plans.pipeline import WORKING_SET_COLUMNS, CleaningRules, in_period_with_distance
 from tripwright.plans.report_job import REPORT_SCHEMAS, run_side_by_side
 from tripwright.plans.tables import apply_new_erasure_requests, erased_trip_table
 from tripwright.sources.csv import read_csv_typed, write_single_csv
-from tripwright.sources.erasure import erasure_id_keys, erasure_ids, read_erasure_requests, rejected_erasure_requests
+from tripwright.sources.erasure import (
+    erasure_id_keys,
+    erasure_ids,
+    read_erasure_requests,
+    rejected_erasure_requests,
+)
 from tripwright.sources.files import TripInputs
 from tripwright.sources.storage import new_job_folder
 from tripwright.sources.trips import TRIP_SCHEMA
