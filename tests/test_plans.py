@@ -110,3 +110,23 @@ def test_operators_are_lazy_when_the_broadcast_is_decided(spark, small_dir):
     top_destinations(working_set(clean, frames.zone_cells, broadcast_lookup=True))
     geocode_trips(frames.trips, zone_lookup(frames.zone_cells), broadcast=True)
     assert sorted(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_large_sides_fall_back_to_shuffled_joins_with_the_same_result(spark, small_dir):
+    from tripwright.operators.reports import pickups_by_zone
+    from tripwright.plans.pipeline import CleaningRules, load, working_set_of
+
+    frames = load(spark, small_dir)
+    broadcast = sorted(map(tuple, pickups_by_zone(working_set_of(frames)).collect()))
+    # Without a hint Spark would still broadcast these small tables on its own
+    # estimate; switching that off too makes them behave like large sides.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = pickups_by_zone(working_set_of(frames, CleaningRules(max_broadcast_rows=0)))
+        text = plan(shuffled)
+        assert "BroadcastHashJoin" not in text
+        assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+        assert sorted(map(tuple, shuffled.collect())) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
