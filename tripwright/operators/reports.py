@@ -349,6 +349,30 @@ def tips_by_payment(working_set: DataFrame) -> DataFrame:
     )
 
 
+def _timed(working_set: DataFrame, max_hours: float) -> DataFrame:
+    """Rows with a usable meter time (dropoff after pickup, at most ``max_hours``
+    later), with the duration in seconds as ``_s``."""
+    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return working_set.withColumn("_s", seconds).where((F.col("_s") > 0) & (F.col("_s") <= max_hours * 3600))
+
+
+def _duration_stats() -> list[Column]:
+    return [
+        _count_rows().alias("trips"),
+        (F.avg("_s") / 60.0).alias("average_minutes"),
+        (F.sum("trip_distance") / (F.sum("_s") / 3600.0)).alias("miles_per_hour"),
+    ]
+
+
+def route_durations(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
+    """Per (pickup zone, dropoff zone): trips with a usable meter time, their mean
+    duration in minutes and overall speed (total distance over total time).
+
+    Needs ``tpep_dropoff_datetime`` next to the working-set columns.
+    """
+    return _timed(working_set, max_hours).groupBy("pickup_zone", "dropoff_zone").agg(*_duration_stats())
+
+
 def speed_by_hour(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
     """Per pickup hour of day: trips with a usable meter time (dropoff after
     pickup, at most ``max_hours`` later), their mean duration in minutes and the
@@ -356,10 +380,4 @@ def speed_by_hour(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
 
     Needs ``tpep_dropoff_datetime`` next to the working-set columns.
     """
-    seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
-    timed = working_set.withColumn("_s", seconds).where((F.col("_s") > 0) & (F.col("_s") <= max_hours * 3600))
-    return timed.groupBy(hour_of_day().alias("hour_of_day")).agg(
-        _count_rows().alias("trips"),
-        (F.avg("_s") / 60.0).alias("average_minutes"),
-        (F.sum("trip_distance") / (F.sum("_s") / 3600.0)).alias("miles_per_hour"),
-    )
+    return _timed(working_set, max_hours).groupBy(hour_of_day().alias("hour_of_day")).agg(*_duration_stats())

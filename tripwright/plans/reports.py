@@ -427,3 +427,17 @@ GROUP BY 1
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a usable meter time, their mean minutes and speed per pickup hour."""
     return R.speed_by_hour(working_set_in(spark, data_dir, ("tpep_dropoff_datetime",)))
+
+
+ROUTE_DURATIONS_SQL = with_ctes(working_set_cte(("tpep_dropoff_datetime",)), """
+SELECT pickup_zone, dropoff_zone, count(*) AS trips, avg(s) / 60.0 AS average_minutes,
+       sum(trip_distance) / (sum(s) / 3600.0) AS miles_per_hour
+FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM ws)
+WHERE s > 0 AND s <= 86400
+GROUP BY 1, 2
+""")
+
+
+def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a usable meter time, their mean minutes and speed per route."""
+    return R.route_durations(working_set_in(spark, data_dir, ("tpep_dropoff_datetime",)))
