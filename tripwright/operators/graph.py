@@ -44,10 +44,10 @@ def pagerank(
 
     A step joins the transition table (one row per route, at most the zone
     pairs) with the broadcast ranks, adds the uniform term as one row per node
-    and sums per node. The same small job that materialises the new ranks also
-    returns the two scalars the next step needs: the dangling mass ``S`` and the
-    largest change. Each step's ranks are checkpointed to the shared folder, so
-    every step plans a short, fixed-size query. Stops once the largest change is
+    and sums per node, carrying each node's previous rank along. The new ranks
+    are checkpointed to the shared folder, so every step plans a short,
+    fixed-size query, and one small aggregate over them returns the two scalars
+    the next step needs: the dangling mass ``S`` and the largest change. Stops once the largest change is
     below ``tolerance``. Returns ``node, rank``.
     """
     edges = _materialize(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
@@ -70,24 +70,25 @@ def pagerank(
     dangling_mass = stats["k"] / n
     for _ in range(max_iterations):
         uniform = (1.0 - damping) / n + damping * dangling_mass / n
+        # Three kinds of rows per node, summed in one aggregation: the rank
+        # flowing in over each route, the uniform share, and the node's previous
+        # rank (kept aside to measure the change without another join).
         spread = transition.join(F.broadcast(ranks), transition.src == ranks.node).select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
-            (F.col("rank") * F.col("p")).alias("part"),
+            (F.col("rank") * F.col("p")).alias("part"), F.lit(None).cast("double").alias("old"),
         )
-        base = nodes.select("node", "dangling", F.lit(uniform).alias("part"))
-        stepped = spread.unionByName(base).groupBy("node").agg(
-            F.max("dangling").alias("dangling"), F.sum("part").alias("rank")
-        )
-        stepped = _materialize(stepped)
-        summary = (
-            stepped.join(F.broadcast(ranks.select("node", F.col("rank").alias("_old"))), "node")
-            .agg(
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("s"),
-                F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
+        base = nodes.select("node", "dangling", F.lit(uniform).alias("part"), F.lit(None).cast("double").alias("old"))
+        previous = ranks.select("node", "dangling", F.lit(0.0).alias("part"), F.col("rank").alias("old"))
+        stepped = _materialize(
+            spread.unionByName(base).unionByName(previous).groupBy("node").agg(
+                F.max("dangling").alias("dangling"), F.sum("part").alias("rank"), F.max("old").alias("old")
             )
-            .first()
         )
-        ranks = stepped
+        summary = stepped.agg(
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("s"),
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"),
+        ).first()
+        ranks = stepped.select("node", "dangling", "rank")
         dangling_mass = summary["s"]
         if summary["d"] is None or summary["d"] < tolerance:
             break
