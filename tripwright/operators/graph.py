@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS
 from tripwright.sources.storage import ensure_checkpoint_dir
 
 
@@ -36,6 +37,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-11,
     max_iterations: int = 500,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
@@ -68,12 +70,15 @@ def pagerank(
     )
     ranks = _materialize(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = stats["k"] / n
+    # The node count is known, so it is the proof that the ranks may be broadcast.
+    small = n <= max_broadcast_rows
     for _ in range(max_iterations):
         uniform = (1.0 - damping) / n + damping * dangling_mass / n
         # Three kinds of rows per node, summed in one aggregation: the rank
         # flowing in over each route, the uniform share, and the node's previous
         # rank (kept aside to measure the change without another join).
-        spread = transition.join(F.broadcast(ranks), transition.src == ranks.node).select(
+        current = F.broadcast(ranks) if small else ranks
+        spread = transition.join(current, transition.src == current.node).select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
             (F.col("rank") * F.col("p")).alias("part"), F.lit(None).cast("double").alias("old"),
         )
@@ -95,7 +100,9 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_iterations: int = 1000, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Undirected connected components by minimum-label propagation.
 
     Every node starts with its own label and repeatedly takes the smallest label
@@ -108,27 +115,20 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
         links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = _materialize(graph_nodes(edges).select("node", F.col("node").alias("component")))
+    small = labels.count() <= max_broadcast_rows
     for _ in range(max_iterations):
-        smallest = (
-            both.join(labels, both.src == labels.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_nbr"))
+        # Each node's smallest neighbouring label and its own label, side by
+        # side in one aggregation, so the change needs no second join.
+        current = F.broadcast(labels) if small else labels
+        offers = both.join(current, both.src == current.node).select(
+            F.col("dst").alias("node"), F.col("component").alias("_offer"), F.lit(None).cast("string").alias("_own")
         )
+        own = labels.select("node", F.col("component").alias("_offer"), F.col("component").alias("_own"))
         updated = _materialize(
-            labels.join(smallest, "node", "left").select(
-                "node",
-                F.when(F.col("_nbr").isNotNull() & (F.col("_nbr") < F.col("component")), F.col("_nbr"))
-                .otherwise(F.col("component"))
-                .alias("component"),
-            )
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "node")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
+            offers.unionByName(own).groupBy("node").agg(F.min("_offer").alias("component"), F.max("_own").alias("_own"))
         )
-        labels = updated
+        changed = updated.where(F.col("component") != F.col("_own")).limit(1).count()
+        labels = updated.select("node", "component")
         if changed == 0:
             break
     return labels
