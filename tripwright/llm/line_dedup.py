@@ -26,9 +26,22 @@ def dedup_lines(
     Returns one row per input row: the id, ``text`` (what is left), ``n_lines``
     and ``n_dropped``. A NULL or empty text is one empty line and comes back as an
     empty text. Rows with the same id count as one document, and so do rows
-    without an id. Other columns are not read.
+    without an id. Other columns are left out.
     """
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).withColumn(
+    return _without_shared_lines(docs, id_col, text_col, min_chars, min_docs).select(
+        F.col("_id").alias(id_col), F.col("_left").alias("text"), "n_lines", "n_dropped"
+    )
+
+
+def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+    """``docs`` with the same columns and rows, and in place of each text what ``dedup_lines`` leaves of it."""
+    left = _without_shared_lines(docs, id_col, text_col, min_chars, min_docs)
+    return left.select([(F.col("_left") if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns])
+
+
+def _without_shared_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
+    others = F.struct(F.lit(0).alias(""), *[F.col(c) for c in docs.columns if c != text_col])
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), others.alias("_row")).withColumn(
         "_version", F.xxhash64("_text")
     )
     keyed = (
@@ -58,13 +71,14 @@ def dedup_lines(
         dropped,
         F.col("_id").eqNullSafe(F.col("_drop_id")) & (F.col("_version") == F.col("_drop_version")),
         "left",
-    ).select("_id", lines(F.col("_text")).alias("_lines"), F.coalesce("_drop", F.array().cast("array<int>")).alias("_drop"))
+    ).select("_id", "_row", lines(F.col("_text")).alias("_lines"), F.coalesce("_drop", F.array().cast("array<int>")).alias("_drop"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
     return joined.select(
-        F.col("_id").alias(id_col),
+        "_id",
+        "_row",
         F.when(F.size("_drop") == 0, F.array_join("_lines", "\n"))
         .otherwise(F.array_join(F.transform(stay, lambda i: F.col("_lines")[i]), "\n"))
-        .alias("text"),
+        .alias("_left"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.size("_drop").cast("long").alias("n_dropped"),
     )
