@@ -32,6 +32,8 @@ DEPTH = 4
 REGION = 600
 #: Signatures of sets that are just similar enough agree in at least this share, but for one pair in ten thousand.
 LEAST_AGREEMENT = 0.6
+#: The same for sets whose nearest neighbours were compared in full already: all but three pairs in a hundred at the limit.
+LEAST_AGREEMENT_LATER = 0.68
 
 _RANDOM = np.random.default_rng(7_919)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -190,7 +192,7 @@ def _still_apart(ids: np.ndarray, root: np.ndarray, marks: np.ndarray, region: n
         return ids[:0], ids[:0]
     groups, size = np.unique(root, return_counts=True)
     others = np.flatnonzero(root != groups[size.argmax()])  # pairs within the largest group need no look
-    a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT)
+    a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT_LATER)
     a = others[a]
     apart = root[a] != root[b]
     return ids[a[apart]], ids[b[apart]]
