@@ -1,6 +1,4 @@
-"""The report functions on small hand-built inputs: the three classic cases
-(borough dropoffs, top five destinations, hourly averages) and the edge cases
-of the cleaning rules."""
+"""The report functions and the edge cases of the cleaning rules on small hand-built inputs."""
 
 from __future__ import annotations
 
@@ -26,42 +24,24 @@ from conftest import same_rows
 
 
 def test_dropoffs_by_borough(spark):
-    rows = [
-        ("Z", 1, 10, "2015-01-19 0:54:16.0"), ("Z", 2, 9, "2015-01-19 1:54:16.0"),
-        ("Z", 3, 8, "2015-01-19 2:54:16.0"), ("Z", 4, 7, "2015-01-19 3:54:16.0"),
-        ("Y", 5, 6, "2015-01-19 4:54:16.0"), ("Y", 6, 5, "2015-01-19 5:54:16.0"),
-        ("Y", 7, 4, "2015-01-19 6:54:16.0"), ("Y", 8, 3, "2015-01-19 7:54:16.0"),
-        ("X", 9, 2, "2015-01-19 8:54:16.0"), ("X", 10, 1, "2015-01-19 9:54:16.0"),
-    ]
-    df = spark.createDataFrame(rows, "dropoff_borough string, fare_amount long, trip_distance long, tpep_pickup_datetime string")
-    got = [tuple(r) for r in R.dropoffs_by_borough(df).collect()]
-    # Borough X has distances 2 and 1, whose mean is 1.5.
-    assert same_rows(got, [("Z", 4, 2.5, 8.5), ("Y", 4, 6.5, 4.5), ("X", 2, 9.5, 1.5)])
-
-
-def test_top_five_destinations_breaks_ties_by_name(spark):
-    counts = {"A": {"A": 3, "B": 2, "C": 2, "D": 1, "E": 1, "F": 1}, "B": {"A": 3, "B": 2, "C": 2, "D": 1}, "C": {"E": 1, "F": 1}}
-    rows = [(o, d, "bor", 1, 1) for o, ds in counts.items() for d, n in ds.items() for _ in range(n)]
-    df = spark.createDataFrame(rows, "pickup_zone string, dropoff_zone string, dropoff_borough string, fare_amount long, trip_distance long")
-    got = sorted(tuple(r) for r in R.top_destinations(df).collect())
-    expected = sorted([
-        ("A", "A", 3, 1), ("A", "B", 2, 2), ("A", "C", 2, 3), ("A", "D", 1, 4), ("A", "E", 1, 5),
-        ("B", "A", 3, 1), ("B", "B", 2, 2), ("B", "C", 2, 3), ("B", "D", 1, 4),
-        ("C", "E", 1, 1), ("C", "F", 1, 2),
-    ])
-    assert got == expected
-
-
-def test_average_trips_per_hour_divides_by_day_span(spark):
-    times = [
-        "2015-01-19 0:54:16.0", "2015-01-20 0:10:00.0", "2015-01-22 0:30:00.0",
-        "2015-01-19 1:00:00.0", "2015-01-19 1:20:00.0", "2015-01-19 1:40:00.0",
-        "2015-01-19 12:00:00.0", "2015-01-19 12:30:00.0", "2015-01-20 12:00:00.0", "2015-01-21 12:00:00.0",
-    ]
-    df = spark.createDataFrame([(t,) for t in times], "tpep_pickup_datetime string")
-    got = sorted(tuple(r) for r in R.trips_per_hour(df).collect())
-    assert got == [("00", 0.75), ("01", 0.75), ("12", 1.0)]
-    assert R.day_span(df).first()["days"] == 4
+    rows = [("Harbour", 12.5, 3.0), ("Harbour", None, 5.0), ("Hill", -4.0, 0.5), ("Hill", 10.0, 1.5), ("Hill", 0.0, None), (None, 7.0, 2.0)]
+    trips = spark.createDataFrame(rows, "dropoff_borough string, fare_amount double, trip_distance double")
+    got = [tuple(r) for r in R.dropoffs_by_borough(trips).collect()]
+    assert same_rows(got, [("Harbour", 2, 12.5, 4.0), ("Hill", 3, 2.0, 1.0), (None, 1, 7.0, 2.0)])
+
+
+def test_top_destinations_keep_five_and_break_ties_by_name(spark):
+    visits = {("Pier", f"Stop {n}"): 1 for n in range(9, 0, -1)} | {("Pier", "Zoo"): 4, ("Mill", "Pier"): 2}
+    trips = spark.createDataFrame([pair for pair, n in visits.items() for _ in range(n)], "pickup_zone string, dropoff_zone string")
+    got = {(r[0], r[3]): (r[1], r[2]) for r in map(tuple, R.top_destinations(trips).collect())}
+    assert got == {("Pier", 1): ("Zoo", 4), ("Mill", 1): ("Pier", 2)} | {("Pier", k + 1): (f"Stop {k}", 1) for k in range(1, 5)}
+
+
+def test_hourly_average_counts_days_without_trips(spark):
+    pickups = [(f"2015-02-{day:02d} {hour:02d}:59:59",) for day, hour in [(1, 23), (10, 23), (10, 6), (5, 23), (5, 23), (10, 0)]]
+    trips = spark.createDataFrame(pickups, "tpep_pickup_datetime string")
+    assert R.day_span(trips).first()["days"] == 10
+    assert {tuple(r) for r in R.trips_per_hour(trips).collect()} == {("23", 0.4), ("06", 0.1), ("00", 0.1)}
 
 
 def test_no_trips_give_no_hourly_rows_and_null_span(spark):

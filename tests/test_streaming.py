@@ -139,3 +139,27 @@ def test_report_stream_matches_batch_reports(spark, small_dir, arrivals):
     got = read_csv_typed(spark, f"{work}/out/insight_5", "borough string, number_of_dropoffs bigint, average_total_fare double, average_trip_distance double")
     expected = reports.dropoffs_by_borough(spark, small_dir)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_a_trip_weeks_late_counts_in_its_own_window(spark, small_dir):
+    frames = load(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    one = cleaning.clean_trips(spark, small_dir).join(
+        frames.zone_cells.where("zone IS NOT NULL AND borough IS NOT NULL").select(F.lower(F.hex("h3_index")).alias("pickup_h3_index")).distinct(),
+        "pickup_h3_index", "left_semi",
+    ).where("trip_distance < 60").withColumn("dropoff_h3_index", F.col("pickup_h3_index")).limit(1)
+    for k, day in enumerate(("2015-02-10", "2015-02-11", "2015-01-20")):
+        late = one.withColumn("tpep_pickup_datetime", F.lit(f"{day} 08:30:00").cast("timestamp_ntz"))
+        _drop_file(late.select(*frames.trips.columns), f"{work}/in", f"{k}.parquet")
+        got = S.run_stream_zone_hour_windows(spark, f"{work}/in", frames.erasure_requests, frames.zone_cells, f"{work}/t", f"{work}/ckpt")
+        assert got.agg(F.countDistinct("window_start"), F.sum("trips")).first() == (k + 1, k + 1)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny_dir):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table in ("trip_records", "erasure_requests", "zone_cells"):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for query in (S.stream_clean_trips, S.stream_erasure, S.stream_pickups_by_zone, S.stream_top_destinations):
+        whole, parts = query(spark, tiny_dir), query(spark, folder)
+        assert whole.count() == parts.count() > 0
+        assert whole.exceptAll(parts).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ID_BLANKS = " \t\r\n"
 
 # An id is an optional sign followed by ASCII digits only.
-INT_ID_PATTERN = r"^[+-]?[0-9]+$"
+INT_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -36,7 +36,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-11,
-    max_iterations: int = 500,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
@@ -72,7 +71,7 @@ def pagerank(
     dangling_mass = stats["k"] / n
     # The node count is known, so it is the proof that the ranks may be broadcast.
     small = n <= max_broadcast_rows
-    for _ in range(max_iterations):
+    while True:
         uniform = (1.0 - damping) / n + damping * dangling_mass / n
         # Three kinds of rows per node, summed in one aggregation: the rank
         # flowing in over each route, the uniform share, and the node's previous
@@ -101,7 +100,7 @@ def pagerank(
 
 
 def connected_components(
-    edges: DataFrame, max_iterations: int = 1000, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    edges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Undirected connected components by minimum-label propagation.
 
@@ -116,7 +115,7 @@ def connected_components(
     )
     labels = _materialize(graph_nodes(edges).select("node", F.col("node").alias("component")))
     small = labels.count() <= max_broadcast_rows
-    for _ in range(max_iterations):
+    while True:
         # Each node's smallest neighbouring label and its own label, side by
         # side in one aggregation, so the change needs no second join.
         current = F.broadcast(labels) if small else labels

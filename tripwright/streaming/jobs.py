@@ -20,6 +20,7 @@ and its sink neither loses nor repeats a row.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ from tripwright.sources.storage import new_job_folder
 from tripwright.sources.trips import TRIP_SCHEMA
 from tripwright.sources.versioned import VersionedTable
 from tripwright.sources.zones import read_zone_cells, zone_lookup
-from tripwright.streaming.sinks import add_counts, upsert_rows
+from tripwright.streaming.sinks import add_counts, replace_rows, upsert_rows
 
 ERASURE_REQUEST_SCHEMA = T.StructType(
     [
@@ -64,7 +65,14 @@ def read_file_stream(
     name_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (names matching ``name_glob``) as a stream."""
+    """Parquet files arriving in ``folder`` (names matching ``name_glob``) as a stream.
+
+    ``folder`` may also be a single file: a stream can only watch folders, so it then
+    watches the file's folder for that name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
+        folder, name_glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -99,18 +107,6 @@ def streaming_working_set(
     return filter_fully_geocoded(labelled).select(*WORKING_SET_COLUMNS, *extra_columns)
 
 
-def event_time(c: str = "tpep_pickup_datetime"):
-    """The pickup wall clock read as a UTC instant, for event-time watermarks.
-
-    Watermarks need an instant; building it from the wall-clock fields keeps
-    window boundaries on whole wall-clock hours whatever the session time zone.
-    """
-    ts = F.col(c)
-    return F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC")
-    )
-
-
 # --- clean trips -----------------------------------------------------------------
 
 
@@ -136,20 +132,18 @@ def run_stream_clean_trips(
     return spark.read.schema(TRIP_SCHEMA).parquet(sink)
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
+    """The path of the trip table, a file or a folder of parts, and the two other inputs."""
     inputs = TripInputs.in_folder(data_dir)
-    return read_erasure_requests(spark, inputs.erasure_requests), read_zone_cells(spark, inputs.zone_cells)
-
-
-TRIP_FILES = "trip_records*.parquet"
+    return inputs.trips, read_erasure_requests(spark, inputs.erasure_requests), read_zone_cells(spark, inputs.zone_cells)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips computed by a stream over the trip files of ``data_dir``."""
-    requests, _ = _inputs(spark, data_dir)
+    trips, requests, _ = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_clean_trips")
     return run_stream_clean_trips(
-        spark, data_dir, requests, f"{folder}/sink", f"{folder}/checkpoint", TRIP_FILES
+        spark, trips, requests, f"{folder}/sink", f"{folder}/checkpoint"
     )
 
 
@@ -167,24 +161,24 @@ def run_stream_counts(
     table_root: str,
     checkpoint: str,
     name_glob: str = "*.parquet",
-    watermark: str | None = None,
     max_files_per_trigger: int | None = None,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Running row counts of the working set per key, kept in a versioned table.
 
-    With ``watermark`` the stream carries an ``event_time`` column (the pickup
-    wall clock read as UTC) whose watermark trails the latest value by that
-    delay; keys may group on a window of it.
+    Rows count however late they arrive. ``then`` is called after every
+    micro-batch with the whole table and the batch id, also when a batch is
+    repeated after a restart.
     """
     trips = read_file_stream(spark, trip_folder, TRIP_SCHEMA, name_glob, max_files_per_trigger)
     ws = streaming_working_set(trips, erasure_requests, zone_cells)
-    if watermark:
-        ws = ws.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
     counts = ws.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     table = VersionedTable(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_rows(table, batch, key_names, batch_id)
+        if then:
+            then(table.read(), batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return table.read()
@@ -192,23 +186,23 @@ def run_stream_counts(
 
 def stream_pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 2 kept current by a stream: working-set pickups per pickup zone."""
-    requests, zones = _inputs(spark, data_dir)
+    trips, requests, zones = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_pickups_by_zone")
     return run_stream_counts(
-        spark, data_dir, requests, zones, [F.col("pickup_zone").alias("zone")], ["zone"],
-        "number_of_pickups", f"{folder}/table", f"{folder}/checkpoint", TRIP_FILES,
+        spark, trips, requests, zones, [F.col("pickup_zone").alias("zone")], ["zone"],
+        "number_of_pickups", f"{folder}/table", f"{folder}/checkpoint",
     )
 
 
 def stream_trips_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working-set trips per pickup date and hour kept current by a stream; late
     rows always count in their own date and hour (no watermark)."""
-    requests, zones = _inputs(spark, data_dir)
+    trips, requests, zones = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_trips_by_date_hour")
     return run_stream_counts(
-        spark, data_dir, requests, zones,
+        spark, trips, requests, zones,
         [pickup_date().alias("pickup_date"), hour_of_day().alias("hour_of_day")],
-        ["pickup_date", "hour_of_day"], "trips", f"{folder}/table", f"{folder}/checkpoint", TRIP_FILES,
+        ["pickup_date", "hour_of_day"], "trips", f"{folder}/table", f"{folder}/checkpoint",
     )
 
 
@@ -220,23 +214,18 @@ def run_stream_zone_hour_windows(
     table_root: str,
     checkpoint: str,
     name_glob: str = "*.parquet",
-    lateness: str = "7 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Working-set pickups per zone in one-hour event-time windows.
+    """Working-set pickups per zone in one-hour windows of the pickup's wall clock.
 
-    The watermark trails the latest pickup seen by ``lateness``; rows up to
-    that late still count, and older windows' state is dropped.
+    A trip counts in its own window, however late it arrives.
     """
-    # The window key drives state eviction; the wall-clock hour start is the
-    # same window expressed without any time zone.
     ts = F.col("tpep_pickup_datetime")
     start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     table = run_stream_counts(
         spark, trip_folder, erasure_requests, zone_cells,
-        [F.col("pickup_zone"), F.window("event_time", "1 hour").alias("w"), start.alias("window_start")],
-        ["pickup_zone", "w"], "trips", table_root, checkpoint, name_glob,
-        watermark=lateness, max_files_per_trigger=max_files_per_trigger,
+        [F.col("pickup_zone"), start.alias("window_start")],
+        ["pickup_zone", "window_start"], "trips", table_root, checkpoint, name_glob, max_files_per_trigger,
     )
     return table.select(
         "pickup_zone",
@@ -247,12 +236,11 @@ def run_stream_zone_hour_windows(
 
 
 def stream_zone_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per zone and one-hour window, tolerant of rows days late (a week
-    of window state is kept; delivered trip files hold rows up to five days late)."""
-    requests, zones = _inputs(spark, data_dir)
+    """Pickups per zone and one-hour window; rows count however late they arrive."""
+    trips, requests, zones = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_zone_hour_windows")
     return run_stream_zone_hour_windows(
-        spark, data_dir, requests, zones, f"{folder}/table", f"{folder}/checkpoint", TRIP_FILES
+        spark, trips, requests, zones, f"{folder}/table", f"{folder}/checkpoint"
     )
 
 
@@ -268,20 +256,24 @@ def run_stream_top_destinations(
 ) -> DataFrame:
     """Route counts kept by a stream; after each micro-batch the top ``k``
     destinations of every pickup zone are rewritten from them."""
-    routes_root = f"{root}/routes"
+    top = VersionedTable(spark, f"{root}/top")
+
+    def rank(routes: DataFrame, batch_id: int) -> None:
+        replace_rows(top, R.rank_destinations(routes).where(F.col("rank") <= k), batch_id)
+
     run_stream_counts(
         spark, trip_folder, erasure_requests, zone_cells, ["pickup_zone", "dropoff_zone"],
-        ["pickup_zone", "dropoff_zone"], "number_of_dropoffs", routes_root, f"{root}/checkpoint",
-        name_glob, max_files_per_trigger=max_files_per_trigger,
+        ["pickup_zone", "dropoff_zone"], "number_of_dropoffs", f"{root}/routes", f"{root}/checkpoint",
+        name_glob, max_files_per_trigger, rank,
     )
-    return R.rank_destinations(VersionedTable(spark, routes_root).read()).where(F.col("rank") <= k)
+    return top.read()
 
 
 def stream_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 6 kept current by a stream of trip files."""
-    requests, zones = _inputs(spark, data_dir)
+    trips, requests, zones = _inputs(spark, data_dir)
     return run_stream_top_destinations(
-        spark, data_dir, requests, zones, new_job_folder(spark, "stream_top_destinations"), TRIP_FILES
+        spark, trips, requests, zones, new_job_folder(spark, "stream_top_destinations")
     )
 
 
@@ -324,7 +316,7 @@ def stream_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = TripInputs.in_folder(data_dir)
     trips = spark.read.parquet(inputs.trips)
     table, _ = run_stream_erasure(
-        spark, data_dir, trips, new_job_folder(spark, "stream_erasure"), "erasure_requests*.parquet"
+        spark, inputs.erasure_requests, trips, new_job_folder(spark, "stream_erasure")
     )
     return table
 
@@ -409,10 +401,10 @@ def run_stream_report_job(
 
 def stream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-report job kept current from the trip files of ``data_dir``."""
-    requests, zones = _inputs(spark, data_dir)
+    trips, requests, zones = _inputs(spark, data_dir)
     folder = new_job_folder(spark, "stream_report_job")
     return run_stream_report_job(
-        spark, data_dir, requests, zones, f"{folder}/reports", f"{folder}/state", TRIP_FILES
+        spark, trips, requests, zones, f"{folder}/reports", f"{folder}/state"
     )
 
 

@@ -41,6 +41,12 @@ def upsert_rows(table: VersionedTable, rows: DataFrame, keys: list[str], batch_i
     table.commit(kept.unionByName(rows.select(*current.columns)), _batch_marker(rows, batch_id))
 
 
+def replace_rows(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Make ``rows`` the whole content of the table."""
+    if not (table.exists() and table.applied(batch_name(batch_id))):
+        table.commit(rows, _batch_marker(rows, batch_id))
+
+
 def add_counts(table: VersionedTable, rows: DataFrame, keys: list[str], measures: list[str], batch_id: int) -> None:
     """Add the measures of ``rows`` to the table's rows with the same keys."""
     if table.exists() and table.applied(batch_name(batch_id)):
