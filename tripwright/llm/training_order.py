@@ -55,26 +55,29 @@ def record_type(length: int = LENGTH) -> np.dtype:
 def _sequences(batches: Iterable[pa.RecordBatch], path: str, end_id: int, length: int) -> Iterator[np.ndarray]:
     """The records of one partition's documents, in blocks; the last record is filled up with ``end_id``."""
     encode = encoder(path).encode
-    ids, doc, start = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids, doc, at = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in small_batches(batches, "text"):
         more = encode(batch["text"], end_id)
-        size = np.diff(more.offsets)
+        at = np.concatenate([at, more.offsets[:-1] + len(ids)])
         ids = np.concatenate([ids, more.ids])
-        doc = np.concatenate([doc, np.repeat(np.asarray(batch["id"].fill_null(-1), np.int64), size)])
-        start = np.concatenate([start, np.arange(len(more.ids)) - np.repeat(more.offsets[:-1], size)])
+        doc = np.concatenate([doc, np.asarray(batch["id"].fill_null(-1), np.int64)])
         full = len(ids) // length * length
-        yield _records(ids[:full], doc[:full], start[:full], length)
-        ids, doc, start = ids[full:], doc[full:], start[full:]
+        yield _records(ids[:full], doc, at, length)
+        going_on = max(int(np.searchsorted(at, full, side="right")) - 1, 0)
+        ids, doc, at = ids[full:], doc[going_on:], at[going_on:] - full
     if len(ids):
-        last = _records(np.append(ids, np.full(length - len(ids), end_id, np.uint32)), doc[:1], start[:1], length)
+        last = _records(np.append(ids, np.full(length - len(ids), end_id, np.uint32)), doc, at, length)
         last["used"] = len(ids)
         yield last
 
 
-def _records(ids: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+def _records(ids: np.ndarray, doc: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Full records of ``ids``; ``at`` has where each of the documents ``doc`` starts."""
     records = np.zeros(len(ids) // length, record_type(length))
+    first = np.arange(len(records)) * length
+    text = np.searchsorted(at, first, side="right") - 1
     records["ids"] = ids.reshape(-1, length)
-    records["doc_id"], records["start"], records["used"] = doc[::length], start[::length], length
+    records["doc_id"], records["start"], records["used"] = doc[text], first - at[text], length
     return records
 
 
@@ -101,18 +104,12 @@ def write_training_order(
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, n = None, 0
-
-        def seen() -> Iterator[pa.RecordBatch]:
-            nonlocal part
-            for batch in batches:
-                part = batch["part"][0].as_py() if batch.num_rows else part
-                yield batch
-
-        for records in _sequences(seen(), tokens, end_id, length):
-            n += len(records)
+        encode, part, n = encoder(tokens).encode, None, 0
+        for batch in small_batches(batches, "text"):
+            part = batch["part"][0].as_py()
+            n += len(encode(batch["text"], end_id).ids)
         if part is not None:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": pa.array([n], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": pa.array([-(-n // length)], pa.int64())})
 
     counts = {r["part"]: r["n"] for r in rows.mapInArrow(count, "part int, n long").collect()}
     total, first = 0, {}
