@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,27 +112,38 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
-    """One row per set and order in which it has company: the region, the set's id and its signature, turned to start with that order."""
-    members = sketches.select("id", F.posexplode("sketch").alias("order", "start"))
+    """One row per set and order in which it has company: the region, the set's id and its signature, turned to start with that order.
+
+    ``whole`` has a bit for every order in which the set's region was not split.
+    """
+    sketches = sketches.select("id", "sketch", F.xxhash64("sketch").alias("mark"))
+    members = sketches.select("id", "mark", F.posexplode("sketch").alias("order", "start"))
     company = members.groupBy("order", "start").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     turned = F.expr(f"concat(slice(sketch, order + 1, {ORDERS}), slice(sketch, 1, order))")
     # the more members a region has, the more values its parts share
     more = F.least(F.ceil(F.log(F.col("size") / REGION) / np.log(4.0)), F.lit(ORDERS - 1)).cast("int")
     return (
         members.join(company, ["order", "start"])
-        .join(sketches.select("id", "sketch"), "id")
+        .withColumn("whole", F.when(F.col("size") <= REGION, F.expr("shiftleft(1L, order)")).otherwise(0))
+        .withColumn("whole", F.bit_or("whole").over(Window.partitionBy("id", "mark")))
+        .join(sketches, ["id", "mark"])
         .withColumn("sketch", turned)
         .select(
             "id",
             "sketch",
+            "order",
+            "whole",
             F.xxhash64("order", "start", F.when(F.col("size") > REGION, F.slice("sketch", F.lit(2), more))).alias("region"),
         )
     )
 
 
-def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, int, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """The pairs that ``pick`` chooses among the members of each region, each once.
 
+    ``pick`` gets the members' groups, their signatures as whole numbers, the order
+    and ``whole``, and returns the places of both ends of each pair.
+
     Members are sorted by signature. Should a region still have over ``REGION`` of
     them, each is compared with as many as that before it, which share the longest
     prefixes with it.
@@ -151,7 +162,8 @@ def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.ndarra
             ids = np.asarray(table["id"])
             root = np.asarray(table["root"])
             flat = np.asarray(table["sketch"].combine_chunks().flatten())
-            marks = flat.reshape(len(ids), ORDERS).view(np.uint16)
+            values = flat.reshape(len(ids), ORDERS)
+            order, whole = np.asarray(table["order"]), np.asarray(table["whole"])
             edges = np.flatnonzero(np.diff(region, prepend=region[0] - 1, append=region[-1] - 1))
             if batch is not None:  # the last region may go on
                 edges = edges[:-1]
@@ -160,14 +172,15 @@ def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.ndarra
                 for low in range(start, stop, REGION):
                     part = slice(max(start, low - REGION), min(stop, low + REGION))
                     if part.stop - part.start > 1:
-                        left, right = pick(ids[part], root[part], marks[part], region[part])
-                        found_a.append(left)
-                        found_b.append(right)
+                        left, right = pick(root[part], values[part], int(order[start]), whole[part])
+                        found_a.append(ids[part][left])
+                        found_b.append(ids[part][right])
             keep = int(edges[-1]) if len(edges) else 0
             rest = None if batch is None else table.slice(keep)
             if found_a:
                 a, b = np.concatenate(found_a), np.concatenate(found_b)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(once[0]), pa.array(once[1])], names=["a", "b"])
 
     return regions.repartition("region").sortWithinPartitions("region", "sketch", "id").mapInArrow(compare, schema).distinct()
 
@@ -177,25 +190,30 @@ def _and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _nearest(ids: np.ndarray, root: np.ndarray, marks: np.ndarray, region: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(root: np.ndarray, values: np.ndarray, order: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each set with the one whose signature agrees most with its own."""
+    marks = values.view(np.uint16)
     agree = _agreement(marks, marks)
     np.fill_diagonal(agree, -1)
     best = agree.argmax(1)
-    close = agree[np.arange(len(ids)), best] >= LEAST_AGREEMENT
-    return ids[close], ids[best[close]]
+    close = np.flatnonzero(agree[np.arange(len(root)), best] >= LEAST_AGREEMENT)
+    return close, best[close]
 
 
-def _still_apart(ids: np.ndarray, root: np.ndarray, marks: np.ndarray, region: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs that agree enough but are not in one group yet."""
-    if (root == root[0]).all():
-        return ids[:0], ids[:0]
+def _still_apart(root: np.ndarray, values: np.ndarray, order: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs that agree enough but are not in one group yet, each in the first order whose region has both."""
     groups, size = np.unique(root, return_counts=True)
     others = np.flatnonzero(root != groups[size.argmax()])  # pairs within the largest group need no look
+    if not len(others):
+        return others, others
+    marks = values.view(np.uint16)
     a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT_LATER)
     a = others[a]
-    apart = root[a] != root[b]
-    return ids[a[apart]], ids[b[apart]]
+    new = root[a] != root[b]
+    for earlier in range(order):
+        place = ORDERS - order + earlier
+        new &= (values[a, place] != values[b, place]) | (whole[a] >> earlier & 1 == 0)
+    return a[new], b[new]
 
 
 def _agreement(some: np.ndarray, marks: np.ndarray) -> np.ndarray:
