@@ -14,6 +14,7 @@ from tripwright.operators.reconcile import ColumnMismatch, table_diff, tables_eq
 from tripwright.plans import report_job as J
 from tripwright.plans import reports, tables
 from tripwright.plans.pipeline import load
+from tripwright.sources.erasure import erasure_ids
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.files import TripInputs
 from tripwright.sources.versioned import VersionedTable
@@ -135,6 +136,70 @@ def test_incremental_erasure_rewrites_only_touched_buckets(spark, small_dir):
     assert tables_equal(table.read(), tables.erase_trips_table(spark, small_dir)).first()["equal"]
 
 
+def _stored_taxis(spark, root):
+    """The taxi ids in every trip file under ``root``, whether it belongs to the table or not."""
+    files = glob.glob(os.path.join(root, "data", "**", "*.parquet"), recursive=True)
+    return {r.taxi_id for r in spark.read.parquet(*[f for f in files if os.path.isfile(f)]).select("taxi_id").distinct().collect()}
+
+
+def test_no_file_keeps_trips_of_erased_taxis(spark, small_dir, monkeypatch):
+    frames = load(spark, small_dir)
+    root = os.path.join(tempfile.mkdtemp(prefix="erase-files-"), "t")
+    table = tables.erased_trip_table(spark, root)
+    # made-up requests for taxis that have trips
+    taxis = [r.taxi_id for r in frames.trips.where("taxi_id IS NOT NULL").select("taxi_id").distinct().orderBy("taxi_id").limit(3).collect()]
+    requests = spark.createDataFrame([(i, str(t)) for i, t in enumerate(taxis)], "request_id long, taxi_id string")
+    tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 0"))
+    tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 1"))
+    assert not _stored_taxis(spark, root) & set(taxis[:2])
+
+    # stopped between the commit and the deletion: the next call deletes
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(table), "_delete_replaced", lambda self: None)
+        tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 2"))
+    assert taxis[2] in _stored_taxis(spark, root)
+    # another object deletes nothing that it did not write, but names it
+    assert tables.erased_trip_table(spark, root).replaced_folders()
+    later = spark.createDataFrame([(9, "not a number")], "request_id long, taxi_id string")
+    tables.apply_new_erasure_requests(table, frames.trips, later)
+    assert not _stored_taxis(spark, root) & set(taxis)
+    assert not table.replaced_folders()
+
+
+def test_report_job_reads_csv_requests_and_lookup(spark, tiny_dir):
+    folder = tempfile.mkdtemp(prefix="csv-inputs-")
+    inputs = TripInputs.in_folder(tiny_dir)
+    frames = load(spark, tiny_dir)
+    taxis = [r.taxi_id for r in erasure_ids(frames.erasure_requests).collect()]
+    # a made-up list with one id that can't be read
+    spark.createDataFrame([(str(t),) for t in [*taxis, "12a"]], "taxi string").write.option("header", True).csv(f"{folder}/ids.csv")
+    write_csv_files(frames.zone_cells.select("h3_index", "zone", "borough"), f"{folder}/zones.csv")
+    from_csv = TripInputs(inputs.trips, f"{folder}/ids.csv", f"{folder}/zones.csv")
+    J.run_report_job(spark, from_csv, f"{folder}/a", quarantine=f"{folder}/rejected").collect()
+    J.run_report_job(spark, inputs, f"{folder}/b").collect()
+    for name, schema in J.REPORT_SCHEMAS.items():
+        a, b = ([tuple(r) for r in read_csv_typed(spark, f"{folder}/{side}/{name}", schema).collect()] for side in "ab")
+        assert same_rows(a, b)
+    assert [(r.taxi_id, r.reason) for r in spark.read.parquet(f"{folder}/rejected").collect()] == [("12a", "malformed")]
+
+
+def test_failed_check_publishes_nothing(spark, tiny_dir, monkeypatch):
+    out = os.path.join(tempfile.mkdtemp(prefix="failed-"), "reports")
+    figures = J.clean_trip_figures
+    monkeypatch.setattr(J, "clean_trip_figures", lambda *a: figures(*a) | {"erased_rows": 1})
+    with pytest.raises(J.ReportCheckFailed, match="no_erased_ids"):
+        J.run_report_job(spark, TripInputs.in_folder(tiny_dir), out)
+    assert not os.path.exists(out)
+
+
+def test_written_table_with_an_erased_taxi_is_refused(spark, monkeypatch):
+    trips = spark.createDataFrame([(1, 2.0), (2, 3.0)], "taxi_id int, trip_distance double")
+    requests = spark.createDataFrame([(1, "1")], "request_id long, taxi_id string")
+    monkeypatch.setattr(tables, "erase_taxis", lambda rows, ids, size_bound=None: rows)
+    with pytest.raises(tables.ErasureNotApplied):
+        tables.write_erased_trips(spark, trips, requests, os.path.join(tempfile.mkdtemp(prefix="refused-"), "t"))
+
+
 def test_upsert_is_idempotent(spark):
     table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"))
     a = spark.createDataFrame([("d1", "00", 2), ("d1", "01", 1)], "pickup_date string, hour_of_day string, trips long")

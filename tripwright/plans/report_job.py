@@ -42,7 +42,7 @@ from tripwright.plans.pipeline import (
     working_set,
 )
 from tripwright.sources.csv import read_csv_typed, write_single_csv
-from tripwright.sources.erasure import erasure_ids
+from tripwright.sources.erasure import erasure_ids, rejected_erasure_requests
 from tripwright.sources.files import TripInputs
 from tripwright.sources.storage import new_job_folder
 from tripwright.sources.zones import zone_lookup
@@ -247,6 +247,7 @@ def run_report_job(
     rules: CleaningRules = CleaningRules(),
     k: int = 5,
     verify: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Run the job and return ``report, rows``: data lines read back from each file.
 
@@ -254,9 +255,12 @@ def run_report_job(
     area, checked, and only then published as CSV. Every report folder under
     ``output_base`` is replaced whole, so a rerun, also after a stopped or
     failed run, leaves no file of an older run. With no trips, every file still
-    holds its header and ``rows`` is 0.
+    holds its header and ``rows`` is 0. Erasure requests whose taxi id can't be
+    read are written with a reason to ``quarantine``, if given.
     """
     frames = TripFrames.read(spark, inputs)
+    if quarantine:
+        rejected_erasure_requests(frames.erasure_requests).write.mode("overwrite").parquet(quarantine)
     figures, cube, staged = prepare(spark, frames, rules, k)
     if verify:
         failed = checks_for(figures, cube, staged).where(~F.col("passed"))

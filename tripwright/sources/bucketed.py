@@ -13,6 +13,8 @@ Layout under ``root``::
 
 A version's data is written before its manifest is committed, so readers never
 see a partial version, and a stopped writer leaves the previous version intact.
+After a commit, the bucket folders it replaced are deleted if this table object
+wrote them; ``replaced_folders`` names those that earlier runs left.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ class BucketedTripTable:
         self.schema = schema
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
         self._buckets: int | None = None
+        self._made: set[int] = set()
 
     @property
     def buckets(self) -> int:
@@ -79,6 +82,30 @@ class BucketedTripTable:
             .partitionBy("taxi_bucket")
             .parquet(self._data_path(version))
         )
+        self._made.add(version)
+
+    def replaced_folders(self) -> list[tuple[int, str]]:
+        """Version and path of every bucket folder that no longer belongs to the table.
+
+        They still hold trips of erased taxis until they are deleted.
+        """
+        current = {(v, b) for v, held in self._holders().items() for b in held}
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/data/v=*/taxi_bucket=*")
+        files = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        found = []
+        for status in files.globStatus(pattern) or []:
+            folder = status.getPath()
+            version = int(folder.getParent().getName().removeprefix("v="))
+            if (version, int(folder.getName().removeprefix("taxi_bucket="))) not in current:
+                found.append((version, folder.toString()))
+        return found
+
+    def _delete_replaced(self) -> None:
+        """Delete the replaced folders that this object wrote, also those an earlier call did not get to."""
+        for version, folder in self.replaced_folders():
+            if version in self._made:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
     def _read_version(self, version: int, buckets: list[int]) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField("taxi_bucket", T.IntegerType())])
@@ -120,18 +147,23 @@ class BucketedTripTable:
 
     def rewrite_buckets(self, buckets: list[int], rows: DataFrame, batches: DataFrame) -> int:
         """New version in which ``buckets`` hold exactly ``rows`` (rows of other
-        buckets are not allowed); every other bucket is unchanged."""
+        buckets are not allowed); every other bucket is unchanged. Frames read from
+        the table before lose the files of these buckets."""
         version = self.manifest.next_version()
         self._write(rows.select(*self.schema.fieldNames()), version)
         manifest = self.manifest.read().select(
             "taxi_bucket",
             F.when(F.col("taxi_bucket").isin(buckets), F.lit(version)).otherwise(F.col("version")).alias("version"),
         )
-        return self.manifest.commit(manifest, batches)
+        committed = self.manifest.commit(manifest, batches)
+        self._delete_replaced()
+        return committed
 
     def log_only(self, batches: DataFrame) -> int:
         """Record batches that changed no row."""
-        return self.manifest.commit(None, batches)
+        committed = self.manifest.commit(None, batches)
+        self._delete_replaced()
+        return committed
 
     def applied(self) -> DataFrame:
         """Batch names in the commit log."""

@@ -60,6 +60,16 @@ def read_csv_typed(
     )
 
 
+def is_csv(path: str) -> bool:
+    """Whether ``path`` names CSV files, plain or compressed with gzip."""
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV files with every column as text, named by the header."""
+    return spark.read.options(**_DIALECT).option("multiLine", "true").csv(path)
+
+
 def write_csv_files(df: DataFrame, path: str) -> None:
     """Write a table as header CSV part files (one per partition), replacing the folder."""
     df.write.mode("overwrite").options(**_DIALECT).csv(path)

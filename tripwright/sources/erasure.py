@@ -12,10 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.columns import id_rejection_reason, parse_int_id
+from tripwright.sources.csv import is_csv, read_csv_text
 
 
 def read_erasure_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Raw requests: ``request_id``, ``taxi_id`` (text) and ``requested_at``."""
+    """Raw requests: ``request_id``, ``taxi_id`` (text) and ``requested_at``.
+
+    ``path`` holds Parquet or, if it ends in ``.csv``, header CSV. A CSV file with a
+    single column is a plain list of taxi ids, whatever its header says; otherwise
+    columns are found by name, and a missing number or time is NULL. Ids stay text,
+    so those that can't be read are reported instead of becoming NULL.
+    """
+    if is_csv(path):
+        rows = read_csv_text(spark, path)
+        if len(rows.columns) == 1:
+            rows = rows.toDF("taxi_id")
+        given = {c.lower() for c in rows.columns}
+        return rows.select(
+            (F.expr("try_cast(request_id AS bigint)") if "request_id" in given else F.lit(None).cast("long")).alias("request_id"),
+            "taxi_id",
+            (
+                F.expr("try_cast(requested_at AS timestamp_ntz)") if "requested_at" in given else F.lit(None).cast("timestamp_ntz")
+            ).alias("requested_at"),
+        )
     return spark.read.parquet(path)
 
 

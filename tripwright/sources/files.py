@@ -11,6 +11,7 @@ class TripInputs:
     """Paths of the trip records, the erasure requests and the zone lookup.
 
     Each path may be a file, a folder of part files or a glob that Spark can read.
+    The requests and the lookup may also be CSV, with a path that ends in ``.csv``.
     """
 
     trips: str

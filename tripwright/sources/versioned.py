@@ -41,7 +41,9 @@ class VersionedTable:
         """All commit log rows: ``version, snapshot, batch``; empty for a new table."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def head(self) -> tuple[int, int] | None:
@@ -89,5 +91,6 @@ class VersionedTable:
             F.lit(snapshot).alias("snapshot"),
             F.col(batches.columns[0]).cast("string").alias("batch"),
         )
-        entries.coalesce(1).write.mode("append").parquet(self.log_path)
+        # one file, so that a version is logged whole or not at all; finding the batches stays parallel
+        entries.repartition(1).write.mode("append").parquet(self.log_path)
         return version

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripwright.functions.columns import cell_to_hex
+from tripwright.sources.csv import is_csv, read_csv_typed
 
 # Schema of the lookup when it is read from text files.
 ZONE_SCHEMA = T.StructType(
@@ -18,7 +19,12 @@ ZONE_SCHEMA = T.StructType(
 
 
 def read_zone_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lookup rows: ``h3_index bigint, zone, borough``."""
+    """Raw lookup rows: ``h3_index bigint, zone, borough``, from Parquet or a ``.csv`` path.
+
+    CSV columns are bound by position; a cell that is not a whole number is NULL.
+    """
+    if is_csv(path):
+        return read_csv_typed(spark, path, ZONE_SCHEMA)
     return spark.read.parquet(path)
 
 
