@@ -6,12 +6,13 @@ one of them, similar sets stand next to each other, and sets that share the firs
 four values form a region. Regions with more members than can be compared in one
 go are split by more values. Neighbours in a region whose signatures agree enough
 are compared by their full sets, first each set with its nearest one, then those
-that are still apart.
+that are still apart and agree in 512 more minimum hashes as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,24 @@ DEPTH = 4
 REGION = 600
 #: Signatures of sets that are just similar enough agree in at least this share, but for one pair in ten thousand.
 LEAST_AGREEMENT = 0.6
-#: The same for sets whose nearest neighbours were compared in full already: all but three pairs in a hundred at the limit.
-LEAST_AGREEMENT_LATER = 0.68
+#: The same for the details, which have more values and so stray less.
+DETAILS = 512
+LEAST_DETAIL_AGREEMENT = 0.68
 
 _RANDOM = np.random.default_rng(7_919)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _RANDOM.integers(1, 2**63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_DETAIL_FACTORS = _RANDOM.integers(1, 2**63, DETAILS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class Region(NamedTuple):
+    """Sets to compare with each other: their groups, signatures (turned to start with ``order``), ``whole`` and details."""
+
+    root: np.ndarray
+    values: np.ndarray
+    order: int
+    whole: np.ndarray
+    details: np.ndarray | None
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -72,15 +85,23 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """For each set that isn't empty, 16 bits of its least hash under each of the 128 orders."""
+    return (_least_hashes(sets, _FACTORS) >> np.uint64(48)).astype(np.uint16)
+
+
+def details(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set that isn't empty, 8 bits of its least hash under each of 512 more orders."""
+    return (_least_hashes(sets, _DETAIL_FACTORS) >> np.uint64(56)).astype(np.uint8)
+
+
+def _least_hashes(sets: list[np.ndarray], factors: np.ndarray) -> np.ndarray:
     full = [s for s in sets if len(s)]
-    if not full:
-        return np.zeros((0, ORDERS * DEPTH), np.uint16)
-    values = np.concatenate(full)
-    starts = np.cumsum([0] + [len(s) for s in full[:-1]])
-    least = np.empty((len(full), ORDERS * DEPTH), np.uint64)
-    for k, factor in enumerate(_FACTORS):
-        least[:, k] = np.minimum.reduceat(values * factor, starts)
-    return (mixed(least) >> np.uint64(48)).astype(np.uint16)
+    least = np.empty((len(full), len(factors)), np.uint64)
+    if full:
+        values = np.concatenate(full)
+        starts = np.cumsum([0] + [len(s) for s in full[:-1]])
+        for k, factor in enumerate(factors):
+            least[:, k] = np.minimum.reduceat(values * factor, starts)
+    return mixed(least)
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -138,11 +159,10 @@ def _regions(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, int, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _pairs(regions: DataFrame, pick: Callable[[Region], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """The pairs that ``pick`` chooses among the members of each region, each once.
 
-    ``pick`` gets the members' groups, their signatures as whole numbers, the order
-    and ``whole``, and returns the places of both ends of each pair.
+    ``pick`` returns the places of both ends of each pair.
 
     Members are sorted by signature. Should a region still have over ``REGION`` of
     them, each is compared with as many as that before it, which share the longest
@@ -164,6 +184,9 @@ def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, int, np.n
             flat = np.asarray(table["sketch"].combine_chunks().flatten())
             values = flat.reshape(len(ids), ORDERS)
             order, whole = np.asarray(table["order"]), np.asarray(table["whole"])
+            more = None
+            if "details" in table.column_names:
+                more = np.asarray(table["details"].combine_chunks().flatten()).reshape(len(ids), DETAILS // 8).view(np.uint8)
             edges = np.flatnonzero(np.diff(region, prepend=region[0] - 1, append=region[-1] - 1))
             if batch is not None:  # the last region may go on
                 edges = edges[:-1]
@@ -172,7 +195,7 @@ def _pairs(regions: DataFrame, pick: Callable[[np.ndarray, np.ndarray, int, np.n
                 for low in range(start, stop, REGION):
                     part = slice(max(start, low - REGION), min(stop, low + REGION))
                     if part.stop - part.start > 1:
-                        left, right = pick(root[part], values[part], int(order[start]), whole[part])
+                        left, right = pick(Region(root[part], values[part], int(order[start]), whole[part], None if more is None else more[part]))
                         found_a.append(ids[part][left])
                         found_b.append(ids[part][right])
             keep = int(edges[-1]) if len(edges) else 0
@@ -190,30 +213,36 @@ def _and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _nearest(root: np.ndarray, values: np.ndarray, order: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(region: Region) -> tuple[np.ndarray, np.ndarray]:
     """Each set with the one whose signature agrees most with its own."""
-    marks = values.view(np.uint16)
+    marks = region.values.view(np.uint16)
     agree = _agreement(marks, marks)
     np.fill_diagonal(agree, -1)
     best = agree.argmax(1)
-    close = np.flatnonzero(agree[np.arange(len(root)), best] >= LEAST_AGREEMENT)
+    close = np.flatnonzero(agree[np.arange(len(marks)), best] >= LEAST_AGREEMENT)
     return close, best[close]
 
 
-def _still_apart(root: np.ndarray, values: np.ndarray, order: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _still_apart(region: Region) -> tuple[np.ndarray, np.ndarray]:
     """All pairs that agree enough but are not in one group yet, each in the first order whose region has both."""
+    root, values = region.root, region.values
     groups, size = np.unique(root, return_counts=True)
     others = np.flatnonzero(root != groups[size.argmax()])  # pairs within the largest group need no look
     if not len(others):
         return others, others
     marks = values.view(np.uint16)
-    a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT_LATER)
+    a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT)
     a = others[a]
     new = root[a] != root[b]
-    for earlier in range(order):
-        place = ORDERS - order + earlier
-        new &= (values[a, place] != values[b, place]) | (whole[a] >> earlier & 1 == 0)
-    return a[new], b[new]
+    for earlier in range(region.order):
+        place = ORDERS - region.order + earlier
+        new &= (values[a, place] != values[b, place]) | (region.whole[a] >> earlier & 1 == 0)
+    a, b = a[new], b[new]
+    close = np.zeros(len(a), bool)
+    for low in range(0, len(a), 10_000):
+        some = slice(low, low + 10_000)
+        close[some] = (region.details[a[some]] == region.details[b[some]]).mean(1) >= LEAST_DETAIL_AGREEMENT
+    return a[close], b[close]
 
 
 def _agreement(some: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -264,16 +293,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2_000_000):
+            sets = shingle_sets(batch["text"])
+            full = [s for s in sets if len(s)]
+            flat = details(full).view(np.int64).ravel()
+            ends = np.arange(len(full) + 1, dtype=np.int32) * (DETAILS // 8)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], names=["id", "shingles"]
+                [
+                    batch["id"].filter(pa.array([len(s) > 0 for s in sets], pa.bool_())),
+                    pa.array([s.tobytes() for s in full], pa.binary()),
+                    pa.ListArray.from_arrays(ends, flat),
+                ],
+                names=["id", "shingles", "details"],
             )
 
     near = _pairs(regions.withColumn("root", F.col("id")), _nearest)
     near = written(near, "pairs")
     wanted = regions.select("id").distinct()
-    sets = written(rows.join(wanted, "id", "left_semi").mapInArrow(shingles, "id long, shingles binary"), "shingles")
+    sets = written(rows.join(wanted, "id", "left_semi").mapInArrow(shingles, "id long, shingles binary, details array<long>"), "shingles")
     groups = components(_links(near, sets))
     placed = regions.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = placed.select(*regions.columns, "root").join(sets.select("id", "details"), "id")
     apart = _pairs(placed, _still_apart).join(near, ["a", "b"], "left_anti")
     groups = components(_links(apart, sets).unionAll(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
