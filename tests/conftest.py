@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "erasure_requests", "zone_cells")
+TABLES = ("trip_records", "erasure_requests", "zone_cells", "erasure_log")
 
 
 def data_dir(name: str) -> str:

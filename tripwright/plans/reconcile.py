@@ -22,7 +22,7 @@ def table_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two comparisons of the trip table: with itself reordered (rows shuffled,
     columns reversed) and with its distinct rows."""
     trips = load(spark, data_dir).trips
-    reordered = trips.select(*reversed(trips.columns)).repartition(7, F.col("taxi_id"))
+    reordered = trips.select(*reversed(trips.columns)).repartition("tpep_pickup_datetime", "taxi_id")
     same = tables_equal(trips, reordered).select(F.lit("reordered").alias("case"), "equal")
     deduplicated = tables_equal(trips, trips.distinct()).select(
         F.lit("deduplicated").alias("case"), "equal"
