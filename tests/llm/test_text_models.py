@@ -81,6 +81,22 @@ def test_scores_match_counting_pairs(spark, clashing_documents, no_documents):
     assert score_documents(no_documents).count() == 0
 
 
+def test_rare_words_are_counted_and_unseen_ones_score_low(spark):
+    rng = random.Random(4)
+    names = [f"name{i}" for i in range(400)]
+    texts = {i: " ".join(f"the {names[i]} {names[i + 1]} own{i}a own{i}b own{i}c" for _ in range(3)) for i in range(399)}
+    texts[1000] = " ".join(f"never{k}" for k in range(100))
+    texts[1001] = " ".join(["again"] * 100)
+    # the words of two texts, each far below a millionth of a large corpus, in their usual order
+    texts[1002] = texts[1003] = " ".join(rng.sample([f"rare{k}" for k in range(100)], 100))
+    score = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    total = sum(len(t.split()) for t in texts.values())
+    assert score[1000] == pytest.approx(math.log(0.4 * 0.4 / total))
+    assert score[1001] == pytest.approx(score[1000])
+    assert all(s > score[1000] + 1 for i, s in score.items() if i not in (1000, 1001))
+    assert score[1002] == score[1003] == pytest.approx((99 * math.log(1 / 2) + math.log(1 / len(texts))) / 100)
+
+
 def test_places_are_a_permutation():
     for total in (1, 2, 3, 17, 1000, 4097):
         places = training_places(np.arange(total), total, key=5)

@@ -1,8 +1,9 @@
 """Language-model scores of documents, as joins with n-gram count tables.
 
-The model counts word pairs over all documents. A word that follows another as it
-does elsewhere scores by the pair's count over the first word's; else the score
-backs off to the word's own share of all words, times 0.4.
+The model counts all words and word pairs over all documents, by 64-bit hashes. A
+word that follows another as it does elsewhere scores by the pair's count over the
+first word's; else the score backs off to the word's own share of all words, times
+0.4. A word that no other text holds scores less than any that one does.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,75 +21,101 @@ from tripwright.llm.tokens import small_batches
 from tripwright.llm.words import split_words
 
 BACKOFF = 0.4
-LEAST_SHARE = 5e-6
-UNKNOWN, START = 0, 1
+#: Words with a larger share of all words are looked up in a broadcast table, which has at most 1 / FREQUENT_SHARE rows.
+FREQUENT_SHARE = 1e-4
+#: Stands before the first word of a text.
+START = 0
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (a 64-bit hash) and ``n`` for every distinct word of ``docs.text``."""
+def text_pairs(docs: DataFrame) -> DataFrame:
+    """The distinct word pairs of every text of ``docs``, which has ``id`` and ``text``.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            word, n = np.unique(split_words(batch["text"]).hashes(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
-    """The mean log-score per word of every document under a model of all others.
-
-    Words that make up less than ``least_share`` of all words count as one unknown
-    word, so the vocabulary has at most 1 / ``least_share`` entries; pairs are
-    counted in full. A document's own pairs are taken off the counts it is scored
-    with. Returns one row per id with ``n_words`` and ``score`` (0 at most, higher:
-    more like the rest). Rows with the same id count as one document, as do rows
-    without an id; documents without words have the score NULL.
+    ``first`` and ``second`` are hashes of the words, ``own`` is how often the text
+    has the pair, and ``leads`` marks one pair for each distinct second word.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = written(word_counts(rows), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") >= max(2.0, least_share * total)).toPandas().sort_values("word")
-    known = common["word"].to_numpy(np.int64)
     schema = T.StructType(
-        [T.StructField("id", rows.schema["id"].dataType), T.StructField("pair", T.LongType()), T.StructField("own", T.IntegerType())]
+        [
+            T.StructField("id", docs.schema["id"].dataType),
+            T.StructField("first", T.LongType()),
+            T.StructField("second", T.LongType()),
+            T.StructField("own", T.IntegerType()),
+            T.StructField("leads", T.BooleanType()),
+        ]
     )
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = split_words(batch["text"])
-            codes = words.hashes().view(np.int64)
-            slot = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
-            number = np.where(known[slot] == codes, slot + 2, UNKNOWN) if len(known) else np.zeros(len(codes), np.int64)
-            before = np.append(START, number[:-1])[: len(number)]
-            before[words.first[:-1][words.first[:-1] < words.first[1:]]] = START
+            known, number = np.unique(words.hashes().view(np.int64), return_inverse=True)
+            codes, number = np.append(START, known), number + 1
+            before = np.append(0, number[:-1])[: len(number)]
+            before[words.first[:-1][words.first[:-1] < words.first[1:]]] = 0
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            width = len(known) + 2
+            width = len(codes)
             distinct, own = np.unique((text * width + before) * width + number, return_counts=True)
-            pair = distinct % (width * width)
+            text, first, second = distinct // width // width, distinct // width % width, distinct % width
+            leads = np.zeros(len(distinct), bool)
+            leads[np.unique(text * width + second, return_index=True)[1]] = True
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(distinct // (width * width))), pa.array((pair // width << 32) + pair % width), pa.array(own.astype(np.int32))],
+                [batch["id"].take(pa.array(text)), pa.array(codes[first]), pa.array(codes[second]), pa.array(own.astype(np.int32)), pa.array(leads)],
                 names=schema.names,
             )
 
-    found = written(rows.mapInArrow(pairs, schema), "pairs")
-    pair_counts = written(found.groupBy("pair").agg(F.sum("own").alias("n")), "pair-counts")
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(2**32 - 1))
-    singles = written(
-        pair_counts.groupBy(second.alias("number")).agg(F.sum("n").alias("n")).unionAll(
-            pair_counts.where(first == START).agg(F.lit(START).cast("long").alias("number"), F.sum("n").alias("n"))
+    return docs.mapInArrow(pairs, schema)
+
+
+def _with_word(pairs: DataFrame, word: Column, counts: DataFrame, total: int) -> DataFrame:
+    """``pairs`` with ``n_word`` and ``word_texts``, the counts of ``word``.
+
+    Rows of frequent words find them in a broadcast table. In the join with the
+    rest they are dealt out by the pair, so no task gets all rows of one word.
+    """
+    frequent = F.col("n_word") > FREQUENT_SHARE * total
+    common = counts.where(frequent).select(F.col("word").alias("_common"), F.struct("n_word", "word_texts").alias("_of_common"))
+    rare = counts.where(~frequent).select(F.col("word").alias("_rare"), F.struct("n_word", "word_texts").alias("_of_rare"))
+    found = pairs.withColumn("_word", word).join(F.broadcast(common), F.col("_word") == F.col("_common"), "left")
+    found = found.withColumn("_key", F.when(F.col("_common").isNull(), F.col("_word")).otherwise(F.xxhash64("first", "second")))
+    counted = found.join(rare, F.col("_key") == F.col("_rare"), "left").withColumn("_of", F.coalesce("_of_common", "_of_rare"))
+    return counted.select(*pairs.columns, "_of.n_word", "_of.word_texts")
+
+
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The mean log-score per word of every document under a model of all others.
+
+    All words and pairs are counted in full. A document's own pairs are taken off the
+    counts it is scored with, and a word that only its own text holds scores as if it
+    had been seen ``BACKOFF`` times. Returns one row per id with ``n_words`` and
+    ``score`` (0 at most, higher: more like the rest). Rows with the same id count as
+    one document, as do rows without an id; documents without words have the score
+    NULL.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = written(text_pairs(rows), "pairs")
+    pair_counts = written(
+        found.groupBy("first", "second").agg(
+            F.sum("own").alias("n"), F.count(F.lit(1)).alias("texts"), F.sum(F.col("leads").cast("int")).alias("leads")
         ),
-        "single-counts",
+        "pair-counts",
+    )
+    starts = pair_counts.where(F.col("first") == START).agg(F.lit(START).cast("long").alias("word"), F.sum("n").alias("n_word"), F.sum("n").alias("word_texts"))
+    word_counts = written(
+        pair_counts.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("n_word"), F.sum("leads").alias("word_texts")).unionAll(starts),
+        "word-counts",
+    )
+    total = word_counts.where(F.col("word") != START).agg(F.sum("n_word")).first()[0] or 1
+    # a pair of several texts is always seen elsewhere and needs its first word's count, any other pair its second's
+    shared = F.col("texts") > 1
+    seen = F.when(F.col("word_texts") > 1, F.col("n_word")).otherwise(BACKOFF)
+    pair_scores = _with_word(pair_counts, F.when(shared, F.col("first")).otherwise(F.col("second")), word_counts, total).select(
+        "first",
+        "second",
+        F.when(shared, F.col("n")).alias("n"),
+        F.when(shared, -F.log("n_word")).otherwise(F.log(BACKOFF * seen / F.lit(total))).alias("rest"),
     )
-    # at most 1 / least_share rows
-    before = F.broadcast(singles.select(F.col("number").alias("_first"), F.col("n").alias("_n_first")))
-    word = F.broadcast(singles.select(F.col("number").alias("_second"), F.col("n").alias("_n_second")))
-    elsewhere = F.col("n") - F.col("own")
-    score = F.when(elsewhere > 0, F.log(elsewhere / F.col("_n_first"))).otherwise(F.log(BACKOFF * F.col("_n_second") / F.lit(max(total, 1))))
+    score = F.col("rest") + F.when(F.col("n").isNull(), 0.0).otherwise(F.log(F.col("n") - F.col("own")))
     scored = (
-        found.join(pair_counts, "pair")
-        .join(before, first == F.col("_first"))
-        .join(word, second == F.col("_second"))
+        found.select("id", "first", "second", "own")
+        .join(written(pair_scores, "pair-scores"), ["first", "second"])
         .groupBy("id")
         .agg(F.sum("own").alias("n_words"), F.sum(score * F.col("own")).alias("total"))
     )
