@@ -52,9 +52,19 @@ def test_documents_made_of_host_boilerplate_are_rejected(spark):
     rows = [(i, f"{notice}\n{own[i]}", "a") for i in range(30)]
     rows += [(100, f"{notice}\nonly these eight words are of its own", "a")]
     rows += [(200, f"{notice}\nonly these eight words are of its own", "b")]
-    rows += [(300 + i, own[39], "c") for i in range(50)]  # exact copies of one text are one document
+    rows += [(300 + i, own[39], "c") for i in range(50)]  # every copy of a page is a document
+    rows += [(400 + i, own[38], "d") for i in range(10)]
     got = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert {d for d, kept in got.items() if not kept} == {100}
+    assert {d for d, kept in got.items() if not kept} == {100, *range(300, 350)}
+
+
+def test_boilerplate_of_few_documents_is_found_on_a_large_host(spark):
+    notice = "Please accept all of the cookies on this site before you go on reading it"
+    clean = [(i, " ".join(f"word{i}x{k}" for k in range(40)), "a") for i in range(1000)]
+    mostly_notice = [(2000 + i, f"{notice}\nonly these few words are page {i}", "a") for i in range(11)]
+    partly_notice = [(3000 + i, f"{notice}\n{clean[i][1]}", "a") for i in range(5)]
+    docs = spark.createDataFrame(clean + mostly_notice + partly_notice, "doc_id long, text string, source string")
+    assert {r.doc_id for r in judge_quality(docs).where("NOT kept").collect()} == set(range(2000, 2011))
 
 
 def test_repeated_ids_missing_hosts_and_clashing_columns(clashing_documents, no_documents):

@@ -79,43 +79,34 @@ def host_boilerplate(
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
-    max_share: float = 0.2,
     min_docs: int = 10,
 ) -> DataFrame:
     """Per document, the word characters that lie in lines common on its host.
 
-    A line is common when more than ``max_share`` of the host's distinct texts, and
-    more than ``min_docs`` of them, hold it; exact copies of one text count once.
-    Lines are compared by their normalised form. Returns ``id_col`` and
-    ``common_chars`` for the documents that hold common lines, one row per id.
-    Documents without a host form one host of their own.
+    A line is common when more than ``min_docs`` distinct documents of the host hold
+    it, however large the host is. Lines are compared by their normalised form.
+    Returns ``id_col`` and ``common_chars`` for the documents that hold common lines,
+    one row per id. Documents without a host form one host of their own.
     """
     line_rows = (
         docs.select(
             F.col(id_col).alias("_id"),
             F.coalesce(F.xxhash64(F.col(host_col).cast("string")), F.lit(0)).alias("_host"),
-            F.xxhash64(text_col).alias("_version"),
             F.explode(lines(F.col(text_col))).alias("_line"),
         )
-        .select("_id", "_host", "_version", line_key(F.col("_line")).alias("_key"))
+        .select("_id", "_host", line_key(F.col("_line")).alias("_key"))
         .where(F.col("_key") != "")
     )
     h1, h2 = fingerprint(F.col("_key"))
     chars = F.char_length(F.regexp_replace("_key", "[\\x20\\x09-\\x0D]+", ""))
-    keyed = written(
-        line_rows.select("_id", "_host", "_version", h1.alias("_h1"), h2.alias("_h2"), chars.alias("_chars")), "host-lines"
-    )
-    host_docs = (
-        keyed.groupBy("_host", "_version").agg(F.lit(1).alias("_one")).groupBy("_host").agg(F.sum("_one").alias("_host_docs"))
-    )
-    line_docs = (
-        keyed.groupBy("_host", "_h1", "_h2", "_version")
+    keyed = written(line_rows.select("_id", "_host", h1.alias("_h1"), h2.alias("_h2"), chars.alias("_chars")), "host-lines")
+    common = (
+        keyed.groupBy("_host", "_h1", "_h2", "_id")
         .agg(F.lit(1).alias("_one"))
         .groupBy("_host", "_h1", "_h2")
         .agg(F.sum("_one").alias("_docs"))
         .where(F.col("_docs") > min_docs)
     )
-    common = line_docs.join(host_docs, "_host").where(F.col("_docs") > max_share * F.col("_host_docs"))
     return (
         keyed.join(common.select("_host", "_h1", "_h2"), ["_host", "_h1", "_h2"])
         .groupBy(F.col("_id").alias(id_col))
@@ -131,7 +122,6 @@ def judge_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     min_left: float = 0.5,
-    max_share: float = 0.2,
     min_docs: int = 10,
 ) -> DataFrame:
     """Counts of each document and whether it is worth keeping.
@@ -144,7 +134,7 @@ def judge_quality(
     and rows without an id lose no lines. Other columns are not read.
     """
     counts = text_counts(docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")), "_text")
-    removed = host_boilerplate(docs, id_col, text_col, host_col, max_share, min_docs).select(
+    removed = host_boilerplate(docs, id_col, text_col, host_col, min_docs).select(
         F.col(id_col).alias("_from"), "common_chars"
     )
     copies = F.col("common_chars")
