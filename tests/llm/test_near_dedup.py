@@ -46,6 +46,19 @@ def test_matches_comparing_all_pairs(spark, odd_documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_linked_only_through_one_original_stay_together(spark):
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(204)]
+    rows = [(10_000, " ".join(original))]
+    for copy in range(6000):
+        edited = list(original)
+        for at in rng.sample(range(4, 200, 5), 5):
+            edited[at] = f"edit{copy}x{at}"
+        rows.append((copy, " ".join(edited)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert [r.component_id for r in got.select("component_id").distinct().collect()] == [0]
+
+
 def test_odd_tables(clashing_documents, no_documents):
     assert near_duplicates(clashing_documents).count() == clashing_documents.count()
     left = drop_near_duplicates(clashing_documents)

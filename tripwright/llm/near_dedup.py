@@ -3,10 +3,11 @@
 A document is the set of its five-word shingles. Texts with equal sets are merged
 first. Of each remaining set, 128 minimum hashes are kept in 32 orders: sorted by
 one of them, similar sets stand next to each other, and sets that share the first
-four values form a region. Regions with more members than can be compared in one
-go are split by more values. Neighbours in a region whose signatures agree enough
-are compared by their full sets, first each set with its nearest one, then those
-that are still apart and agree in 512 more minimum hashes as well.
+four values form a region. Neighbours in a region whose signatures agree enough are
+compared by their full sets, first each set with its nearest one, then those that
+are still apart and agree in 512 more minimum hashes as well. To find the nearest
+sets, regions with more members than can be compared in one go are split by more
+values. Sets that are still apart are looked for in whole regions, block by block.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,8 @@ SIMILAR_PERCENT = 75
 ORDERS = 32
 DEPTH = 4
 REGION = 600
+#: Members of a larger region are dealt into blocks of about this size, and every two blocks are compared.
+BLOCK = 1_000
 #: Signatures of sets that are just similar enough agree in at least this share, but for one pair in ten thousand.
 LEAST_AGREEMENT = 0.6
 #: The same for the details, which have more values and so stray less.
@@ -44,12 +47,15 @@ _DETAIL_FACTORS = _RANDOM.integers(1, 2**63, DETAILS, dtype=np.uint64) * np.uint
 
 
 class Region(NamedTuple):
-    """Sets to compare with each other: their groups, signatures (turned to start with ``order``), ``whole`` and details."""
+    """Sets to compare with each other: their groups, signatures (turned to start with ``order``), sides and details.
+
+    Where there are two sides, sets are compared with those of the other side only.
+    """
 
     root: np.ndarray
     values: np.ndarray
     order: int
-    whole: np.ndarray
+    side: np.ndarray
     details: np.ndarray | None
 
 
@@ -133,40 +139,52 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
-    """One row per set and order in which it has company: the region, the set's id and its signature, turned to start with that order.
+    """One row per set and order in which it has company: the set's id and its signature, turned to start with that order.
 
-    ``whole`` has a bit for every order in which the set's region was not split.
+    ``size`` is the number of sets that share the start, and ``region`` the part of
+    them in which a set looks for its nearest one.
     """
-    sketches = sketches.select("id", "sketch", F.xxhash64("sketch").alias("mark"))
-    members = sketches.select("id", "mark", F.posexplode("sketch").alias("order", "start"))
+    members = sketches.select("id", F.posexplode("sketch").alias("order", "start"))
     company = members.groupBy("order", "start").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     turned = F.expr(f"concat(slice(sketch, order + 1, {ORDERS}), slice(sketch, 1, order))")
     # the more members a region has, the more values its parts share
     more = F.least(F.ceil(F.log(F.col("size") / REGION) / np.log(4.0)), F.lit(ORDERS - 1)).cast("int")
     return (
         members.join(company, ["order", "start"])
-        .withColumn("whole", F.when(F.col("size") <= REGION, F.expr("shiftleft(1L, order)")).otherwise(0))
-        .withColumn("whole", F.bit_or("whole").over(Window.partitionBy("id", "mark")))
-        .join(sketches, ["id", "mark"])
+        .join(sketches, "id")
         .withColumn("sketch", turned)
         .select(
             "id",
             "sketch",
             "order",
-            "whole",
+            "size",
             F.xxhash64("order", "start", F.when(F.col("size") > REGION, F.slice("sketch", F.lit(2), more))).alias("region"),
         )
     )
 
 
-def _pairs(regions: DataFrame, pick: Callable[[Region], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _blocks(regions: DataFrame) -> DataFrame:
+    """``regions`` with all sets that share a start, as one region for every two blocks of them.
+
+    A set is in as many regions as there are blocks. Those of one block have one side.
+    """
+    count = F.ceil(F.col("size") / BLOCK)
+    dealt = regions.withColumn("_block", F.pmod(F.xxhash64("id"), count)).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    low, high = F.least("_block", "_other"), F.greatest("_block", "_other")
+    return (
+        dealt.withColumn("region", F.xxhash64("order", F.col("sketch")[0], low, high))
+        .withColumn("side", (F.col("_block") > F.col("_other")).cast("int"))
+        .drop("_block", "_other")
+    )
+
+
+def _pairs(regions: DataFrame, pick: Callable[[Region], tuple[np.ndarray, np.ndarray]], reach: int | None = None) -> DataFrame:
     """The pairs that ``pick`` chooses among the members of each region, each once.
 
     ``pick`` returns the places of both ends of each pair.
 
-    Members are sorted by signature. Should a region still have over ``REGION`` of
-    them, each is compared with as many as that before it, which share the longest
-    prefixes with it.
+    Members are sorted by signature. With ``reach``, each is compared with about as
+    many as that before it, which share the longest prefixes with it.
     """
     id_type = regions.schema["id"].dataType
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
@@ -183,7 +201,7 @@ def _pairs(regions: DataFrame, pick: Callable[[Region], tuple[np.ndarray, np.nda
             root = np.asarray(table["root"])
             flat = np.asarray(table["sketch"].combine_chunks().flatten())
             values = flat.reshape(len(ids), ORDERS)
-            order, whole = np.asarray(table["order"]), np.asarray(table["whole"])
+            order, side = np.asarray(table["order"]), np.asarray(table["side"])
             more = None
             if "details" in table.column_names:
                 more = np.asarray(table["details"].combine_chunks().flatten()).reshape(len(ids), DETAILS // 8).view(np.uint8)
@@ -192,10 +210,11 @@ def _pairs(regions: DataFrame, pick: Callable[[Region], tuple[np.ndarray, np.nda
                 edges = edges[:-1]
             found_a, found_b = [], []
             for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                for low in range(start, stop, REGION):
-                    part = slice(max(start, low - REGION), min(stop, low + REGION))
+                step = reach or stop - start
+                for low in range(start, stop, step):
+                    part = slice(max(start, low - step), min(stop, low + step))
                     if part.stop - part.start > 1:
-                        left, right = pick(Region(root[part], values[part], int(order[start]), whole[part], None if more is None else more[part]))
+                        left, right = pick(Region(root[part], values[part], int(order[start]), side[part], None if more is None else more[part]))
                         found_a.append(ids[part][left])
                         found_b.append(ids[part][right])
             keep = int(edges[-1]) if len(edges) else 0
@@ -227,16 +246,21 @@ def _still_apart(region: Region) -> tuple[np.ndarray, np.ndarray]:
     """All pairs that agree enough but are not in one group yet, each in the first order whose region has both."""
     root, values = region.root, region.values
     groups, size = np.unique(root, return_counts=True)
-    others = np.flatnonzero(root != groups[size.argmax()])  # pairs within the largest group need no look
-    if not len(others):
-        return others, others
+    largest = root == groups[size.argmax()]  # pairs within the largest group need no look
+    first = region.side == 0
+    second = ~first if not first.all() else first
     marks = values.view(np.uint16)
-    a, b = np.nonzero(_agreement(marks[others], marks) >= LEAST_AGREEMENT)
-    a = others[a]
+    found = []
+    for some, others in ((first & ~largest, second), (first & largest, second & ~largest)):
+        some, others = np.flatnonzero(some), np.flatnonzero(others)
+        a, b = np.nonzero(_agreement(marks[some], marks[others]) >= LEAST_AGREEMENT)
+        found.append((some[a], others[b]))
+        if second is first:
+            break
+    a, b = (np.concatenate(ends) for ends in zip(*found))
     new = root[a] != root[b]
-    for earlier in range(region.order):
-        place = ORDERS - region.order + earlier
-        new &= (values[a, place] != values[b, place]) | (region.whole[a] >> earlier & 1 == 0)
+    for place in range(ORDERS - region.order, ORDERS):
+        new &= values[a, place] != values[b, place]
     a, b = a[new], b[new]
     close = np.zeros(len(a), bool)
     for low in range(0, len(a), 10_000):
@@ -306,14 +330,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 names=["id", "shingles", "details"],
             )
 
-    near = _pairs(regions.withColumn("root", F.col("id")), _nearest)
+    near = _pairs(regions.withColumn("root", F.col("id")).withColumn("side", F.lit(0)), _nearest, REGION)
     near = written(near, "pairs")
     wanted = regions.select("id").distinct()
     sets = written(rows.join(wanted, "id", "left_semi").mapInArrow(shingles, "id long, shingles binary, details array<long>"), "shingles")
     groups = components(_links(near, sets))
     placed = regions.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     placed = placed.select(*regions.columns, "root").join(sets.select("id", "details"), "id")
-    apart = _pairs(placed, _still_apart).join(near, ["a", "b"], "left_anti")
+    apart = _pairs(_blocks(placed), _still_apart).join(near, ["a", "b"], "left_anti")
     groups = components(_links(apart, sets).unionAll(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     group_of = merged.join(groups, F.col("id") == F.col("node"), "left").select("h1", "h2", "n", F.coalesce("root", "id").alias("root"))
