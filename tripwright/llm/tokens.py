@@ -45,19 +45,22 @@ class Encoded:
 
 
 class TextEncoder:
-    """Encodes batches of texts with the vocabulary of a ``tokenizers`` byte-level BPE file."""
+    """Encodes batches of texts with the vocabulary of a ``tokenizers`` byte-level BPE file.
 
-    def __init__(self, path: str) -> None:
+    The strings of special tokens stand for their tokens, or for plain text if ``special`` is false.
+    """
+
+    def __init__(self, path: str, special: bool = True) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         letters = _bytes_of_letters()
-        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.vocabulary = 1 + max([*ranks.values(), *special.values()])
-        self._bpe = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._bytes_of_id = np.zeros(self.vocabulary, np.int64)
-        for piece, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
-            self._bytes_of_id[i] = len(piece)
+        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
+        self.vocabulary = 1 + max([*ranks.values(), *added.values()])
+        self._bpe = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added if special else {})
+        self.byte_length = np.zeros(self.vocabulary, np.int64)
+        for piece, i in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
+            self.byte_length[i] = len(piece)
 
     def _encode_pieces(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces on end, and how many each has.
@@ -75,7 +78,7 @@ class TextEncoder:
         piece_ends = np.cumsum(np.diff(at)[plain])
         text = bytes(together.buffers()[2] or b"")[: piece_ends[-1] if len(piece_ends) else 0].decode()
         ids = self._bpe.encode_to_numpy(text, allowed_special="all")
-        id_ends = np.cumsum(self._bytes_of_id[ids])
+        id_ends = np.cumsum(self.byte_length[ids])
         size[plain] = np.diff(np.searchsorted(id_ends, piece_ends, side="right"), prepend=0)
         alone = [self._bpe.encode_to_numpy(p, allowed_special="all") for p in pieces.filter(pa.array(~plain)).to_pylist()]
         size[~plain] = [len(x) for x in alone]
@@ -139,9 +142,9 @@ def _bytes_of_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, special: bool = True) -> TextEncoder:
     """The encoder for ``path``, loaded once per Python process."""
-    return TextEncoder(path)
+    return TextEncoder(path, special)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
