@@ -1,7 +1,7 @@
 """Words of whole text columns as numpy arrays.
 
 Words are the longest runs of bytes other than the six ASCII white-space bytes,
-with A to Z in lower case.
+with A to Z in lower case if not asked for as written.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ class Words:
         return span_hashes(self.data, self.at)
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, as_written: bool = False) -> Words:
     """The words of all texts; NULL has none."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -44,7 +44,8 @@ def split_words(texts: pa.Array) -> Words:
     starts[begins] = inked[begins]
     before = np.concatenate([[0], np.cumsum(inked)])
     places = np.flatnonzero(starts)
-    return Words(_FOLD[data[inked]], np.append(before[places], before[-1]), np.searchsorted(places, at))
+    letters = data[inked] if as_written else _FOLD[data[inked]]
+    return Words(letters, np.append(before[places], before[-1]), np.searchsorted(places, at))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
