@@ -26,7 +26,8 @@ from tripwright.llm.words import Words, mixed, split_words
 
 WIDTH = 13
 #: Bytes of text whose windows share a bucket.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: The place of rows without an id, after all others.
 LAST = 2**63 - 1
 #: Marks of a block window: some document has it in its index, and it was seen more than once.
@@ -38,12 +39,12 @@ QUESTIONS = "bucket int, settled boolean, orders binary, versions binary, counts
 SPOTS = "place long, version long, spots array<int>"
 
 
-def window_hashes(words: np.ndarray, width: int, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each word on, as far as there are so many."""
     many = max(len(words) - width + 1, 0)
     code = np.zeros(many, np.uint64)
     for k in range(width):
-        code = code * np.uint64(factor) + words[k : k + many]
+        code = code * FACTOR + words[k : k + many]
     return mixed(code)
 
 
@@ -155,7 +156,10 @@ def _repeats(rows: DataFrame, width: int, buckets: int) -> DataFrame:
             starts = np.flatnonzero(near & (left >= width))
             hashes = words.hashes()
             codes = window_hashes(hashes, width)[starts]
-            bucket = _bucket(window_hashes(mixed(hashes), width, 0xD6E8FEB86659FD93)[starts], buckets)
+            # passages side by side mostly have the same least block, and so the same bucket
+            blocks = window_hashes(hashes, (width + 1) // 2)
+            least = np.minimum.reduce([blocks[k : len(blocks) - reach + 1 + k] for k in range(reach)])
+            bucket = _bucket(mixed(least[starts]), buckets)
             # the smallest id of the batch asks for a passage; the others know that they repeat it
             orders = batch["place"].to_numpy()[text[starts]]
             later = _after_first(codes, orders)
