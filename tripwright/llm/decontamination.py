@@ -3,7 +3,8 @@
 An item of length m that occurs with at most k edits shares at least
 m - q + 1 - k * q of its q-grams with that place, all on nearly the same diagonal.
 So shared q-grams are counted in overlapping bands of diagonals, bands with too
-few are left out, and the rest are aligned within the band.
+few are left out, and the rest are aligned within the band. Items too short for
+that bound are found as exact runs of whole words.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from pyspark.sql import types as T
 
 from tripwright.llm.tables import read_table
 from tripwright.llm.tokens import small_batches
-from tripwright.llm.words import mixed, split_words
+from tripwright.llm.words import Words, mixed, split_words, window_hashes
 
 GRAM = 8
 EDIT_SHARE = 0.08
-SHORTEST = 40
+#: Shorter items are only found word for word.
+SHORTEST = 2 * GRAM
 BLOCK_BYTES = 2_000_000
 TABLE_BITS = 22
 
 
-def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def spaced_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in lower case with one blank after each word, and where each text starts."""
-    words = split_words(texts)
     data = np.insert(words.data, words.at[1:], 32)
     return data, (words.at + np.arange(len(words.at)))[words.first]
 
@@ -46,13 +47,15 @@ class ItemIndex:
     """The q-grams of a block of benchmark items."""
 
     def __init__(self, item_ids: list[int], texts: list[str | None], edit_share: float = EDIT_SHARE) -> None:
-        data, at = spaced_words(pa.array(texts, pa.string()))
+        words = split_words(pa.array(texts, pa.string()))
+        data, at = spaced_words(words)
         size = np.maximum(np.diff(at) - 1, 0)  # without the blank at the end
         self.ids = np.array(item_ids, np.int64)
         self.items = [data[a : a + n] for a, n in zip(at, size)]
         self.edits = (size * edit_share).astype(np.int64)
         self.needed = size - GRAM + 1 - self.edits * GRAM
-        places = [np.arange(n - GRAM + 1) if n >= SHORTEST else np.zeros(0, np.int64) for n in size]
+        fuzzy = (size >= SHORTEST) & (self.needed > 0)
+        places = [np.arange(n - GRAM + 1) if f else np.zeros(0, np.int64) for n, f in zip(size, fuzzy)]
         self.item = np.repeat(np.arange(len(size)), [len(p) for p in places])
         self.place = np.concatenate([*places, np.zeros(0, np.int64)])
         codes = gram_codes(data)
@@ -63,63 +66,75 @@ class ItemIndex:
         self.maybe = np.zeros(1 << TABLE_BITS, bool)
         self.maybe[self.codes >> np.uint64(64 - TABLE_BITS)] = True
         self.band = 2 * int(self.edits.max(initial=0)) + 2
+        self.reach = int(size.max(initial=0)) + self.band
+        # short items by their number of words: the hash of each
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        hashes, length = words.hashes(), np.diff(words.first)
+        for n in np.unique(length[~fuzzy & (size > 0)]).tolist():
+            short = np.flatnonzero(~fuzzy & (length == n))
+            self.short[n] = short, window_hashes(hashes, n)[words.first[short]]
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first byte, byte length and edits of each item found, places counted in the spaced words."""
-        data, at = spaced_words(texts)
+        words = split_words(texts)
+        data, at = spaced_words(words)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for text, item, start, edits in [*self._whole_runs(words, at), *self._edited(data, at)]:
+            best[text, item] = min(best.get((text, item), (edits, start)), (edits, start))
+        return [(text, int(self.ids[k]), start, len(self.items[k]), edits) for (text, k), (edits, start) in sorted(best.items())]
+
+    def _whole_runs(self, words: Words, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, first byte and 0 edits of every short item that stands in a text word for word."""
+        hashes = words.hashes() if self.short else None
+        for n, (items, wanted) in self.short.items():
+            codes = window_hashes(hashes, n)
+            for word in np.flatnonzero(np.isin(codes, wanted)).tolist():
+                text = int(np.searchsorted(words.first, word, side="right")) - 1
+                if word + n <= words.first[text + 1]:
+                    for item in items[wanted == codes[word]].tolist():
+                        yield text, item, int(words.at[word] + word - at[text]), 0
+
+    def _edited(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, first byte and edits of every longer item, at all places with few enough edits."""
         codes = gram_codes(data)
         if not len(codes) or not len(self.codes):
-            return []
+            return
         where = np.flatnonzero(self.maybe[codes >> np.uint64(64 - TABLE_BITS)])
         slot = np.minimum(np.searchsorted(self.codes, codes[where]), len(self.codes) - 1)
-        same = self.codes[slot] == codes[where]
-        where, slot = where[same], slot[same]
+        text = np.searchsorted(at, where, side="right") - 1
+        same = (self.codes[slot] == codes[where]) & (where + GRAM <= at[text + 1])
+        where, slot, text = where[same], slot[same], text[same]
         count = self.count[slot]
         nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         gram = np.repeat(self.first[slot], count) + nth
-        item, diagonal = self.item[gram], np.repeat(where, count) - self.place[gram] + (1 << 20)
-        # bands overlap by half, so every occurrence lies in one of them as a whole
-        half = self.band
-        bands = [((diagonal // half - shift) << 20) + item for shift in (0, 1)]
-        keys, shared = np.unique(np.concatenate(bands), return_counts=True)
-        strong = keys[shared >= self.needed[keys & 0xFFFFF]]
-        found: dict[tuple[int, int, int], tuple[int, int]] = {}
+        # diagonals count from each text's own start; bands overlap by half, so every occurrence lies in one as a whole
+        diagonal = np.repeat(where - at[text], count) - self.place[gram] + self.reach
+        pair = np.repeat(text, count) * len(self.items) + self.item[gram]
+        bands = (int(np.diff(at).max()) + self.reach) // self.band + 2
+        keys, shared = np.unique(np.concatenate([pair * bands + diagonal // self.band + s for s in (0, 1)]), return_counts=True)
+        strong = keys[shared >= self.needed[keys // bands % len(self.items)]]
         for key in strong.tolist():
-            k, start = key & 0xFFFFF, (key >> 20) * half - (1 << 20)
-            hit = self._align(data, max(start, 0), start + 2 * half, k)
-            if hit is None:
-                continue
-            edits, stop = hit
-            text = int(np.searchsorted(at, stop, side="left")) - 1
-            size = len(self.items[k])
-            begin = max(stop - size, int(at[text]))
-            spot = (text, k, begin // max(size, 1))
-            if spot not in found or edits < found[spot][0]:
-                found[spot] = (edits, stop)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for (text, k, _), hit in found.items():
-            best[text, k] = min(best.get((text, k), hit), hit)
-        return [
-            (text, int(self.ids[k]), max(stop - len(self.items[k]) - int(at[text]), 0), len(self.items[k]), edits)
-            for (text, k), (edits, stop) in sorted(best.items())
-        ]
-
-    def _align(self, data: np.ndarray, low: int, high: int, k: int) -> tuple[int, int] | None:
-        """The least edits that turn item ``k`` into a stretch on the diagonals from ``low`` to ``high``, and its end."""
-        item, width = self.items[k], high - low + 1
-        text = np.zeros(len(item) + width, np.uint8)
-        part = data[low : low + len(text)]
-        text[: len(part)] = part
+            (text, k), band = divmod(key // bands, len(self.items)), key % bands
+            hit = self._align(data[at[text] : at[text + 1]], (band - 1) * self.band - self.reach, k)
+            if hit is not None:
+                yield text, k, max(hit[1], 0), hit[0]
+
+    def _align(self, text: np.ndarray, low: int, k: int) -> tuple[int, int] | None:
+        """The least edits that turn item ``k`` into a stretch of ``text`` on the band of diagonals from ``low`` on, and its start."""
+        item, width = self.items[k], 2 * self.band + 1
+        near = np.full(len(item) + width, -1, np.int16)  # places beyond the text equal nothing
+        first, last = max(low, 0), min(low + len(near), len(text))
+        near[first - low : max(last, first) - low] = text[first : max(last, first)]
         steps = np.arange(width)
         cost = np.zeros(width, np.int64)
         for i, byte in enumerate(item):
-            change = cost + (text[i : i + width] != byte)
+            change = cost + (near[i : i + width] != byte)
             change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
             cost = np.minimum.accumulate(change - steps) + steps
             if cost.min() > self.edits[k]:
                 return None
         end = int(cost.argmin())
-        return int(cost[end]), min(low + len(item) + end, len(data))
+        return int(cost[end]), low + end
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[list[int], list[str]]]:
@@ -149,7 +164,8 @@ def find_leaks(
 
     An item occurs if some stretch of the whole text equals it up to edits of
     ``edit_share`` of its bytes; case and the amount of white space don't count.
-    Items under ``SHORTEST`` bytes are not looked for. Returns the document's id,
+    Items under ``SHORTEST`` bytes must occur word for word, so an item of one common
+    word occurs in many documents. Items without words are not looked for. Returns the document's id,
     ``item_id``, ``start`` and ``length`` (bytes in the text's words, each followed
     by one blank) and ``edits``, for the best place in each document. Each block of
     items is held against all documents. Rows that repeat are reported each; NULL

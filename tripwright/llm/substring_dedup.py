@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from tripwright.llm.tables import read_table, written
 from tripwright.llm.tokens import small_batches
-from tripwright.llm.words import Words, mixed, split_words
+from tripwright.llm.words import Words, mixed, split_words, window_hashes
 
 WIDTH = 13
 #: Bytes of text whose windows share a bucket.
 BUCKET_BYTES = 4_000_000
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: The place of rows without an id, after all others.
 LAST = 2**63 - 1
 #: Marks of a block window: some document has it in its index, and it was seen more than once.
@@ -39,15 +38,6 @@ QUESTIONS = "bucket int, settled boolean, orders binary, versions binary, counts
 SPOTS = "place long, version long, spots array<int>"
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each word on, as far as there are so many."""
-    many = max(len(words) - width + 1, 0)
-    code = np.zeros(many, np.uint64)
-    for k in range(width):
-        code = code * FACTOR + words[k : k + many]
-    return mixed(code)
-
-
 def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text of each word, its place there and how many words follow, itself included."""
     size = np.diff(words.first)

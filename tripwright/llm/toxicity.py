@@ -27,6 +27,7 @@ LEAST_TEXTS = 3
 LEAST_ERRORS = 4.5
 MOST_TEXTS = 4_000
 MOST_CHARS = 20_000
+BLOCK_TEXTS = 50
 THRESHOLD = 0.3
 
 
@@ -114,19 +115,26 @@ def train(
     between the labels by ``LEAST_ERRORS`` standard errors and ``LEAST_TEXTS`` texts
     have it; others tell single texts apart, not the labels.
     """
-    n_texts = len(texts)
-    blocks = [text_parts(pa.array(texts[k : k + 200], pa.string())) for k in range(0, len(texts), 200)]
-    text = np.concatenate([b[0] + 200 * k for k, b in enumerate(blocks)])
-    part, value = (np.concatenate([b[c] for b in blocks]) for c in (1, 2))
-    ones = labels.astype(bool)
-    with_part = np.stack([np.bincount(part[ones[text] == y], minlength=BUCKETS) for y in (False, True)])
+    n_texts, ones = len(texts), labels.astype(bool)
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for k in range(0, n_texts, BLOCK_TEXTS):
+            text, part, value = text_parts(pa.array(texts[k : k + BLOCK_TEXTS], pa.string()))
+            yield text + k, part, value
+
+    # the texts are read twice, so that the parts that don't count are never held together
+    with_part = np.zeros((2, BUCKETS), np.int64)
+    for text, part, _ in blocks():
+        for label in (0, 1):
+            with_part[label] += np.bincount(part[ones[text] == label], minlength=BUCKETS)
     rates = with_part / np.maximum([[(~ones).sum()], [ones.sum()]], 1)
     both = with_part.sum(0) / n_texts
     error = np.sqrt(both * (1 - both) * (1 / max(ones.sum(), 1) + 1 / max((~ones).sum(), 1)))
     telling = (np.abs(rates[1] - rates[0]) >= LEAST_ERRORS * error) & (with_part.sum(0) >= LEAST_TEXTS) & (error > 0)
-    known = telling[part]
-    text, value = text[known], value[known]
-    used, part = np.unique(part[known], return_inverse=True)
+    kept = [(text[telling[part]].astype(np.int32), part[telling[part]].astype(np.int32), value[telling[part]]) for text, part, value in blocks()]
+    text, part, value = (np.concatenate([b[c] for b in kept]) for c in range(3))
+    del kept
+    used, part = np.unique(part, return_inverse=True)
     n = len(used)
     spread = np.sqrt(np.bincount(part, value**2, n) / n_texts)
     value = value / spread[part]

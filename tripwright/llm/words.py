@@ -65,3 +65,12 @@ def span_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(int(size.max()), _STEP, np.uint64))
     place = np.arange(len(data)) - np.repeat(at[:-1], size)
     return mixed(np.add.reduceat(_BYTE_CODES[data] * powers[place], at[:-1]))
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, as far as there are so many."""
+    many = max(len(words) - width + 1, 0)
+    code = np.zeros(many, np.uint64)
+    for k in range(width):
+        code = code * _STEP + words[k : k + many]
+    return mixed(code)
