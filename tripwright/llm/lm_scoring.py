@@ -4,6 +4,10 @@ The model counts all words and word pairs over all documents, by 64-bit hashes.
 word that follows another as it does elsewhere scores by the pair's count over the
 first word's; else the score backs off to the word's own share of all words, times
 0.4. A word that no other text holds scores less than any that one does.
+
+Texts are kept as numbered words in chunks of some thousand texts. A chunk sends
+each of its distinct words and pairs to the count table once, and gets back the
+counts of those that several texts hold. All others back off.
 """
 
 from __future__ import annotations
@@ -12,71 +16,60 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.llm.tables import read_table, written
 from tripwright.llm.tokens import small_batches
-from tripwright.llm.words import split_words
+from tripwright.llm.words import mixed, split_words
 
 BACKOFF = 0.4
-#: Words with a larger share of all words are looked up in a broadcast table, which has at most 1 / FREQUENT_SHARE rows.
-FREQUENT_SHARE = 1e-4
+CHUNK_BYTES = 12_000_000
 #: Stands before the first word of a text.
 START = 0
 
 
-def text_pairs(docs: DataFrame) -> DataFrame:
-    """The distinct word pairs of every text of ``docs``, which has ``id`` and ``text``.
-
-    ``first`` and ``second`` are hashes of the words, ``own`` is how often the text
-    has the pair, and ``leads`` marks one pair for each distinct second word.
-    """
-    schema = T.StructType(
-        [
-            T.StructField("id", docs.schema["id"].dataType),
-            T.StructField("first", T.LongType()),
-            T.StructField("second", T.LongType()),
-            T.StructField("own", T.IntegerType()),
-            T.StructField("leads", T.BooleanType()),
-        ]
-    )
-
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            words = split_words(batch["text"])
-            known, number = np.unique(words.hashes().view(np.int64), return_inverse=True)
-            codes, number = np.append(START, known), number + 1
-            before = np.append(0, number[:-1])[: len(number)]
-            before[words.first[:-1][words.first[:-1] < words.first[1:]]] = 0
-            text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            width = len(codes)
-            distinct, own = np.unique((text * width + before) * width + number, return_counts=True)
-            text, first, second = distinct // width // width, distinct // width % width, distinct % width
-            leads = np.zeros(len(distinct), bool)
-            leads[np.unique(text * width + second, return_index=True)[1]] = True
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(text)), pa.array(codes[first]), pa.array(codes[second]), pa.array(own.astype(np.int32)), pa.array(leads)],
-                names=schema.names,
-            )
-
-    return docs.mapInArrow(pairs, schema)
-
-
-def _with_word(pairs: DataFrame, word: Column, counts: DataFrame, total: int) -> DataFrame:
-    """``pairs`` with ``n_word`` and ``word_texts``, the counts of ``word``.
-
-    Rows of frequent words find them in a broadcast table. In the join with the
-    rest they are dealt out by the pair, so no task gets all rows of one word.
-    """
-    frequent = F.col("n_word") > FREQUENT_SHARE * total
-    common = counts.where(frequent).select(F.col("word").alias("_common"), F.struct("n_word", "word_texts").alias("_of_common"))
-    rare = counts.where(~frequent).select(F.col("word").alias("_rare"), F.struct("n_word", "word_texts").alias("_of_rare"))
-    found = pairs.withColumn("_word", word).join(F.broadcast(common), F.col("_word") == F.col("_common"), "left")
-    found = found.withColumn("_key", F.when(F.col("_common").isNull(), F.col("_word")).otherwise(F.xxhash64("first", "second")))
-    counted = found.join(rare, F.col("_key") == F.col("_rare"), "left").withColumn("_of", F.coalesce("_of_common", "_of_rare"))
-    return counted.select(*pairs.columns, "_of.n_word", "_of.word_texts")
+class Chunk:
+    """The distinct pairs of every text of a chunk and the n-grams that they need counts of."""
+
+    def __init__(self, sizes: np.ndarray, words: np.ndarray, codes: np.ndarray) -> None:
+        """``sizes`` has the words per text, ``words`` the hashes of the distinct words, ``codes`` all words in order."""
+        first = np.append(0, np.cumsum(sizes))
+        codes = codes.astype(np.int64) + 1
+        before = np.append(0, codes[:-1])[: len(codes)]
+        before[first[:-1][sizes > 0]] = START
+        width = len(words) + 1
+        pairs, pair = np.unique(before * width + codes, return_inverse=True)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        own, self.times = np.unique(text * max(len(pairs), 1) + pair, return_counts=True)
+        self.text, self.pair = own // max(len(pairs), 1), own % max(len(pairs), 1)
+        self.before, self.word = pairs // width, pairs % width
+        self._hashes = np.append(np.uint64(START), words.view(np.uint64))
+        self._texts_of_word = np.bincount(np.unique(text * width + codes) % width, minlength=width)[1:]
+        self._times_of_word = np.bincount(codes, minlength=width)[1:]
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash of every distinct word and then of every pair, how often it occurs and in how many texts."""
+        n = len(self.before)
+        pairs = mixed(self._hashes[self.before] * np.uint64(0x9E3779B97F4A7C15) + mixed(self._hashes[self.word] + np.uint64(1)))
+        return (
+            np.concatenate([self._hashes[1:], pairs]).view(np.int64),
+            np.concatenate([self._times_of_word, np.bincount(self.pair, self.times, n).astype(np.int64)]),
+            np.concatenate([self._texts_of_word, np.bincount(self.pair, minlength=n)]),
+        )
+
+    def scores(self, shared: np.ndarray, counts: np.ndarray, starts: int, total: int) -> np.ndarray:
+        """The summed log-score of every text; ``counts`` are those of the n-grams ``shared`` by several texts of the corpus."""
+        n_words = len(self._hashes) - 1
+        known = np.zeros(n_words + len(self.before), np.int64)
+        known[shared] = counts
+        of_word, of_pair = np.append(starts, known[:n_words]), known[n_words:][self.pair]
+        seen = np.where(of_word > 0, of_word, BACKOFF)
+        alone = np.log(BACKOFF * seen[self.word[self.pair]] / total)
+        after = np.log(np.maximum(of_pair - self.times, 1) / seen[self.before[self.pair]])
+        return np.where(of_pair > 0, after, alone) * self.times
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,41 +82,60 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document, as do rows without an id; documents without words have the score
     NULL.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = written(text_pairs(rows), "pairs")
-    pair_counts = written(
-        found.groupBy("first", "second").agg(
-            F.sum("own").alias("n"), F.count(F.lit(1)).alias("texts"), F.sum(F.col("leads").cast("int")).alias("leads")
-        ),
-        "pair-counts",
-    )
-    starts = pair_counts.where(F.col("first") == START).agg(F.lit(START).cast("long").alias("word"), F.sum("n").alias("n_word"), F.sum("n").alias("word_texts"))
-    word_counts = written(
-        pair_counts.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("n_word"), F.sum("leads").alias("word_texts")).unionAll(starts),
-        "word-counts",
-    )
-    total = word_counts.where(F.col("word") != START).agg(F.sum("n_word")).first()[0] or 1
-    # a pair of several texts is always seen elsewhere and needs its first word's count, any other pair its second's
-    shared = F.col("texts") > 1
-    seen = F.when(F.col("word_texts") > 1, F.col("n_word")).otherwise(BACKOFF)
-    pair_scores = _with_word(pair_counts, F.when(shared, F.col("first")).otherwise(F.col("second")), word_counts, total).select(
-        "first",
-        "second",
-        F.when(shared, F.col("n")).alias("n"),
-        F.when(shared, -F.log("n_word")).otherwise(F.log(BACKOFF * seen / F.lit(total))).alias("rest"),
-    )
-    score = F.col("rest") + F.when(F.col("n").isNull(), 0.0).otherwise(F.log(F.col("n") - F.col("own")))
-    scored = (
-        found.select("id", "first", "second", "own")
-        .join(written(pair_scores, "pair-scores"), ["first", "second"])
-        .groupBy("id")
-        .agg(F.sum("own").alias("n_words"), F.sum(score * F.col("own")).alias("total"))
-    )
-    ids = rows.select("id").distinct()
-    return ids.join(scored.withColumnRenamed("id", "_scored"), F.col("id").eqNullSafe(F.col("_scored")), "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), (F.col("total") / F.col("n_words")).alias("score")
+    id_type = docs.schema[id_col].dataType
+    chunk_schema = T.StructType(
+        [
+            T.StructField("chunk", T.LongType()),
+            T.StructField("ids", T.ArrayType(id_type)),
+            T.StructField("sizes", T.ArrayType(T.IntegerType())),
+            T.StructField("words", T.ArrayType(T.LongType())),
+            T.StructField("codes", T.ArrayType(T.IntegerType())),
+        ]
     )
 
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, batch in enumerate(small_batches(batches, "text", CHUNK_BYTES)):
+            words = split_words(batch["text"])
+            known, codes = np.unique(words.hashes().view(np.int64), return_inverse=True)
+            lists = [batch["id"], pa.array(np.diff(words.first).astype(np.int32)), pa.array(known), pa.array(codes.astype(np.int32))]
+            chunk = pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64())
+            yield pa.RecordBatch.from_arrays([chunk, *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]], chunk_schema.names)
+
+    def read(batch: pa.RecordBatch, row: int) -> Chunk:
+        return Chunk(*[batch[c][row].values.to_numpy(zero_copy_only=False) for c in ("sizes", "words", "codes")])
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                grams, times, texts = read(batch, row).grams()
+                columns = [pa.array(np.full(len(grams), batch["chunk"][row].as_py())), pa.array(np.arange(len(grams), dtype=np.int32)), pa.array(grams)]
+                found = pa.RecordBatch.from_arrays([*columns, pa.array(times), pa.array(texts)], ["chunk", "spot", "gram", "n", "texts"])
+                yield from (found.slice(start, 100_000) for start in range(0, len(grams), 100_000))
+
+    chunks = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(number, chunk_schema), "word-chunks")
+    sizes = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("starts")).first()
+    total, starts = sizes["total"] or 1, sizes["starts"]
+
+    # dealt out once by their hash; a gram has at most one row per chunk
+    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "chunk long, spot int, gram long, n long, texts long").repartition("gram")
+    counts = grams.groupBy("gram").agg(F.sum("n").alias("count"), F.sum("texts").alias("_texts")).where(F.col("_texts") > 1).select("gram", "count")
+    answers = grams.join(counts, "gram").groupBy("chunk").agg(F.collect_list(F.struct("spot", "count")).alias("_known"))
+    answers = written(answers.select("chunk", F.col("_known.spot").alias("spots"), F.col("_known.count").alias("counts")), "gram-counts")
+    scored_schema = T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()), T.StructField("total", T.DoubleType())])
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, ids = read(batch, row), batch["ids"][row].values
+                spots, counts = (batch[c][row].values for c in ("spots", "counts"))
+                spots, counts = ((np.zeros(0, np.int64) if x is None else x.to_numpy(zero_copy_only=False)) for x in (spots, counts))
+                sums = np.bincount(chunk.text, chunk.scores(spots, counts, starts, total), len(ids))
+                n_words = batch["sizes"][row].values.cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, n_words, pa.array(sums)], scored_schema.names)
+
+    scored = chunks.join(answers, "chunk", "left").mapInArrow(score, scored_schema).groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    return scored.select(F.col("id").alias(id_col), "n_words", F.try_divide("total", "n_words").alias("score"))
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document reads like the rest of the corpus."""
