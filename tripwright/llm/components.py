@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.llm.hot_keys import join_counted
 from tripwright.llm.tables import written
 
 
@@ -40,5 +41,5 @@ def _directed(links: DataFrame) -> DataFrame:
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """``edges`` with ``_least``, the smallest of ``high`` and its neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("_least"))
-    return edges.join(least, "high").withColumn("_least", F.least("_least", "high"))
+    least = edges.groupBy("high").agg(F.min("low").alias("_least"), F.count(F.lit(1)).alias("_links"))
+    return join_counted(edges, least, ["high"], "_links", edges.count()).withColumn("_least", F.least("_least", "high"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.llm.hot_keys import join_counted
 from tripwright.llm.tables import read_table, written
 from tripwright.llm.text import fingerprint, line_key, lines
 
@@ -55,14 +56,14 @@ def _without_shared_lines(docs: DataFrame, id_col: str, text_col: str, min_chars
     # one row per line and document, then one per line: a line in a third of all documents is summed in every task
     shared = (
         keyed.groupBy("_h1", "_h2", "_id")
-        .agg(F.lit(1).alias("_one"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
         .groupBy("_h1", "_h2")
-        .agg(F.sum("_one").alias("_docs"), F.max("_id").alias("_keeper"))
+        .agg(F.count(F.lit(1)).alias("_docs"), F.sum("_lines").alias("_lines"), F.max("_id").alias("_keeper"))
         .where(F.col("_docs") >= min_docs)
-        .select("_h1", "_h2", "_keeper")
+        .select("_h1", "_h2", "_lines", "_keeper")
     )
     dropped = (
-        keyed.join(shared, ["_h1", "_h2"])
+        join_counted(keyed, written(shared, "shared-lines"), ["_h1", "_h2"], "_lines", keyed.count())
         .where(~F.col("_id").eqNullSafe(F.col("_keeper")))
         .groupBy(F.col("_id").alias("_drop_id"), F.col("_version").alias("_drop_version"))
         .agg(F.collect_set("_pos").alias("_drop"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.llm.hot_keys import join_counted
 from tripwright.llm.tables import read_table, written
 from tripwright.llm.text import fingerprint, line_key, lines, using, words
 
@@ -102,13 +103,14 @@ def host_boilerplate(
     keyed = written(line_rows.select("_id", "_host", h1.alias("_h1"), h2.alias("_h2"), chars.alias("_chars")), "host-lines")
     common = (
         keyed.groupBy("_host", "_h1", "_h2", "_id")
-        .agg(F.lit(1).alias("_one"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
         .groupBy("_host", "_h1", "_h2")
-        .agg(F.sum("_one").alias("_docs"))
+        .agg(F.count(F.lit(1)).alias("_docs"), F.sum("_lines").alias("_lines"))
         .where(F.col("_docs") > min_docs)
+        .drop("_docs")
     )
     return (
-        keyed.join(common.select("_host", "_h1", "_h2"), ["_host", "_h1", "_h2"])
+        join_counted(keyed, written(common, "common-lines"), ["_host", "_h1", "_h2"], "_lines", keyed.count())
         .groupBy(F.col("_id").alias(id_col))
         .agg(F.sum("_chars").alias("common_chars"))
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.llm.components import components
+from tripwright.llm.hot_keys import join_counted
 from tripwright.llm.tables import read_table, written
 from tripwright.llm.tokens import small_batches
 from tripwright.llm.words import mixed, split_words
@@ -146,11 +147,12 @@ def _regions(sketches: DataFrame) -> DataFrame:
     """
     members = sketches.select("id", F.posexplode("sketch").alias("order", "start"))
     company = members.groupBy("order", "start").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    company = written(company.withColumn("_members", F.col("size")), "company")
     turned = F.expr(f"concat(slice(sketch, order + 1, {ORDERS}), slice(sketch, 1, order))")
     # the more members a region has, the more values its parts share
     more = F.least(F.ceil(F.log(F.col("size") / REGION) / np.log(4.0)), F.lit(ORDERS - 1)).cast("int")
     return (
-        members.join(company, ["order", "start"])
+        join_counted(members, company, ["order", "start"], "_members", sketches.count() * ORDERS)
         .join(sketches, "id")
         .withColumn("sketch", turned)
         .select(
