@@ -171,8 +171,8 @@ def test_report_job_reads_csv_requests_and_lookup(spark, tiny_dir):
     inputs = TripInputs.in_folder(tiny_dir)
     frames = load(spark, tiny_dir)
     taxis = [r.taxi_id for r in erasure_ids(frames.erasure_requests).collect()]
-    # a made-up list with one id that can't be read
-    spark.createDataFrame([(str(t),) for t in [*taxis, "12a"]], "taxi string").write.option("header", True).csv(f"{folder}/ids.csv")
+    # a made-up list with two ids that can't be read
+    spark.createDataFrame([(str(t),) for t in [*taxis, "12a", ""]], "taxi string").write.option("header", True).csv(f"{folder}/ids.csv")
     write_csv_files(frames.zone_cells.select("h3_index", "zone", "borough"), f"{folder}/zones.csv")
     from_csv = TripInputs(inputs.trips, f"{folder}/ids.csv", f"{folder}/zones.csv")
     J.run_report_job(spark, from_csv, f"{folder}/a", quarantine=f"{folder}/rejected").collect()
@@ -180,7 +180,8 @@ def test_report_job_reads_csv_requests_and_lookup(spark, tiny_dir):
     for name, schema in J.REPORT_SCHEMAS.items():
         a, b = ([tuple(r) for r in read_csv_typed(spark, f"{folder}/{side}/{name}", schema).collect()] for side in "ab")
         assert same_rows(a, b)
-    assert [(r.taxi_id, r.reason) for r in spark.read.parquet(f"{folder}/rejected").collect()] == [("12a", "malformed")]
+    rejected = {(r.taxi_id, r.reason) for r in spark.read.parquet(f"{folder}/rejected").collect()}
+    assert rejected == {("12a", "malformed"), ("", "missing")}
 
 
 def test_failed_check_publishes_nothing(spark, tiny_dir, monkeypatch):

@@ -13,12 +13,13 @@ insight_6  top five dropoff zones of each pickup zone
 insight_7  average trips per hour of day over the day span
 =========  ===========================================================
 
-Insight 1 is one aggregation over the clean trips; insights 2 to 7 roll up one
-trip cube (see ``operators.rollup``) that is written once to the shared job
-area. All seven reports are staged there, then checked against one another and
-against figures from one more pass over the clean trips; a failed check stops
-the job before anything is published. The trips are read three times in all,
-whatever their size, and never cached.
+The trips are read once, into a summary of a few thousand rows (see
+``operators.summary``) that is written to the shared job area. The reports roll it up.
+They are checked against one another and against totals from the same reading; a
+failed check stops the job before anything is published.
+
+Published reports can be restated without some taxis: their trips alone are summed
+up and taken out of the summary that the reports came from.
 """
 
 from __future__ import annotations
@@ -30,18 +31,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators import reports as R
-from tripwright.operators import rollup
-from tripwright.operators.joins import has_at_most
-from tripwright.operators.quality import with_cell_stats
+from tripwright.operators.summary import reports_of, trip_summary, without
 from tripwright.plans.pipeline import (
     CleaningRules,
     TripFrames,
     broadcast_decisions,
     clean_trips,
-    working_set,
+    in_period_with_distance,
 )
-from tripwright.sources.csv import read_csv_typed, write_single_csv
+from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.erasure import erasure_ids, rejected_erasure_requests
 from tripwright.sources.files import TripInputs
 from tripwright.sources.storage import new_job_folder
@@ -73,47 +71,17 @@ class ReportCheckFailed(RuntimeError):
     """A consistency check failed, so the reports were not published."""
 
 
-def build_reports(clean: DataFrame, cube: DataFrame, k: int = 5) -> dict[str, DataFrame]:
-    """The seven reports by folder name, from the clean trips and the trip cube."""
-    return {
-        "insight_1": R.fare_by_distance(clean),
-        "insight_2": rollup.pickups_by(cube, "pickup_zone"),
-        "insight_3": rollup.pickups_by(cube, "pickup_borough"),
-        "insight_4": rollup.dropoff_stats(cube, "dropoff_zone", "zone", with_count=False),
-        "insight_5": rollup.dropoff_stats(cube, "dropoff_borough", "borough", with_count=True),
-        "insight_6": rollup.top_destinations(cube, k),
-        "insight_7": rollup.trips_per_hour(cube),
-    }
-
-
 def _metric(df: DataFrame, name: str, value) -> DataFrame:
     return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
-def clean_trip_figures(
-    clean: DataFrame, ids: DataFrame, zone_cells: DataFrame, rules: CleaningRules
-) -> dict[str, int]:
-    """Three numbers from one pass over the clean trips: ``clean_rows``,
-    ``erased_rows`` (clean trips that still carry an erasure id) and ``working_rows``.
-
-    The working-set size is found independently of the geocoding joins: each
-    capped trip counts as the product of the labelled lookup rows of its two
-    cells, from per-cell statistics that never multiply rows.
-    """
-    marked = ids.select("taxi_id").withColumn("_erased", F.lit(1))
-    if has_at_most(marked, rules.max_broadcast_rows):
-        marked = F.broadcast(marked)
-    trips = clean.select("taxi_id", "trip_distance", "pickup_h3_index", "dropoff_h3_index")
-    stats = with_cell_stats(trips.join(marked, "taxi_id", "left"), zone_lookup(zone_cells), rules.max_broadcast_rows)
-    capped = F.coalesce(F.col("trip_distance") <= rules.cap, F.lit(False))
-    row = stats.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count("_erased").alias("erased_rows"),
-        F.coalesce(
-            F.sum(F.when(capped, F.col("pickup_labelled") * F.col("dropoff_labelled"))), F.lit(0)
-        ).alias("working_rows"),
-    ).first()
-    return {name: int(row[name]) for name in ("clean_rows", "erased_rows", "working_rows")}
+def clean_trip_figures(summary: DataFrame) -> dict[str, int]:
+    """Three numbers about the clean trips: ``clean_rows``, ``erased_rows`` (those that
+    still carry an erasure id) and ``working_rows``, the size of the working set as the
+    labels of each trip's two cells give it."""
+    row = summary.where(F.col("part") == "totals").first()
+    names = {"clean_rows": "trips", "erased_rows": "erased_trips", "working_rows": "labelled_trips"}
+    return {name: int(row[column]) if row else 0 for name, column in names.items()}
 
 
 def consistency_checks(
@@ -180,64 +148,63 @@ def run_side_by_side(tasks: dict[str, Callable[[], None]], max_parallel: int = 8
         future.result()
 
 
-def stage_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write every report once to ``folder`` (Parquet) and return them read back.
+def summarise(spark: SparkSession, frames: TripFrames, rules: CleaningRules) -> DataFrame:
+    """The summary of the clean trips, written to the shared job area."""
+    ids_small, lookup_small = broadcast_decisions(frames, rules)
+    clean = clean_trips(frames.trips, frames.erasure_requests, rules, ids_small)
+    ids = erasure_ids(frames.erasure_requests)
+    return _stored(spark, trip_summary(clean, zone_lookup(frames.zone_cells), ids, rules.cap, False, lookup_small, ids_small))
 
-    Checks and publishing then read these small tables instead of computing
-    the reports again from the trips.
-    """
-    run_side_by_side(
-        {name: functools.partial(report.write.mode("overwrite").parquet, f"{folder}/{name}")
-         for name, report in reports.items()}
-    )
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in reports}
 
+def _stored(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    path = new_job_folder(spark, "trip_summary")
+    summary.write.parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
 
-def prepare(
-    spark: SparkSession, frames: TripFrames, rules: CleaningRules, k: int = 5
-) -> tuple[dict[str, int], DataFrame, dict[str, DataFrame]]:
-    """The clean-trip figures, the written trip cube and the seven reports staged.
 
-    The three passes over the trips (cube, fare bins, figures) are independent
-    and run side by side; the six roll-ups of the cube are staged afterwards.
+def checks_for(summary: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """The consistency checks of the reports that come from ``summary``."""
+    routes = summary.where(F.col("part") == "routes").select(F.col("trips").alias("number_of_dropoffs"))
+    hours = summary.where(F.col("part") == "hours")
+    days = hours.agg((F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("days"))
+    return consistency_checks(clean_trip_figures(summary), reports, routes, days)
+
+
+def publish(summary: DataFrame, output_base: str, k: int = 5, verify: bool = True) -> None:
+    """Check the reports that come from ``summary`` and replace the seven folders under ``output_base``."""
+    reports = reports_of(summary, k)
+    if verify:
+        names = [r["check"] for r in checks_for(summary, reports).where(~F.col("passed")).collect()]
+        if names:
+            raise ReportCheckFailed("reports not published; failed checks: " + ", ".join(names))
+    base = output_base.rstrip("/")
+    run_side_by_side({name: functools.partial(write_single_csv, report, f"{base}/{name}") for name, report in reports.items()})
+
+
+def published(spark: SparkSession, output_base: str) -> dict[str, DataFrame]:
+    """The seven reports as read back from their folders."""
+    return {name: read_csv_typed(spark, f"{output_base.rstrip('/')}/{name}", schema) for name, schema in REPORT_SCHEMAS.items()}
+
+
+def report_figures(reports: dict[str, DataFrame]) -> DataFrame:
+    """Every number in the reports: ``report, label, dropoff_zone, figure, value``.
+
+    ``label`` is a line's first column as text. ``dropoff_zone`` tells the lines of
+    the top destinations apart and is NULL elsewhere.
     """
-    ids_small, lookup_small = broadcast_decisions(frames, rules)
-    clean = clean_trips(frames.trips, frames.erasure_requests, rules, ids_small)
-    working = working_set(clean, frames.zone_cells, rules, broadcast_lookup=lookup_small)
-    cube_path = new_job_folder(spark, "trip_cube")
-    stage = new_job_folder(spark, "staged_reports")
-    figures: dict[str, int] = {}
-
-    def count_figures() -> None:
-        figures.update(figures_of(frames, clean, rules))
-
-    run_side_by_side(
-        {
-            "cube": functools.partial(rollup.trip_cube(working).write.mode("overwrite").parquet, cube_path),
-            "insight_1": functools.partial(
-                R.fare_by_distance(clean).write.mode("overwrite").parquet, f"{stage}/insight_1"
-            ),
-            "figures": count_figures,
-        }
-    )
-    cube = spark.read.parquet(cube_path)
-    rollups = {name: df for name, df in build_reports(clean, cube, k).items() if name != "insight_1"}
-    staged = {"insight_1": spark.read.parquet(f"{stage}/insight_1"), **stage_reports(spark, rollups, stage)}
-    return figures, cube, staged
-
-
-def figures_of(frames: TripFrames, clean: DataFrame, rules: CleaningRules) -> dict[str, int]:
-    """The clean-trip figures the checks compare the reports with."""
-    return clean_trip_figures(clean, erasure_ids(frames.erasure_requests), frames.zone_cells, rules)
-
-
-def checks_for(figures: dict[str, int], cube: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """The consistency checks of a prepared set of reports."""
-    routes = cube.groupBy("pickup_zone", "dropoff_zone").agg(
-        F.sum("trips").alias("number_of_dropoffs")
-    )
-    days = cube.agg((F.datediff(F.max("pickup_date"), F.min("pickup_date")) + 1).alias("days"))
-    return consistency_checks(figures, reports, routes, days)
+    found = []
+    for name, report in reports.items():
+        keys = [c for c in report.columns if c == "dropoff_zone"]
+        figures = [c for c in report.columns[1:] if c not in keys]
+        found.append(
+            report.select(
+                F.lit(name).alias("report"),
+                F.col(report.columns[0]).cast("string").alias("label"),
+                (F.col(keys[0]) if keys else F.lit(None).cast("string")).alias("dropoff_zone"),
+                F.explode(F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value")) for c in figures])).alias("_f"),
+            ).select("report", "label", "dropoff_zone", "_f.*")
+        )
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def run_report_job(
@@ -251,35 +218,69 @@ def run_report_job(
 ) -> DataFrame:
     """Run the job and return ``report, rows``: data lines read back from each file.
 
-    The reports are computed once into a staging folder of the shared job
-    area, checked, and only then published as CSV. Every report folder under
-    ``output_base`` is replaced whole, so a rerun, also after a stopped or
-    failed run, leaves no file of an older run. With no trips, every file still
-    holds its header and ``rows`` is 0. Erasure requests whose taxi id can't be
-    read are written with a reason to ``quarantine``, if given.
+    Every report folder under ``output_base`` is replaced whole, so a rerun, also
+    after a stopped or failed run, leaves no file of an older run. With no trips,
+    every file still holds its header and ``rows`` is 0. Erasure requests whose taxi id
+    can't be read are written with a reason to ``quarantine``, if given.
     """
     frames = TripFrames.read(spark, inputs)
     if quarantine:
         rejected_erasure_requests(frames.erasure_requests).write.mode("overwrite").parquet(quarantine)
-    figures, cube, staged = prepare(spark, frames, rules, k)
-    if verify:
-        failed = checks_for(figures, cube, staged).where(~F.col("passed"))
-        names = [r["check"] for r in failed.collect()]
-        if names:
-            raise ReportCheckFailed("reports not published; failed checks: " + ", ".join(names))
-    base = output_base.rstrip("/")
-    run_side_by_side(
-        {name: functools.partial(write_single_csv, report, f"{base}/{name}") for name, report in staged.items()}
-    )
+    publish(summarise(spark, frames, rules), output_base, k, verify)
     counts = [
-        read_csv_typed(spark, f"{base}/{name}", schema)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("report"), "rows")
-        for name, schema in REPORT_SCHEMAS.items()
+        report.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, report in published(spark, output_base).items()
     ]
     return functools.reduce(DataFrame.unionByName, counts)
 
 
+def changed_figures(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The figures that differ between two versions of the reports, with both values.
+
+    Averages differ if they are more than ``tolerance`` apart, relative to the
+    larger; counts and ranks if they are unequal. A line that only one version has
+    gives each of its figures with NULL on the other side, unless that figure is NULL.
+    """
+    keys = ["report", "label", "dropoff_zone", "figure"]
+    both = before.withColumn("_side", F.lit("before")).unionByName(after.withColumn("_side", F.lit("after")))
+    lines = both.groupBy(*keys).agg(*[F.max(F.when(F.col("_side") == side, F.col("value"))).alias(side) for side in ("before", "after")])
+    x, y = F.col("before"), F.col("after")
+    allowed = F.when(F.col("figure").startswith("average"), tolerance * F.greatest(F.abs(x), F.abs(y))).otherwise(0.0)
+    same = x.eqNullSafe(y) | F.coalesce(F.abs(x - y) <= allowed, F.lit(False))
+    return lines.where(~same)
+
+
+def withdraw_taxis(
+    spark: SparkSession, inputs: TripInputs, output_base: str, rules: CleaningRules = CleaningRules(), k: int = 5
+) -> DataFrame:
+    """Publish the reports without regard to erasure requests, then again without the taxis that asked.
+
+    The second version comes from the first one's summary: only the trips of those
+    taxis are read again, and taken out of its sums. Returns every figure that
+    changes (see ``changed_figures``).
+    """
+    frames = TripFrames.read(spark, inputs)
+    ids_small, lookup_small = broadcast_decisions(frames, rules)
+    ids, lookup = erasure_ids(frames.erasure_requests), zone_lookup(frames.zone_cells)
+    everything = in_period_with_distance(frames.trips, rules)
+    nobody = ids.limit(0)
+    first = _stored(spark, trip_summary(everything, lookup, nobody, rules.cap, True, lookup_small))
+    publish(first, output_base, k)
+    before = _kept(spark, report_figures(published(spark, output_base)))
+
+    theirs = everything.join(F.broadcast(ids) if ids_small else ids, "taxi_id", "left_semi")
+    second = _stored(spark, without(first, trip_summary(theirs, lookup, nobody, rules.cap, True, lookup_small)))
+    publish(second, output_base, k)
+    return changed_figures(before, report_figures(published(spark, output_base)))
+
+
+def _kept(spark: SparkSession, figures: DataFrame) -> DataFrame:
+    """Figures of a version that is about to be replaced, in a table of their own."""
+    path = new_job_folder(spark, "replaced_figures")
+    figures.write.parquet(path)
+    return spark.read.schema(figures.schema).parquet(path)
+
+
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report job over the inputs in ``data_dir``, publishing into a new
     folder of the shared job area."""
@@ -289,5 +290,21 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's pre-publication checks as a table: ``check, passed``."""
     frames = TripFrames.read(spark, TripInputs.in_folder(data_dir))
-    figures, cube, staged = prepare(spark, frames, CleaningRules())
-    return checks_for(figures, cube, staged)
+    summary = summarise(spark, frames, CleaningRules())
+    return checks_for(summary, reports_of(summary))
+
+
+def restate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published figure that changes when the trips of forgotten taxis are withdrawn."""
+    return withdraw_taxis(spark, TripInputs.in_folder(data_dir), new_job_folder(spark, "restated_reports"))
+
+
+def report_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All figures of the report job, run on comma-separated copies of the requests and the lookup."""
+    inputs, folder = TripInputs.in_folder(data_dir), new_job_folder(spark, "reports_from_csv")
+    frames = TripFrames.read(spark, inputs)
+    files = TripInputs(inputs.trips, f"{folder}/erasure.csv", f"{folder}/zones.csv")
+    write_csv_files(frames.erasure_requests.select("taxi_id"), files.erasure_requests)
+    write_csv_files(frames.zone_cells.select("h3_index", "zone", "borough"), files.zone_cells)
+    run_report_job(spark, files, f"{folder}/reports", quarantine=f"{folder}/unreadable_requests")
+    return report_figures(published(spark, f"{folder}/reports"))

@@ -50,6 +50,11 @@ def read_csv_typed(
         .option("mode", mode)
         .csv(path)
     )
+    return _with_empty_strings(raw)
+
+
+def _with_empty_strings(raw: DataFrame) -> DataFrame:
+    """Marked fields turned back into empty strings."""
     return raw.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -67,7 +72,8 @@ def is_csv(path: str) -> bool:
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV files with every column as text, named by the header."""
-    return spark.read.options(**_DIALECT).option("multiLine", "true").csv(path)
+    options = _DIALECT | {"emptyValue": _EMPTY_MARK, "multiLine": "true"}
+    return _with_empty_strings(spark.read.options(**options).csv(path))
 
 
 def write_csv_files(df: DataFrame, path: str) -> None:
