@@ -1,8 +1,11 @@
 from datetime import date, datetime
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tripwright.plans.fleet import utilisation
+from tripwright.operators.durations import estimate_minutes
+from tripwright.plans.fleet import empty_moves, trip_time_estimates, utilisation
 from tripwright.plans.privacy import backlog
 
 TRIP = "taxi_id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
@@ -54,3 +57,54 @@ def test_no_requests_give_no_days(spark):
     requests = spark.createDataFrame([], "request_id long, taxi_id string, requested_at timestamp_ntz")
     log = spark.createDataFrame([], "request_id long, applied_at timestamp_ntz")
     assert backlog(requests, log, spark.createDataFrame([(7, at(1), None)], TRIP)).count() == 0
+
+
+def test_moves_lead_from_the_last_dropoff_to_the_next_pickup(spark):
+    trips = [
+        (1, at(20, 8), at(20, 9), "x", "a", 1.0),
+        (1, at(20, 8), at(20, 9), "x", "a", 1.0),  # exact repeat
+        (1, at(20, 8), at(20, 9), "x", "b", 2.0),  # another trip at the same time
+        (1, at(20, 8, 30), at(20, 8, 40), "b", "b", 1.0),  # within the first
+        (1, at(20, 9, 30), at(20, 10), "b", "a", 1.0),
+        (1, at(20, 9, 30), at(20, 9, 45), "a", "a", 1.0),
+        (1, at(20, 10), at(20, 11), "a", "two", 1.0),  # no time between
+        (1, at(25, 11), at(25, 12), "a", "none", 1.0),
+        (1, at(26, 11), at(26, 12), "a", "a", 1.0),
+        (2, at(20, 12), at(20, 13), "a", "a", 1.0),
+        (2, at(20, 14), at(20, 14), "a", "a", 1.0),
+        (2, at(20, 15), None, "a", "a", 1.0),
+        (None, at(20, 14), at(20, 15), "a", "a", 1.0),
+    ]
+    schema = TRIP + ", pickup_h3_index string, dropoff_h3_index string, fare_amount double"
+    lookup = spark.createDataFrame([("a", "A"), ("b", "B"), ("two", "A"), ("two", "C"), ("x", None), (None, "B")], "h3_index_hex string, zone string")
+    got = {(r.from_zone, r.to_zone): (r.moves, r.median_minutes) for r in empty_moves(spark.createDataFrame(trips, schema), lookup).collect()}
+    waited = 5 * 24 * 60.0
+    assert got == {
+        ("A", "B"): (1, 30.0),
+        ("B", "B"): (1, 30.0),
+        ("A", "A"): (2, (30 + waited) / 2),
+        ("B", "A"): (1, 30.0),
+        ("C", "A"): (1, waited),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_times_beat_the_median_and_rest_on_the_start(spark, folder, request):
+    data = request.getfixturevalue("small_dir" if folder == "sf0.01" else "odd_dir")
+    got = trip_time_estimates(spark, data).toPandas()
+    assert np.isfinite(got.estimated_minutes).all() and (got.estimated_minutes > 0).all()
+    if folder == "sf0.01":
+        median = trip_time_estimates(spark, data, "2015-01-15 00:00:00").where("timestampadd(MICROSECOND, actual_minutes * 6e7, tpep_pickup_datetime) < '2015-02-08'")
+        median = median.agg(F.median("actual_minutes")).first()[0]
+        error, plain = ((got.actual_minutes - estimate).abs().mean() for estimate in (got.estimated_minutes, median))
+        assert error < 0.8 * plain
+
+
+def test_later_dropoffs_change_no_estimate(spark):
+    trips = [(1, at(d, 8), at(d, 8, 10 + d), float(d % 4)) for d in range(1, 29)]
+    changed = [(t, a, b if a < at(20) else at(30), m) for t, a, b, m in trips]
+    schema = TRIP + ", trip_distance double"
+    one, other = ([r.estimated_minutes for r in estimate_minutes(spark.createDataFrame(x, schema), "2015-01-20").orderBy("tpep_pickup_datetime").collect()] for x in (trips, changed))
+    assert one == other and len(one) == 9
+    none_before = estimate_minutes(spark.createDataFrame(trips, schema), "2015-01-01")
+    assert {r.estimated_minutes for r in none_before.collect()} == {10.0}
