@@ -164,6 +164,21 @@ def test_demand_forecast_beats_naive_on_held_out_week(spark, small_dir):
     assert mae < naive_mae
 
 
+def test_sunday_after_the_data_is_like_earlier_sundays(spark, small_dir):
+    forecast = analytics.hourly_demand_forecast(spark, small_dir)
+    sunday = forecast.where("forecast_date = '2015-02-22'").agg(F.sum("forecast_pickups")).first()[0]
+    daily = cleaning.working_set(spark, small_dir).groupBy(F.to_date("tpep_pickup_datetime").alias("day")).count()
+    before = [r["count"] for r in daily.where("day IN ('2015-01-18', '2015-01-25', '2015-02-01', '2015-02-08')").collect()]
+    assert min(before) * 0.95 <= sunday <= max(before) * 1.05
+
+
+def test_clusters_are_not_zones_with_hardly_a_trip(spark, small_dir):
+    clusters = analytics.zone_hourly_clusters(spark, small_dir).toPandas().groupby("cluster").agg(zones=("zone", "size"), trips=("trips", "sum"))
+    assert len(clusters) == 5
+    assert (clusters.trips > 100).all()
+    assert clusters.zones.max() < 0.9 * clusters.zones.sum()
+
+
 def test_zone_clusters_assign_each_zone_to_its_nearest_centre(spark, small_dir):
     profiles = models.hourly_profiles(cleaning.working_set(spark, small_dir))
     clusters = models.cluster_profiles(profiles, k=4).toPandas()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.operators.medians import LayeredMedians
+from tripwright.operators.medians import LayeredMedians, distance_step
 
 #: Longer distances are meter faults in a city; they tell nothing about the time.
 LONGEST_MILES = 65.0
@@ -20,12 +20,10 @@ def minutes_between(start: str | Column, stop: str | Column) -> Column:
 
 def _with_known_at_start(trips: DataFrame) -> DataFrame:
     """``trips`` with the planned distance in steps that widen with it, the kind of day and the hour."""
-    miles = F.col("trip_distance")
-    usable = (miles > 0) & (miles <= LONGEST_MILES)
     pickup = F.col("tpep_pickup_datetime")
     return trips.withColumns(
         {
-            "_step": F.when(usable, F.round(F.log(miles + 0.5) * 12)).cast("int"),
+            "_step": distance_step(LONGEST_MILES),
             "_weekend": F.weekday(pickup) >= 5,
             "_hour": F.hour(pickup),
         }

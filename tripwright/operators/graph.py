@@ -109,7 +109,8 @@ def connected_components(
     smallest node label of each component (code-point order). Iterations are
     bounded by the component diameter. Returns ``node, component``.
     """
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    edges = _materialize(edges.select("src", "dst"))
+    links = edges.where(F.col("src") != F.col("dst"))
     both = _materialize(
         links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )

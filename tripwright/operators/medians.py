@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.operators.sketches import QUANTILE_ACCURACY
 from tripwright.sources.storage import new_job_folder
 
 #: A group's own median counts as much as its coarser group's once it has this many rows.
 BORROWED_ROWS = 20
 
 
+def distance_step(longest: float, miles: str = "trip_distance") -> Column:
+    """A distance as a whole number of steps, each about a twelfth longer than the last; NULL above ``longest`` miles or at 0 and less."""
+    usable = (F.col(miles) > 0) & (F.col(miles) <= longest)
+    return F.when(usable, F.round(F.log(F.col(miles) + 0.5) * 12)).cast("int")
+
+
 class LayeredMedians:
-    """The median of a value in ever finer groups, each drawn towards that of the next coarser one.
+    """The (approximate) median of a value in ever finer groups, each drawn towards that of the next coarser one.
 
     ``layers`` names the columns that each layer adds to the keys of the one before;
     the first layer is the median of all rows. All layers come from one pass over the
@@ -25,7 +32,7 @@ class LayeredMedians:
         learned = rows.select(*names, value.alias("_value")).where(F.col("_value").isNotNull())
         sets = [[F.col(c) for c in keys] for keys in self.keys]
         medians = learned.groupingSets(sets, *[F.col(c) for c in names]).agg(
-            F.grouping_id().alias("_layer"), F.median("_value").alias("_median"), F.count(F.lit(1)).alias("_rows")
+            F.grouping_id().alias("_layer"), F.percentile_approx("_value", 0.5, QUANTILE_ACCURACY).alias("_median"), F.count(F.lit(1)).alias("_rows")
         )
         path = new_job_folder(rows.sparkSession, "medians")
         medians.write.parquet(path)
