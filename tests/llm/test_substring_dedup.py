@@ -77,7 +77,6 @@ def test_empty_table(no_documents):
     assert remove_repeats(no_documents).count() == 0
 
 
-def test_places_survive_packing():
-    text, place = np.array([0, 0, 2, 2, 2]), np.array([3, 70_000, 0, 1, 9])
-    packed = [substring_dedup._packed_steps(text[:3], place[:3]), substring_dedup._packed_steps(text[3:], place[3:])]
-    assert substring_dedup._unpacked_steps(packed, np.array([2, 1, 2])).tolist() == place.tolist()
+def test_numbers_survive_packing():
+    numbers = np.array([0, 3, 70_000, 1, 2**31])
+    assert substring_dedup._unpacked(substring_dedup._packed(numbers)).tolist() == numbers.tolist()

@@ -6,8 +6,9 @@ are the index, and every window of that length, at any place, is looked up in it
 Hits are extended to all passages of ``width`` words around them; a passage that
 equals one of a smaller id is a repeat, and overlapping repeats are removed as one.
 
-Windows are looked up in buckets by their hash. A task sends each bucket one row
-with all its windows, so a window costs a few bytes and no text is moved.
+Windows are looked up in buckets by their hash. A batch of texts sends each bucket
+one row with all its windows, so a window costs a few bytes and no text is moved. A
+roster of the batch travels with them, by which the answers find their texts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,11 @@ LAST = 2**63 - 1
 #: Marks of a block window: some document has it in its index, and it was seen more than once.
 INDEXED, REPEATED = 1, 2
 
-#: Windows of one batch of texts that fall into one bucket: how many each row has, their places as steps, and their codes.
-QUESTIONS = "bucket int, settled boolean, orders binary, versions binary, counts binary, steps binary, codes binary"
+#: Windows of one batch of texts (``chunk``) that fall into one bucket: their places as steps, their codes and, by runs
+#: of one text, the order of the texts. Or the batch's roster: the key of each text and where its words start.
+QUESTIONS = """bucket int, chunk long, settled boolean, steps binary, codes binary, counts binary, orders binary,
+    places array<long>, versions array<long>, firsts array<int>"""
+ANSWERS = "chunk long, spots array<int>, places array<long>, versions array<long>, firsts array<int>"
 #: Places in the row that ``place`` and ``version`` name.
 SPOTS = "place long, version long, spots array<int>"
 
@@ -46,58 +51,78 @@ def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, place, size[text] - place
 
 
-def _packed_steps(text: np.ndarray, place: np.ndarray) -> bytes:
-    """Places as steps from the one before in the same text, with the like bytes of all steps together."""
-    steps = np.diff(place, prepend=0)
-    fresh = np.diff(text, prepend=-1) != 0
-    steps[fresh] = place[fresh]
+def _packed(steps: np.ndarray) -> bytes:
+    """Small whole numbers with the like bytes of all of them together, which compresses well."""
     return np.ascontiguousarray(steps.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
 
-def _unpacked_steps(parts: list[bytes], counts: np.ndarray) -> np.ndarray:
-    steps = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(4, -1).T).view("<u4").ravel() for p in parts]
-    way = np.cumsum(np.concatenate([np.zeros(1, np.int64), *steps]))
-    start = np.cumsum(counts) - counts
-    return way[1:] - np.repeat(way[start], counts)
+def _unpacked(part: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _questions(batch: pa.RecordBatch, text: np.ndarray, place: np.ndarray, bucket: np.ndarray, codes: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """The given windows in one row per bucket; without ``codes`` they are settled and only passed on."""
+def _batch_of(rows: list[dict], schema: str) -> pa.RecordBatch:
+    """``rows`` as a batch with the columns of ``schema``; missing values are NULL."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+    fields = [field.split() for field in schema.split(",")]
+    return pa.RecordBatch.from_arrays([pa.array([row.get(name) for row in rows], kinds[kind]) for name, kind in fields], [name for name, _ in fields])
+
+
+def _questions(
+    nth: int, batch: pa.RecordBatch, words: Words, bucket: np.ndarray, spots: np.ndarray, codes: np.ndarray, settled: np.ndarray, with_order: bool = False
+) -> pa.RecordBatch:
+    """The windows at ``spots`` of the task's ``nth`` batch in one row per bucket, then the ``settled`` ones and the roster, only to be passed on."""
+    chunk = (TaskContext.get().partitionId() << 32) + nth
     order = np.argsort(bucket, kind="stable")
-    text, place, bucket = text[order], place[order], bucket[order]
-    orders, versions = batch["place"].to_numpy(), batch["version"].to_numpy()
+    spots, codes, bucket = spots[order], codes[order], bucket[order]
     rows = []
     for k, start in zip(*np.unique(bucket, return_index=True)):
         part = slice(start, np.searchsorted(bucket, k, side="right"))
-        own, counts = np.unique(text[part], return_counts=True)
-        rows.append(
-            (int(k), codes is None, orders[own].tobytes(), versions[own].tobytes(), counts.astype("<u4").tobytes(),
-             _packed_steps(text[part], place[part]), b"" if codes is None else codes[order[part]].tobytes())
-        )
-    names = [c.split()[0] for c in QUESTIONS.split(", ")]
-    types = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
-    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+        row = {"bucket": int(k), "chunk": chunk, "settled": False, "steps": _packed(np.diff(spots[part], prepend=0)), "codes": codes[part].tobytes()}
+        if with_order:
+            text = np.searchsorted(words.first, spots[part], side="right") - 1
+            runs = np.flatnonzero(np.diff(text, prepend=-1))
+            row |= {"counts": _packed(np.diff(runs, append=len(text))), "orders": batch["place"].to_numpy()[text[runs]].tobytes()}
+        rows.append(row)
+    roster = {c + "s": batch[c].to_numpy() for c in ("place", "version")} | {"firsts": words.first[:-1]}
+    rows.append({"bucket": rows[0]["bucket"] if rows else 0, "chunk": chunk, "settled": True, "steps": _packed(np.diff(settled, prepend=0)), **roster})
+    return _batch_of(rows, QUESTIONS)
 
 
-def _answers(questions: DataFrame, hit: Callable[[np.ndarray, np.ndarray], np.ndarray], code_type: type) -> DataFrame:
-    """The places of all settled windows and of those that are a ``hit`` by the codes and rows of their bucket."""
+def _answers(questions: DataFrame, hit: Callable[[np.ndarray, np.ndarray | None], np.ndarray], code_type: type) -> DataFrame:
+    """The places of all settled windows and of those that are a ``hit`` by the codes and texts of their bucket."""
 
     def answer(table: pa.Table) -> pa.Table:
-        found = []
-        for settled in (True, False):
-            part = table.filter(pc.equal(table["settled"], settled))
-            orders, versions, counts, codes = (
-                np.frombuffer(b"".join(part[c].to_pylist()), t) for c, t in (("orders", np.int64), ("versions", np.int64), ("counts", "<u4"), ("codes", code_type))
-            )
-            counts = counts.astype(np.int64)
-            spots, row = _unpacked_steps(part["steps"].to_pylist(), counts), np.repeat(np.arange(len(counts)), counts)
-            keep = np.ones(len(row), bool) if settled else hit(codes, orders[row])
-            own, many = np.unique(row[keep], return_counts=True)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(many)), pa.int32()), pa.array(spots[keep], pa.int32()))
-            found.append(pa.table([pa.array(orders[own]), pa.array(versions[own]), lists], ["place", "version", "spots"]))
-        return pa.concat_tables(found)
-
-    found = questions.groupBy("bucket").applyInArrow(answer, SPOTS)
+        asked = table.filter(pc.invert(table["settled"]))
+        spots = [np.cumsum(_unpacked(p)) for p in asked["steps"].to_pylist()]
+        codes = np.frombuffer(b"".join(asked["codes"].to_pylist()), code_type)
+        orders = None
+        if asked["orders"].null_count < asked.num_rows:
+            counts = np.concatenate([_unpacked(p) for p in asked["counts"].to_pylist()])
+            orders = np.repeat(np.frombuffer(b"".join(asked["orders"].to_pylist()), np.int64), counts)
+        keep = hit(codes, orders) if len(codes) else np.zeros(0, bool)
+        rows, done = [], 0
+        for chunk, own in zip(asked["chunk"].to_pylist(), spots):
+            found = own[keep[done : done + len(own)]]
+            done += len(own)
+            if len(found):
+                rows.append({"chunk": chunk, "spots": found})
+        for row in table.filter(table["settled"]).select(["chunk", "steps", "places", "versions", "firsts"]).to_pylist():
+            rows.append(row | {"spots": np.cumsum(_unpacked(row["steps"]))})
+        return pa.Table.from_batches([_batch_of(rows, ANSWERS)])
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                spots, places, versions, firsts = (batch[c][k].values.to_numpy(zero_copy_only=False) for c in ("spots", "places", "versions", "firsts"))
+                spots = np.sort(spots).astype(np.int64)
+                text = np.searchsorted(firsts, spots, side="right") - 1
+                own, many = np.unique(text, return_counts=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(many)), pa.int32()), pa.array(spots - firsts[text], pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(places[own]), pa.array(versions[own]), lists], ["place", "version", "spots"])
+
+    found = questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+    roster = [F.first(c, ignorenulls=True).alias(c) for c in ("places", "versions", "firsts")]
+    found = found.groupBy("chunk").agg(F.flatten(F.collect_list("spots")).alias("spots"), *roster).mapInArrow(deal, SPOTS)
     return found.groupBy("place", "version").agg(F.flatten(F.collect_list("spots")).alias("spots"))
 
 
@@ -110,7 +135,7 @@ def _anchors(rows: DataFrame, width: int, buckets: int) -> DataFrame:
     block = (width + 1) // 2
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(small_batches(batches, "text")):
+        for nth, batch in enumerate(small_batches(batches, "text")):
             words = split_words(batch["text"], as_written=True)
             text, place, left = _places(words)
             starts = np.flatnonzero(left >= block)
@@ -121,11 +146,9 @@ def _anchors(rows: DataFrame, width: int, buckets: int) -> DataFrame:
             marks = np.where(indexed, INDEXED, 0) + np.where(many > 1, REPEATED, 0)
             sent = np.sort(first)
             code = (codes[sent] & np.uint64(0xFFFFFFFC)).astype("<u4") | marks[same[sent]].astype("<u4")
-            yield from _questions(batch, text[starts[sent]], place[starts[sent]], _bucket(codes[sent], buckets), code)
-            repeated = starts[many[same] > 1]
-            yield from _questions(batch, text[repeated], place[repeated], np.full(len(repeated), k % buckets), None)
+            yield _questions(nth, batch, words, _bucket(codes[sent], buckets), starts[sent], code, starts[many[same] > 1])
 
-    def hit(codes: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def hit(codes: np.ndarray, _: np.ndarray | None) -> np.ndarray:
         same, many = np.unique(codes >> 2, return_inverse=True, return_counts=True)[1:]
         indexed = np.bincount(same, codes & INDEXED, len(many)) > 0
         repeated = (many > 1) | (np.bincount(same, codes & REPEATED, len(many)) > 0)
@@ -139,7 +162,7 @@ def _repeats(rows: DataFrame, width: int, buckets: int) -> DataFrame:
     reach = width - (width + 1) // 2 + 1
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(small_batches(batches, "text")):
+        for nth, batch in enumerate(small_batches(batches, "text")):
             words = split_words(batch["text"], as_written=True)
             text, place, left = _places(words)
             near = _marked(words, batch["spots"], range(1 - reach, 1))
@@ -153,9 +176,7 @@ def _repeats(rows: DataFrame, width: int, buckets: int) -> DataFrame:
             # the smallest id of the batch asks for a passage; the others know that they repeat it
             orders = batch["place"].to_numpy()[text[starts]]
             later = _after_first(codes, orders)
-            ask, settled = np.flatnonzero(~later), starts[later]
-            yield from _questions(batch, text[starts[ask]], place[starts[ask]], bucket[ask], codes[ask])
-            yield from _questions(batch, text[settled], place[settled], np.full(len(settled), k % buckets), None)
+            yield _questions(nth, batch, words, bucket[~later], starts[~later], codes[~later], starts[later], with_order=True)
 
     return _answers(rows.mapInArrow(extend, QUESTIONS), _after_first, np.uint64)
 
