@@ -27,6 +27,8 @@ from tripwright.llm.words import mixed, split_words
 
 BACKOFF = 0.4
 CHUNK_BYTES = 12_000_000
+#: A gram's place in its chunk, or the texts of a chunk that hold it, in the low bits of a number with the chunk or the count above.
+SPOT_BITS = 28
 #: Stands before the first word of a text.
 START = 0
 
@@ -98,7 +100,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             words = split_words(batch["text"])
             known, codes = np.unique(words.hashes().view(np.int64), return_inverse=True)
             lists = [batch["id"], pa.array(np.diff(words.first).astype(np.int32)), pa.array(known), pa.array(codes.astype(np.int32))]
-            chunk = pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64())
+            chunk = pa.array([(TaskContext.get().partitionId() << 12) + k], pa.int64())
             yield pa.RecordBatch.from_arrays([chunk, *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]], chunk_schema.names)
 
     def read(batch: pa.RecordBatch, row: int) -> Chunk:
@@ -108,8 +110,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for row in range(batch.num_rows):
                 grams, times, texts = read(batch, row).grams()
-                columns = [pa.array(np.full(len(grams), batch["chunk"][row].as_py())), pa.array(np.arange(len(grams), dtype=np.int32)), pa.array(grams)]
-                found = pa.RecordBatch.from_arrays([*columns, pa.array(times), pa.array(texts)], ["chunk", "spot", "gram", "n", "texts"])
+                spots = (batch["chunk"][row].as_py() << SPOT_BITS) + np.arange(len(grams))
+                found = pa.RecordBatch.from_arrays([pa.array(grams), pa.array(spots), pa.array((times << SPOT_BITS) + texts)], ["gram", "spot", "seen"])
                 yield from (found.slice(start, 100_000) for start in range(0, len(grams), 100_000))
 
     chunks = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(number, chunk_schema), "word-chunks")
@@ -117,9 +119,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total, starts = sizes["total"] or 1, sizes["starts"]
 
     # dealt out once by their hash; a gram has at most one row per chunk
-    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "chunk long, spot int, gram long, n long, texts long").repartition("gram")
-    counts = grams.groupBy("gram").agg(F.sum("n").alias("count"), F.sum("texts").alias("_texts")).where(F.col("_texts") > 1).select("gram", "count")
-    answers = grams.join(counts, "gram").groupBy("chunk").agg(F.collect_list(F.struct("spot", "count")).alias("_known"))
+    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "gram long, spot long, seen long").repartition("gram")
+    low = 2**SPOT_BITS - 1
+    times, texts = F.shiftright("seen", SPOT_BITS), F.col("seen").bitwiseAND(F.lit(low))
+    counts = grams.groupBy("gram").agg(F.sum(times).alias("count"), F.sum(texts).alias("_texts")).where(F.col("_texts") > 1).select("gram", "count")
+    known = grams.join(counts, "gram").select(F.shiftright("spot", SPOT_BITS).alias("chunk"), F.col("spot").bitwiseAND(F.lit(low)).cast("int").alias("spot"), "count")
+    answers = known.groupBy("chunk").agg(F.collect_list(F.struct("spot", "count")).alias("_known"))
     answers = written(answers.select("chunk", F.col("_known.spot").alias("spots"), F.col("_known.count").alias("counts")), "gram-counts")
     scored_schema = T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()), T.StructField("total", T.DoubleType())])
 
