@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,12 +118,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("starts")).first()
     total, starts = sizes["total"] or 1, sizes["starts"]
 
-    # dealt out once by their hash; a gram has at most one row per chunk
-    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "gram long, spot long, seen long").repartition("gram")
+    # the count table and the rows that ask for it share one exchange; a gram has at most one row per chunk
+    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "gram long, spot long, seen long")
     low = 2**SPOT_BITS - 1
     times, texts = F.shiftright("seen", SPOT_BITS), F.col("seen").bitwiseAND(F.lit(low))
-    counts = grams.groupBy("gram").agg(F.sum(times).alias("count"), F.sum(texts).alias("_texts")).where(F.col("_texts") > 1).select("gram", "count")
-    known = grams.join(counts, "gram").select(F.shiftright("spot", SPOT_BITS).alias("chunk"), F.col("spot").bitwiseAND(F.lit(low)).cast("int").alias("spot"), "count")
+    same = Window.partitionBy("gram")
+    counted = grams.select("spot", F.sum(times).over(same).alias("count"), F.sum(texts).over(same).alias("_texts")).where(F.col("_texts") > 1)
+    known = counted.select(F.shiftright("spot", SPOT_BITS).alias("chunk"), F.col("spot").bitwiseAND(F.lit(low)).cast("int").alias("spot"), "count")
     answers = known.groupBy("chunk").agg(F.collect_list(F.struct("spot", "count")).alias("_known"))
     answers = written(answers.select("chunk", F.col("_known.spot").alias("spots"), F.col("_known.count").alias("counts")), "gram-counts")
     scored_schema = T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()), T.StructField("total", T.DoubleType())])
