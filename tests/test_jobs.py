@@ -17,7 +17,7 @@ from tripwright.plans.pipeline import load
 from tripwright.sources.erasure import erasure_ids
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.files import TripInputs
-from tripwright.sources.versioned import VersionedTable
+from tripwright.sources.partitions import BatchCounts, TripBuckets
 
 from conftest import same_rows
 
@@ -114,56 +114,56 @@ def test_erased_table_and_incremental_erasure_agree(spark, small_dir):
 def test_incremental_erasure_applies_each_request_once(spark, small_dir):
     frames = load(spark, small_dir)
     table = tables.erased_trip_table(spark, os.path.join(tempfile.mkdtemp(prefix="erase-"), "t"))
-    assert tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests) == 1
-    assert tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests) is None
-    logged = table.applied().distinct().count()
-    assert logged == frames.erasure_requests.count()
+    assert tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests)
+    assert not tables.apply_new_erasure_requests(table, frames.trips, frames.erasure_requests)
+    assert table.applied().count() == frames.erasure_requests.count()
 
 
-def test_incremental_erasure_rewrites_only_touched_buckets(spark, small_dir):
-    frames = load(spark, small_dir)
-    root = os.path.join(tempfile.mkdtemp(prefix="erase-buckets-"), "t")
-    table = tables.erased_trip_table(spark, root)
-    requests = frames.erasure_requests.orderBy("request_id")
-    first = requests.where("request_id % 2 = 0")
-    tables.apply_new_erasure_requests(table, frames.trips, first)
-    version = tables.apply_new_erasure_requests(table, frames.trips, requests)
-    holders = table.manifest.read().groupBy("version").count().collect()
-    if version is not None and table.manifest.head()[1] == version:
-        # The second version holds only the buckets of the newly erased taxis.
-        assert {r.version for r in holders} <= {1, version}
-        assert sum(r["count"] for r in holders if r.version == version) < table.buckets
-    assert tables_equal(table.read(), tables.erase_trips_table(spark, small_dir)).first()["equal"]
+def _files(root):
+    return {f: os.path.getmtime(f) for f in glob.glob(os.path.join(root, "**", "*.parquet"), recursive=True) if os.path.isfile(f)}
 
 
 def _stored_taxis(spark, root):
-    """The taxi ids in every trip file under ``root``, whether it belongs to the table or not."""
-    files = glob.glob(os.path.join(root, "data", "**", "*.parquet"), recursive=True)
-    return {r.taxi_id for r in spark.read.parquet(*[f for f in files if os.path.isfile(f)]).select("taxi_id").distinct().collect()}
+    """The taxi ids in every file under ``root`` that has some."""
+    trips = [f for f in _files(root) if "/applied/" not in f]
+    return {r.taxi_id for r in spark.read.parquet(*trips).select("taxi_id").distinct().collect()}
 
 
-def test_no_file_keeps_trips_of_erased_taxis(spark, small_dir, monkeypatch):
+def test_erased_taxis_leave_no_file_also_after_a_stop(spark, small_dir, monkeypatch):
     frames = load(spark, small_dir)
     root = os.path.join(tempfile.mkdtemp(prefix="erase-files-"), "t")
-    table = tables.erased_trip_table(spark, root)
     # made-up requests for taxis that have trips
     taxis = [r.taxi_id for r in frames.trips.where("taxi_id IS NOT NULL").select("taxi_id").distinct().orderBy("taxi_id").limit(3).collect()]
     requests = spark.createDataFrame([(i, str(t)) for i, t in enumerate(taxis)], "request_id long, taxi_id string")
+    table = tables.erased_trip_table(spark, root)
     tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 0"))
+    before = _files(f"{root}/trips")
     tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 1"))
+    after = _files(f"{root}/trips")
     assert not _stored_taxis(spark, root) & set(taxis[:2])
+    assert len(set(before) - set(after)) <= 2 < len(set(before) & set(after))  # one partition is rewritten
 
-    # stopped between the commit and the deletion: the next call deletes
+    # stopped after the staging table was written: whoever opens the table next ends the step
     with monkeypatch.context() as stopped:
-        stopped.setattr(type(table), "_delete_replaced", lambda self: None)
-        tables.apply_new_erasure_requests(table, frames.trips, requests.where("request_id = 2"))
-    assert taxis[2] in _stored_taxis(spark, root)
-    # another object deletes nothing that it did not write, but names it
-    assert tables.erased_trip_table(spark, root).replaced_folders()
-    later = spark.createDataFrame([(9, "not a number")], "request_id long, taxi_id string")
-    tables.apply_new_erasure_requests(table, frames.trips, later)
+        stopped.setattr(TripBuckets, "_publish", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.apply_new_erasure_requests(table, frames.trips, requests)
+    reopened = tables.erased_trip_table(spark, root)
     assert not _stored_taxis(spark, root) & set(taxis)
-    assert not table.replaced_folders()
+    assert tables.apply_new_erasure_requests(reopened, frames.trips, requests)
+    left = frames.trips.where(~F.coalesce(F.col("taxi_id").isin(taxis), F.lit(False)))
+    assert tables_equal(reopened.read(), left).first()["equal"]
+
+
+def test_a_partition_can_lose_all_its_taxis(spark):
+    schema = "taxi_id int, trip_distance double"
+    trips = spark.createDataFrame([(i, 1.0) for i in range(20)], schema)
+    root = tempfile.mkdtemp(prefix="erase-all-") + "/t"
+    table = TripBuckets(spark, root, trips.schema, buckets=4)
+    requests = spark.createDataFrame([(i, str(i)) for i in range(20)], "request_id long, taxi_id string")
+    tables.apply_new_erasure_requests(table, trips, requests.where("request_id = 0"))
+    tables.apply_new_erasure_requests(table, trips, requests)
+    assert table.read().count() == 0
 
 
 def test_report_job_reads_csv_requests_and_lookup(spark, tiny_dir):
@@ -201,15 +201,13 @@ def test_written_table_with_an_erased_taxi_is_refused(spark, monkeypatch):
         tables.write_erased_trips(spark, trips, requests, os.path.join(tempfile.mkdtemp(prefix="refused-"), "t"))
 
 
-def test_upsert_is_idempotent(spark):
-    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"))
+def test_a_batch_counts_once_however_often_it_comes(spark):
     a = spark.createDataFrame([("d1", "00", 2), ("d1", "01", 1)], "pickup_date string, hour_of_day string, trips long")
-    b = spark.createDataFrame([("d1", "01", 5), ("d2", "00", 1)], "pickup_date string, hour_of_day string, trips long")
-    keys = ["pickup_date", "hour_of_day"]
-    tables.upsert_batch(table, "a", a, keys, "trips")
-    tables.upsert_batch(table, "b", b, keys, "trips")
-    assert tables.upsert_batch(table, "b", b, keys, "trips") is None
-    assert sorted(map(tuple, table.read().collect())) == [("d1", "00", 2), ("d1", "01", 6), ("d2", "00", 1)]
+    b = spark.createDataFrame([("d1", "01", 5), ("d2", "00", 1)], a.schema)
+    table = BatchCounts(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), a.schema, ["pickup_date", "hour_of_day"])
+    for name, batch in (("a", a), ("b", b), ("b", b), ("none", a.limit(0))):
+        table.put(name, batch)
+    assert sorted(map(tuple, table.total().collect())) == [("d1", "00", 2), ("d1", "01", 6), ("d2", "00", 1)]
 
 
 def test_upsert_date_hour_counts_equals_direct_counts(spark, small_dir):

@@ -1,11 +1,8 @@
-"""One-pass pre-aggregation of the working set, and the reports derived from it.
+"""The reports by place and hour, rolled up from counts and sums.
 
-The report job needs six aggregates of the working set. Rather than keep the
-working set itself (seven columns of most trips) for six scans, it is reduced
-once to a trip cube: one row per (pickup zone and borough, dropoff zone and
-borough, date, hour) with trip counts and fare and distance sums. Its size is
-bounded by the zone pairs that occur times the hours of the period, whatever
-the number of trips, and every report is an exact roll-up of it.
+They take rows with ``trips``, the sums ``fare_sum`` and ``distance_sum`` and the number
+of values in each (``fare_n``, ``distance_n``), grouped at least as finely as the
+report (see ``operators.summary``). Every report is exact, however many trips there are.
 """
 
 from __future__ import annotations
@@ -13,35 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.columns import hour_of_day, pickup_date
-
-CUBE_KEYS = [
-    "pickup_zone",
-    "pickup_borough",
-    "dropoff_zone",
-    "dropoff_borough",
-    "pickup_date",
-    "hour_of_day",
-]
-
-
-def trip_cube(working_set: DataFrame) -> DataFrame:
-    """Counts and sums of the working set per cube key."""
-    return working_set.groupBy(
-        "pickup_zone",
-        "pickup_borough",
-        "dropoff_zone",
-        "dropoff_borough",
-        pickup_date().alias("pickup_date"),
-        hour_of_day().alias("hour_of_day"),
-    ).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-        F.sum("trip_distance").alias("distance_sum"),
-        F.count("trip_distance").alias("distance_n"),
-    )
-
 
 def _trips():
     return F.sum("trips").cast("long")
@@ -51,12 +19,12 @@ def _mean(total: str, n: str):
     return F.try_divide(F.sum(total), F.sum(n).cast("double"))
 
 
-def pickups_by(cube: DataFrame, by: str, label: str = "zone") -> DataFrame:
+def pickups_by(counts: DataFrame, by: str, label: str = "zone") -> DataFrame:
     """Pickups per pickup zone or borough."""
-    return cube.groupBy(F.col(by).alias(label)).agg(_trips().alias("number_of_pickups"))
+    return counts.groupBy(F.col(by).alias(label)).agg(_trips().alias("number_of_pickups"))
 
 
-def dropoff_stats(cube: DataFrame, by: str, label: str, with_count: bool) -> DataFrame:
+def dropoff_stats(counts: DataFrame, by: str, label: str, with_count: bool) -> DataFrame:
     """Mean fare and distance per dropoff zone or borough, optionally with a count."""
     aggs = [
         _mean("fare_sum", "fare_n").alias("average_total_fare"),
@@ -64,19 +32,19 @@ def dropoff_stats(cube: DataFrame, by: str, label: str, with_count: bool) -> Dat
     ]
     if with_count:
         aggs.insert(0, _trips().alias("number_of_dropoffs"))
-    return cube.groupBy(F.col(by).alias(label)).agg(*aggs)
+    return counts.groupBy(F.col(by).alias(label)).agg(*aggs)
 
 
-def top_destinations(cube: DataFrame, k: int = 5) -> DataFrame:
+def top_destinations(counts: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent dropoff zones per pickup zone, ranked without ties."""
-    routes = cube.groupBy("pickup_zone", "dropoff_zone").agg(_trips().alias("number_of_dropoffs"))
+    routes = counts.groupBy("pickup_zone", "dropoff_zone").agg(_trips().alias("number_of_dropoffs"))
     w = Window.partitionBy("pickup_zone").orderBy(F.desc("number_of_dropoffs"), F.asc("dropoff_zone"))
     return routes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def trips_per_hour(cube: DataFrame) -> DataFrame:
-    """Average trips per hour of day over the calendar-day span of the cube."""
-    hourly = cube.groupBy("hour_of_day").agg(
+def trips_per_hour(counts: DataFrame) -> DataFrame:
+    """Average trips per hour of day over the calendar-day span of the counts."""
+    hourly = counts.groupBy("hour_of_day").agg(
         _trips().alias("_trips"), F.min("pickup_date").alias("_first"), F.max("pickup_date").alias("_last")
     )
     # At most 24 hourly rows reach this window.

@@ -109,11 +109,15 @@ def _grouping_id(part: str) -> int:
     return int("".join("0" if key in PARTS[part] else "1" for key in KEYS), 2)
 
 
+def combined(summaries: DataFrame) -> DataFrame:
+    """One summary of all trips from the rows of several."""
+    return summaries.groupBy("part", *KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]).where(F.col("trips") > 0)
+
+
 def without(summary: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """``summary`` after the trips of ``withdrawn``, a part of its trips, have been taken out; both with exact sums."""
     negative = withdrawn.select("part", *KEYS, *[(-F.col(m)).alias(m) for m in MEASURES])
-    left = summary.unionByName(negative).groupBy("part", *KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    return left.where(F.col("trips") > 0)
+    return combined(summary.unionByName(negative))
 
 
 def reports_of(summary: DataFrame, k: int = 5) -> dict[str, DataFrame]:

@@ -20,10 +20,9 @@ from tripwright.plans.pipeline import WORKING_SET_COLUMNS, load, working_set_of
 from tripwright.plans.reports import dropoffs_by_zone, dropoffs_by_zone_counted, fare_by_distance
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
 from tripwright.sources.erasure import erasure_id_keys
+from tripwright.sources.partitions import BatchCounts, TripBuckets
 from tripwright.sources.storage import new_job_folder
-from tripwright.sources.bucketed import BucketedTripTable, taxi_bucket
 from tripwright.sources.trips import TRIP_SCHEMA
-from tripwright.sources.versioned import VersionedTable
 from tripwright.sources.zones import ZONE_SCHEMA
 
 
@@ -63,38 +62,33 @@ def erase_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_erased_trips(spark, frames.trips, frames.erasure_requests, new_job_folder(spark, "erased_trips"))
 
 
-def apply_new_erasure_requests(
-    table: BucketedTripTable, source_trips: DataFrame, requests: DataFrame
-) -> int | None:
-    """Apply the requests the table's log does not name yet; return the new version.
+def apply_new_erasure_requests(table: TripBuckets, source_trips: DataFrame, requests: DataFrame) -> bool:
+    """Apply the requests that the table hasn't recorded yet; return whether there were any.
 
-    The first call builds the table from ``source_trips`` without the trips of
-    the requested taxis. Later calls rewrite only the taxi buckets that hold a
-    newly erased taxi; when the new ids match no remaining trip, only the log
-    advances. Requests are logged by ``request_id``, so a rerun, also after a
-    stop, applies nothing twice.
+    The first call builds the table from ``source_trips`` without the trips of the
+    requested taxis. Later calls rewrite only the partitions that hold a newly erased
+    taxi. Requests are recorded once their taxis are gone; after a stop before that
+    they are applied again, which changes nothing.
     """
-    applied = table.applied().select(F.col("batch").cast("long").alias("request_id"))
-    new = requests.join(applied, "request_id", "left_anti")
+    new = requests.join(table.applied(), "request_id", "left_anti")
     if new.limit(1).count() == 0:
-        return None
+        return False
     ids = erasure_id_keys(new)
-    batches = new.select("request_id")
     if not table.exists():
-        return table.create(erase_taxis(source_trips, ids, size_bound=new), batches, source_trips.count())
-    # Distinct buckets of the new ids: at most the bucket count, fetched as a list.
-    buckets = sorted(
-        r["b"] for r in ids.select(taxi_bucket(buckets=table.buckets).alias("b")).distinct().collect()
-    )
-    current = table.read(buckets) if buckets else None
-    if current is None or not holds_erased_trips(current, ids):
-        return table.log_only(batches)
-    return table.rewrite_buckets(buckets, erase_taxis(current, ids, size_bound=new), batches)
-
-
-def erased_trip_table(spark: SparkSession, root: str) -> BucketedTripTable:
+        table.create(erase_taxis(source_trips, ids, size_bound=new))
+    else:
+        # at most as many as the table has partitions
+        buckets = [r["b"] for r in ids.select(table.bucket().alias("b")).distinct().collect()]
+        current = table.read_buckets(buckets)
+        if holds_erased_trips(current, ids):
+            table.replace(buckets, erase_taxis(current, ids, size_bound=new))
+    table.record(new)
+    return True
+
+
+def erased_trip_table(spark: SparkSession, root: str) -> TripBuckets:
     """The erased trip table kept under ``root``."""
-    return BucketedTripTable(spark, root, TRIP_SCHEMA)
+    return TripBuckets(spark, root, TRIP_SCHEMA)
 
 
 def erasure_incremental(
@@ -111,39 +105,18 @@ def erasure_incremental(
     return table.read()
 
 
-def merge_counts(target: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Upsert: add ``value`` of keys present in both, insert new keys, keep the rest."""
-    return (
-        target.select(*keys, value)
-        .unionByName(batch.select(*keys, value))
-        .groupBy(*keys)
-        .agg(F.sum(value).cast("long").alias(value))
-    )
-
-
-def upsert_batch(table: VersionedTable, batch_name: str, counts: DataFrame, keys: list[str], value: str) -> int | None:
-    """Merge one named batch of counts into the table, once."""
-    if not table.exists():
-        return table.commit(counts, counts.sparkSession.range(1).select(F.lit(batch_name)))
-    if table.applied(batch_name):
-        return None
-    merged = merge_counts(table.read(), counts, keys, value)
-    return table.commit(merged, counts.sparkSession.range(1).select(F.lit(batch_name)))
-
-
 def upsert_date_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per date and hour kept current by merging batches: vendor 1 creates
     the table, the other vendors' trips are merged in, and merging them again
     changes nothing."""
     ws = working_set_of(load(spark, data_dir), extra_columns=("vendor_id",))
-    first = ws.where(F.col("vendor_id").eqNullSafe(1))
-    rest = ws.where(~F.col("vendor_id").eqNullSafe(1))
-    keys = ["pickup_date", "hour_of_day"]
-    table = VersionedTable(spark, new_job_folder(spark, "date_hour_counts"))
-    upsert_batch(table, "vendor_id=1", R.trips_by_date_hour(first), keys, "trips")
-    upsert_batch(table, "vendor_id!=1", R.trips_by_date_hour(rest), keys, "trips")
-    upsert_batch(table, "vendor_id!=1", R.trips_by_date_hour(rest), keys, "trips")
-    return table.read()
+    first = R.trips_by_date_hour(ws.where(F.col("vendor_id").eqNullSafe(1)))
+    rest = R.trips_by_date_hour(ws.where(~F.col("vendor_id").eqNullSafe(1)))
+    table = BatchCounts(spark, new_job_folder(spark, "date_hour_counts"), first.schema, ["pickup_date", "hour_of_day"])
+    table.put("vendor 1", first)
+    table.put("other vendors", rest)
+    table.put("other vendors", rest)
+    return table.total()
 
 
 WORKING_SET_BY_DATE_SCHEMA = T.StructType(

@@ -26,16 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.functions.columns import distance_bin, hour_of_day, pickup_date
+from tripwright.functions.columns import hour_of_day, pickup_date
 from tripwright.operators import reports as R
-from tripwright.operators import rollup
 from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.filters import filter_distance_cap, filter_fully_geocoded
 from tripwright.operators.geocode import geocode_trips
+from tripwright.operators.joins import have_at_most
+from tripwright.operators.summary import KEYS, trip_summary
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, CleaningRules, in_period_with_distance
-from tripwright.plans.report_job import REPORT_SCHEMAS, run_side_by_side
+from tripwright.plans.report_job import publish, published
 from tripwright.plans.tables import apply_new_erasure_requests, erased_trip_table
-from tripwright.sources.csv import read_csv_typed, write_single_csv
 from tripwright.sources.erasure import (
     erasure_id_keys,
     erasure_ids,
@@ -43,11 +43,10 @@ from tripwright.sources.erasure import (
     rejected_erasure_requests,
 )
 from tripwright.sources.files import TripInputs
+from tripwright.sources.partitions import BatchCounts
 from tripwright.sources.storage import new_job_folder
 from tripwright.sources.trips import TRIP_SCHEMA
-from tripwright.sources.versioned import VersionedTable
 from tripwright.sources.zones import read_zone_cells, zone_lookup
-from tripwright.streaming.sinks import add_counts, replace_rows, upsert_rows
 
 ERASURE_REQUEST_SCHEMA = T.StructType(
     [
@@ -164,24 +163,27 @@ def run_stream_counts(
     max_files_per_trigger: int | None = None,
     then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Running row counts of the working set per key, kept in a versioned table.
+    """Running row counts of the working set per key.
 
-    Rows count however late they arrive. ``then`` is called after every
+    Each micro-batch keeps its own counts, so a batch costs the same however long the
+    stream has run. Rows count however late they arrive. ``then`` is called after every
     micro-batch with the whole table and the batch id, also when a batch is
     repeated after a restart.
     """
     trips = read_file_stream(spark, trip_folder, TRIP_SCHEMA, name_glob, max_files_per_trigger)
     ws = streaming_working_set(trips, erasure_requests, zone_cells)
-    counts = ws.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    table = VersionedTable(spark, table_root)
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+
+    table = BatchCounts(spark, table_root, count(ws).schema, key_names)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(table, batch, key_names, batch_id)
+        table.put(batch_id, count(batch))
         if then:
-            then(table.read(), batch_id)
+            then(table.total(), batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return table.read()
+    _run(ws.writeStream.foreachBatch(sink), checkpoint)
+    return table.total()
 
 
 def stream_pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +258,16 @@ def run_stream_top_destinations(
 ) -> DataFrame:
     """Route counts kept by a stream; after each micro-batch the top ``k``
     destinations of every pickup zone are rewritten from them."""
-    top = VersionedTable(spark, f"{root}/top")
 
     def rank(routes: DataFrame, batch_id: int) -> None:
-        replace_rows(top, R.rank_destinations(routes).where(F.col("rank") <= k), batch_id)
+        R.rank_destinations(routes).where(F.col("rank") <= k).write.mode("overwrite").parquet(f"{root}/top")
 
     run_stream_counts(
         spark, trip_folder, erasure_requests, zone_cells, ["pickup_zone", "dropoff_zone"],
         ["pickup_zone", "dropoff_zone"], "number_of_dropoffs", f"{root}/routes", f"{root}/checkpoint",
         name_glob, max_files_per_trigger, rank,
     )
-    return top.read()
+    return spark.read.parquet(f"{root}/top")
 
 
 def stream_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,19 +324,6 @@ def stream_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the report job --------------------------------------------------------------------
 
-BIN_KEYS = ["trip_distance"]
-BIN_MEASURES = ["number_of_trips", "fare_sum", "fare_n"]
-CUBE_MEASURES = ["trips", "fare_sum", "fare_n", "distance_sum", "distance_n"]
-
-
-def _fare_bins(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(distance_bin().alias("trip_distance")).agg(
-        F.count(F.lit(1)).alias("number_of_trips"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-    )
-
-
 def run_stream_report_job(
     spark: SparkSession,
     trip_folder: str,
@@ -349,52 +337,29 @@ def run_stream_report_job(
 ) -> DataFrame:
     """Keep the seven reports current from a stream of trip files.
 
-    Each micro-batch is cleaned and reduced to fare-bin totals and a trip cube,
-    which are added to running tables (once per batch id); then every report is
-    rolled up from the running tables and rewritten as one CSV file. Returns
-    ``report, rows`` read back from the files after the last batch.
+    Each micro-batch is read once into a summary of its clean trips, which is kept in
+    a partition of its own; then the reports are published from the sum of all
+    summaries. Returns ``report, rows`` read back from the files after the last batch.
     """
-    bins_table = VersionedTable(spark, f"{state_root}/fare_bins")
-    cube_table = VersionedTable(spark, f"{state_root}/cube")
-    ids = erasure_ids(erasure_requests)
-    lookup = zone_lookup(zone_cells)
-    base = output_base.rstrip("/")
-
-    def publish() -> None:
-        bins = bins_table.read()
-        cube = cube_table.read()
-        reports = {
-            "insight_1": bins.select(
-                "trip_distance",
-                F.try_divide(F.col("fare_sum"), F.col("fare_n").cast("double")).alias("average_total_fare"),
-                F.col("number_of_trips").cast("long").alias("number_of_trips"),
-            ),
-            "insight_2": rollup.pickups_by(cube, "pickup_zone"),
-            "insight_3": rollup.pickups_by(cube, "pickup_borough"),
-            "insight_4": rollup.dropoff_stats(cube, "dropoff_zone", "zone", with_count=False),
-            "insight_5": rollup.dropoff_stats(cube, "dropoff_borough", "borough", with_count=True),
-            "insight_6": rollup.top_destinations(cube),
-            "insight_7": rollup.trips_per_hour(cube),
-        }
-        run_side_by_side(
-            {name: functools.partial(write_single_csv, report, f"{base}/{name}") for name, report in reports.items()}
-        )
+    ids, lookup = erasure_ids(erasure_requests), zone_lookup(zone_cells)
+    ids_small, lookup_small = have_at_most([erasure_requests, zone_cells], rules.max_broadcast_rows)
+
+    def summarise(trips: DataFrame) -> DataFrame:
+        clean = erase_taxis(in_period_with_distance(trips, rules), ids, broadcast=ids_small)
+        return trip_summary(clean, lookup, ids, rules.cap, False, lookup_small, ids_small)
+
+    schema = summarise(spark.createDataFrame([], TRIP_SCHEMA)).schema
+    kept = BatchCounts(spark, f"{state_root}/summaries", schema, ["part", *KEYS])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clean = erase_taxis(in_period_with_distance(batch, rules), ids, max_broadcast_rows=rules.max_broadcast_rows)
-        labelled = geocode_trips(filter_distance_cap(clean, rules.cap), lookup, rules.max_broadcast_rows)
-        ws = filter_fully_geocoded(labelled).select(*WORKING_SET_COLUMNS)
-        add_counts(bins_table, _fare_bins(clean), BIN_KEYS, BIN_MEASURES, batch_id)
-        add_counts(cube_table, rollup.trip_cube(ws), rollup.CUBE_KEYS, CUBE_MEASURES, batch_id)
-        publish()
+        kept.put(batch_id, summarise(batch))
+        publish(kept.total(), output_base)
 
     trips = read_file_stream(spark, trip_folder, TRIP_SCHEMA, name_glob, max_files_per_trigger)
     _run(trips.writeStream.foreachBatch(apply), f"{state_root}/checkpoint")
     counts = [
-        read_csv_typed(spark, f"{base}/{name}", schema)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("report"), "rows")
-        for name, schema in REPORT_SCHEMAS.items()
+        report.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, report in published(spark, output_base).items()
     ]
     return functools.reduce(DataFrame.unionByName, counts)
 
