@@ -8,13 +8,12 @@ and its sink neither loses nor repeats a row.
 * ``clean trips``: filters and a stream-static anti join against the erasure
   ids, appended to a Parquet file sink (exactly once through the sink's log).
 * running counts (pickups per zone, trips per date and hour, zone-hour windows,
-  route counts): stateful streaming aggregations in update mode, upserted into
-  a versioned table per micro-batch. No watermark is set where late rows must
-  always count; the hourly windows keep a week of state.
+  route counts): each micro-batch keeps its own counts, which are summed when read.
+  No watermark is set, so late rows always count.
 * ``erasure``: each micro-batch of requests quarantines unreadable ones and
   rewrites the taxi buckets of the trip table that hold newly erased taxis.
-* ``report job``: each micro-batch of trips is reduced to a trip cube and fare
-  bins, added to the running totals, and the seven reports are rewritten.
+* ``report job``: each micro-batch of trips is reduced to a small summary, and the
+  seven reports are rewritten from the sum of all of them.
 """
 
 from __future__ import annotations
