@@ -350,23 +350,25 @@ def tips_by_payment(working_set: DataFrame) -> DataFrame:
 
 
 def _timed(working_set: DataFrame, max_hours: float) -> DataFrame:
-    """Rows with a usable meter time (dropoff after pickup, at most ``max_hours``
-    later), with the duration in seconds as ``_s``."""
+    """All rows with their duration in seconds as ``_s``, NULL without a usable meter
+    time (dropoff after pickup, at most ``max_hours`` later)."""
     seconds = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
-    return working_set.withColumn("_s", seconds).where((F.col("_s") > 0) & (F.col("_s") <= max_hours * 3600))
+    return working_set.withColumn("_s", F.when((seconds > 0) & (seconds <= max_hours * 3600), seconds))
 
 
 def _duration_stats() -> list[Column]:
     return [
-        _count_rows().alias("trips"),
+        F.count("_s").alias("trips"),
         (F.avg("_s") / 60.0).alias("average_minutes"),
-        (F.sum("trip_distance") / (F.sum("_s") / 3600.0)).alias("miles_per_hour"),
+        (F.sum(F.when(F.col("_s").isNotNull(), F.col("trip_distance"))) / (F.sum("_s") / 3600.0)).alias("miles_per_hour"),
+        F.count_if(F.col("_s").isNull()).alias("left_out"),
     ]
 
 
 def route_durations(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
     """Per (pickup zone, dropoff zone): trips with a usable meter time, their mean
-    duration in minutes and overall speed (total distance over total time).
+    duration in minutes and overall speed (total distance over total time), and the
+    number of trips left out for want of a usable time.
 
     Needs ``tpep_dropoff_datetime`` next to the working-set columns.
     """
@@ -376,7 +378,8 @@ def route_durations(working_set: DataFrame, max_hours: float = 24.0) -> DataFram
 def speed_by_hour(working_set: DataFrame, max_hours: float = 24.0) -> DataFrame:
     """Per pickup hour of day: trips with a usable meter time (dropoff after
     pickup, at most ``max_hours`` later), their mean duration in minutes and the
-    overall speed in miles per hour (total distance over total time).
+    overall speed in miles per hour (total distance over total time), and the number
+    of trips left out for want of a usable time.
 
     Needs ``tpep_dropoff_datetime`` next to the working-set columns.
     """

@@ -416,10 +416,9 @@ def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPEED_BY_HOUR_SQL = with_ctes(working_set_cte(("tpep_dropoff_datetime",)), """
-SELECT strftime(tpep_pickup_datetime, '%H') AS hour_of_day, count(*) AS trips,
-       avg(s) / 60.0 AS average_minutes, sum(trip_distance) / (sum(s) / 3600.0) AS miles_per_hour
-FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM ws)
-WHERE s > 0 AND s <= 86400
+SELECT strftime(tpep_pickup_datetime, '%H') AS hour_of_day, count(*) FILTER (usable) AS trips, avg(s) FILTER (usable) / 60.0 AS average_minutes,
+       sum(trip_distance) FILTER (usable) / (sum(s) FILTER (usable) / 3600.0) AS miles_per_hour, count(*) - count(*) FILTER (usable) AS left_out
+FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s, s > 0 AND s <= 86400 AS usable FROM ws)
 GROUP BY 1
 """)
 
@@ -430,10 +429,9 @@ def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_DURATIONS_SQL = with_ctes(working_set_cte(("tpep_dropoff_datetime",)), """
-SELECT pickup_zone, dropoff_zone, count(*) AS trips, avg(s) / 60.0 AS average_minutes,
-       sum(trip_distance) / (sum(s) / 3600.0) AS miles_per_hour
-FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM ws)
-WHERE s > 0 AND s <= 86400
+SELECT pickup_zone, dropoff_zone, count(*) FILTER (usable) AS trips, avg(s) FILTER (usable) / 60.0 AS average_minutes,
+       sum(trip_distance) FILTER (usable) / (sum(s) FILTER (usable) / 3600.0) AS miles_per_hour, count(*) - count(*) FILTER (usable) AS left_out
+FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s, s > 0 AND s <= 86400 AS usable FROM ws)
 GROUP BY 1, 2
 """)
 
