@@ -81,7 +81,7 @@ def test_fare_outliers_never_flag_missing_fares(spark):
         "pickup_zone string, pickup_borough string, dropoff_zone string, dropoff_borough string, "
         "fare_amount double, trip_distance double, tpep_pickup_datetime timestamp_ntz",
     )
-    flagged = fare_outliers(ws, min_segment_trips=5)
+    flagged = fare_outliers(ws)
     assert flagged.where(F.col("fare_amount").isNull()).first()["is_outlier"] is False
     assert flagged.where(F.col("fare_amount") == 500.0).first()["is_outlier"] is True
     assert flagged.where(F.col("is_outlier")).count() == 1
