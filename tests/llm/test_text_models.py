@@ -8,7 +8,7 @@ import pytest
 from tripwright.llm.decontamination import drop_leaks, find_leaks
 from tripwright.llm.lm_scoring import score_documents
 from tripwright.llm.toxicity import drop_toxic, fit, score_texts
-from tripwright.llm.training_order import read_training_order, training_places, write_training_order
+from tripwright.llm.training_order import document_places, read_training_order, training_places, write_training_order
 
 
 def prose(rng, n):
@@ -104,22 +104,53 @@ def test_places_are_a_permutation():
     assert training_places(np.arange(1000), 1000, 5).tolist() != training_places(np.arange(1000), 1000, 6).tolist()
 
 
-def test_shards_hold_every_id_once(spark, odd_documents, tmp_path):
+def test_records_hold_every_id_of_their_documents(spark, odd_documents, tmp_path):
     from tokenizers import Tokenizer
 
     from tripwright.llm.tokens import tokenizer_path
 
-    stored = str(tmp_path / "docs")
+    stored, path = str(tmp_path / "docs"), str(tmp_path / "order")
     odd_documents.write.parquet(stored)
     docs = spark.read.parquet(stored)
-    total = write_training_order(docs, str(tmp_path / "order"), length=64, per_shard=100)
-    rows = read_training_order(spark, str(tmp_path / "order"), 64, 100).collect()
-    assert sorted(r.place for r in rows) == list(range(total))
-    assert all(r.shard == r.place // 100 for r in rows)
+    total = write_training_order(docs, path, length=64, per_shard=100)
+    rows = {r.place: r for r in read_training_order(spark, path).collect()}
+    assert sorted(rows) == list(range(total))
+    assert all(r.shard == r.place // 100 for r in rows.values())
     plain = Tokenizer.from_file(tokenizer_path())
     ids = {r.doc_id: [*plain.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
-    assert sum(len(r.ids) // 2 for r in rows) == sum(map(len, ids.values()))
-    for r in rows:
-        got = np.frombuffer(r.ids, "<u2").tolist()
-        first = ids[r.doc_id][r.start : r.start + 64]
-        assert got[: len(first)] == first
+    assert sum(len(r.ids) // 2 for r in rows.values()) == sum(map(len, ids.values()))
+
+    expected, covered = {place: [] for place in rows}, {d: [] for d in ids}
+    for p in document_places(spark, path).orderBy("place", "offset").collect():
+        assert p.offset == len(expected[p.place])
+        if p.offset == 0:
+            assert (rows[p.place].doc_id, rows[p.place].start) == (p.doc_id, p.start)
+        expected[p.place] += ids[p.doc_id][p.start : p.start + p.length]
+        covered[p.doc_id].append((p.start, p.start + p.length))
+    assert {place: np.frombuffer(r.ids, "<u2").tolist() for place, r in rows.items()} == expected
+    for doc, spans in covered.items():
+        spans.sort()
+        assert [0, *(b for _, b in spans)] == [*(a for a, _ in spans), len(ids[doc])]
+
+
+def test_reading_goes_on_from_any_place(spark, odd_documents, tmp_path):
+    stored, path = str(tmp_path / "docs"), str(tmp_path / "order")
+    odd_documents.write.parquet(stored)
+    total = write_training_order(spark.read.parquet(stored), path, length=64, per_shard=100)
+    everything = read_training_order(spark, path).orderBy("place").collect()
+    for start, stop in ((0, None), (1, None), (99, None), (100, 101), (150, 350), (total - 1, None), (total, None), (total + 500, None), (7, 7)):
+        assert read_training_order(spark, path, start, stop).orderBy("place").collect() == everything[start:stop]
+    with pytest.raises(ValueError):
+        read_training_order(spark, path, -1)
+
+
+def test_training_order_of_odd_tables(spark, no_documents, clashing_documents, tmp_path):
+    assert write_training_order(no_documents, str(tmp_path / "none")) == 0
+    assert read_training_order(spark, str(tmp_path / "none")).count() == 0
+    assert document_places(spark, str(tmp_path / "none")).count() == 0
+    stored = str(tmp_path / "docs")
+    clashing_documents.write.parquet(stored)
+    docs = spark.read.parquet(stored)
+    write_training_order(docs, str(tmp_path / "clash"), length=64)
+    found = document_places(spark, str(tmp_path / "clash")).where("start = 0").groupBy("doc_id").count()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, docs.groupBy("doc_id").count().collect()), key=str)

@@ -4,6 +4,9 @@ All texts form streams of ids that are cut into sequences of one length. A keyed
 permutation gives each sequence its place in the training order without a sort or
 a table of random numbers, and every shard holds one range of places. Records have
 a fixed size, so a reader finds any place by arithmetic and can go on from there.
+
+A folder in training order holds the ``records``, the ``documents`` with each one's
+position in its stream, and the ``streams`` with what it takes to find their places.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripwright.llm.tables import read_table
 from tripwright.llm.tokens import encoder, small_batches, tokenizer_path
@@ -25,6 +27,9 @@ LENGTH = 1024
 PER_SHARD = 4096
 ROUNDS = 6
 RECORD_END = "\r\n"
+STREAMS = "part int, first long, total long, key long, length int, per_shard int"
+RECORDS = "place long, shard int, doc_id long, start long, ids binary"
+PIECES = "place long, offset long, doc_id long, start long, length long"
 
 
 def training_places(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -94,8 +99,8 @@ def write_training_order(
 ) -> int:
     """Writes every id of ``docs`` below ``path`` in training order; returns the number of sequences.
 
-    Each folder ``shard=K`` has one file with the records (see ``record_type``) of
-    places ``K * per_shard`` on. Each text is followed by ``end_id``; NULL texts are
+    Each folder ``records/shard=K`` has one file with the records (see ``record_type``)
+    of places ``K * per_shard`` on. Each text is followed by ``end_id``; NULL texts are
     empty. The vocabulary must fit in 16 bits. ``docs`` is read twice, to count and
     to write, and must give the same rows both times, as a stored table does; the
     job stops if it doesn't. An empty table gives no shards.
@@ -103,19 +108,23 @@ def write_training_order(
     tokens = tokenizer_path(tokenizer)
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, n = encoder(tokens).encode, None, 0
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, at = encoder(tokens).encode, 0
         for batch in small_batches(batches, "text"):
-            part = batch["part"][0].as_py()
-            n += len(encode(batch["text"], end_id).ids)
-        if part is not None:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": pa.array([-(-n // length)], pa.int64())})
-
-    counts = {r["part"]: r["n"] for r in rows.mapInArrow(count, "part int, n long").collect()}
+            offsets = np.asarray(encode(batch["text"], end_id).offsets, np.int64)
+            columns = [batch["part"], batch["id"], pa.array(at + offsets[:-1]), pa.array(np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "at", "length"])
+            at += int(offsets[-1])
+
+    rows.mapInArrow(measure, "part int, doc_id long, at long, length long").write.parquet(f"{path}/documents")
+    measured = docs.sparkSession.read.parquet(f"{path}/documents").groupBy("part").agg(F.max(F.col("at") + F.col("length")).alias("n"))
+    counts = {r["part"]: -(-r["n"] // length) for r in measured.collect()}  # one row per partition
     total, first = 0, {}
     for part in sorted(counts):
         first[part] = total
         total += counts[part]
+    streams = [(part, n, total, key, length, per_shard) for part, n in first.items()]
+    docs.sparkSession.createDataFrame(streams, STREAMS).coalesce(1).write.parquet(f"{path}/streams")
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = None, 0
@@ -145,47 +154,95 @@ def write_training_order(
         .select("shard", "value")
         .write.partitionBy("shard")
         .option("lineSep", RECORD_END)
-        .text(path)
+        .text(f"{path}/records")
     )
     return total
 
 
-def read_training_order(spark: SparkSession, path: str, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
-    """Every record below ``path``: ``place``, ``shard``, ``doc_id``, ``start`` and ``ids`` (without what fills the last one up)."""
-    schema = T.StructType(
-        [
-            T.StructField("place", T.LongType()),
-            T.StructField("shard", T.IntegerType()),
-            T.StructField("doc_id", T.LongType()),
-            T.StructField("start", T.LongType()),
-            T.StructField("ids", T.BinaryType()),
-        ]
-    )
+def read_training_order(spark: SparkSession, path: str, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The records below ``path`` from place ``start`` on, up to ``stop`` (excluded) if given.
+
+    Returns ``place``, ``shard``, ``doc_id``, ``start`` and ``ids`` (16 bits each,
+    without what fills the last one up). Only the shards that hold these places are
+    read, so a training run that stopped goes on where it was. A place beyond the
+    last record gives no rows; a negative one is an error.
+    """
+    if start < 0:
+        raise ValueError(f"places begin at 0, not at {start}")
+    stream = spark.read.parquet(f"{path}/streams").first()
+    if stream is None:
+        return spark.createDataFrame([], RECORDS)
+    length, per_shard = stream["length"], stream["per_shard"]
+    stop = stream["total"] if stop is None else min(stop, stream["total"])
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                records = np.frombuffer(content.as_buffer(), record_type(length))
+                before = shard * per_shard
+                skip = max(start - before, 0)
+                records = np.frombuffer(content.as_buffer(), record_type(length))[skip : max(stop - before, 0)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(shard * per_shard + np.arange(len(records))),
+                        pa.array(before + skip + np.arange(len(records))),
                         pa.array(np.full(len(records), shard, np.int32)),
                         pa.array(records["doc_id"], mask=records["doc_id"] < 0),
                         pa.array(records["start"]),
                         pa.array([r["ids"][: r["used"]].tobytes() for r in records], pa.binary()),
                     ],
-                    names=schema.names,
+                    names=["place", "shard", "doc_id", "start", "ids"],
                 )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("shard", "content").mapInArrow(split, schema)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/records")
+    wanted = files.where((F.col("shard") >= start // per_shard) & (F.col("shard") <= (stop - 1) // per_shard))
+    return wanted.select("shard", "content").mapInArrow(split, RECORDS)
+
+
+def document_places(spark: SparkSession, path: str) -> DataFrame:
+    """Where each document below ``path`` lies: one row per piece of it in a record.
+
+    Returns the record's ``place``, the piece's ``offset`` there, ``doc_id``, its
+    ``start`` in the document and its ``length``, the end id included. The places are
+    computed from the key; no record is read. Documents without an id keep NULL.
+    """
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            total, key, length = (batch[c][0].as_py() for c in ("total", "key", "size"))
+            at, n, first = (np.asarray(batch[c], np.int64) for c in ("at", "length", "first"))
+            pieces = (at + n - 1) // length - at // length + 1
+            row = np.repeat(np.arange(len(at)), pieces)
+            record = at[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            begin = np.maximum(at[row], record * length)
+            end = np.minimum((at + n)[row], (record + 1) * length)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(training_places(first[row] + record, total, key)),
+                    pa.array(begin - record * length),
+                    batch["doc_id"].take(pa.array(row)),
+                    pa.array(begin - at[row]),
+                    pa.array(end - begin),
+                ],
+                names=["place", "offset", "doc_id", "start", "length"],
+            )
+
+    # one row per partition of the documents
+    streams = F.broadcast(spark.read.parquet(f"{path}/streams").withColumnRenamed("length", "size"))
+    return spark.read.parquet(f"{path}/documents").join(streams, "part").mapInArrow(locate, PIECES)
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as shards in training order: each record's place, shard, first document and checksum, read back from the files."""
+    """All documents as shards in training order, read back from the files.
+
+    Returns each record's place, shard, first document and where it begins there,
+    number of ids, checksum, and all its documents in order.
+    """
     path = new_job_folder(spark, "training-order")
-    if not write_training_order(read_table(spark, data_dir, "documents"), path):
-        return spark.createDataFrame([], "place long, shard int, doc_id long, start long, length long, ids_crc32 long")
-    return read_training_order(spark, path).select(
+    write_training_order(read_table(spark, data_dir, "documents"), path)
+    records = read_training_order(spark, path).select(
         "place", "shard", "doc_id", "start", (F.octet_length("ids") / 2).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
     )
+    # at most one piece per id of a record
+    pieces = document_places(spark, path).groupBy("place").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces"))
+    return records.join(pieces, "place").select(*records.columns, F.col("pieces.doc_id").alias("doc_ids"))
