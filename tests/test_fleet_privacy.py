@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.durations import estimate_minutes
 from tripwright.plans.fleet import empty_moves, trip_time_estimates, utilisation
-from tripwright.plans.privacy import backlog
+from tripwright.plans.pipeline import working_set_in
+from tripwright.plans.privacy import backlog, write_release
 
 TRIP = "taxi_id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
 
@@ -108,3 +109,32 @@ def test_later_dropoffs_change_no_estimate(spark):
     assert one == other and len(one) == 9
     none_before = estimate_minutes(spark.createDataFrame(trips, schema), "2015-01-01")
     assert {r.estimated_minutes for r in none_before.collect()} == {10.0}
+
+
+def test_trips_are_released_once_enough_taxis_share_them(spark, tmp_path):
+    def trips(taxis, pickup_zone, dropoff_zone, hour=8, borough="North"):
+        return [(t, at(20, hour, i), pickup_zone, borough, dropoff_zone, "South", 2.5, 10.0) for i, t in enumerate(taxis)]
+
+    rows = [
+        *trips([1, 2, 3, 3, None], "a", "b"),  # three taxis
+        *trips([1, 2], "a", "c"),  # two, and one more on the way from d
+        *trips([2, 4], "d", "c"),
+        *trips([5, 5, 5, None], "a", "b", hour=9),  # one taxi, many trips
+        *trips([6], "a", "b", hour=8, borough="West"),
+    ]
+    schema = "taxi_id int, tpep_pickup_datetime timestamp_ntz, pickup_zone string, pickup_borough string, dropoff_zone string, dropoff_borough string, trip_distance double, fare_amount double"
+    path = str(tmp_path / "released")
+    withheld = write_release(spark.createDataFrame(rows, schema), path, min_taxis=3)
+    written = spark.read.parquet(path)
+    assert written.columns == ["pickup_hour", "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough", "trip_distance", "fare_amount"]
+    got = sorted(map(tuple, written.collect()), key=str)
+    assert withheld == 5
+    assert got == sorted([(at(20, 8), "a", "North", "b", "South", 3, 10.0)] * 5 + [(at(20, 8), None, "North", None, "South", 3, 10.0)] * 4, key=str)
+
+
+@pytest.mark.parametrize("min_taxis", [2, 5])
+def test_every_trip_is_released_or_counted_as_withheld(spark, small_dir, tmp_path, min_taxis):
+    ws = working_set_in(spark, small_dir, ("taxi_id",))
+    path = str(tmp_path / "released")
+    withheld = write_release(ws, path, min_taxis)
+    assert spark.read.parquet(path).count() + withheld == ws.count()

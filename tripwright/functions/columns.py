@@ -42,6 +42,22 @@ def as_wall_clock(c: str | Column) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def hour_start(c: str | Column = "tpep_pickup_datetime") -> Column:
+    """The wall-clock time cut to its whole hour."""
+    return F.to_date(_col(c)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(c)))
+
+
+def micros_of_day(c: str | Column) -> Column:
+    """Microseconds since midnight on the wall clock, whatever the session's time zone."""
+    seconds = F.extract(F.lit("SECOND"), _col(c))  # with its fraction
+    return (F.hour(_col(c)) * 3600 + F.minute(_col(c)) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock time, all days being 24 hours long."""
+    return F.unix_date(F.to_date(_col(c))).cast("long") * 86_400_000_000 + micros_of_day(c)
+
+
 def distance_bin(c: str | Column = "trip_distance") -> Column:
     """Whole-mile distance bin: round half away from zero, then to int.
 

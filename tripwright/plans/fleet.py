@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwright.functions.columns import micros_of_day
 from tripwright.operators.durations import estimate_minutes, minutes_between
 from tripwright.operators.joins import broadcast_if_bounded
 from tripwright.plans.pipeline import CleaningRules, clean_trips, clean_trips_in, load
@@ -15,12 +16,6 @@ DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3.6e9
 
 
-def _micros_of_day(time: Column) -> Column:
-    """Microseconds since midnight on the wall clock, whatever the session's time zone."""
-    seconds = F.extract(F.lit("SECOND"), time)  # with its fraction
-    return (F.hour(time) * 3600 + F.minute(time) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
-
-
 def utilisation(clean: DataFrame) -> DataFrame:
     """Per taxi and date: hours with the meter running, and the idle gaps between.
 
@@ -36,8 +31,8 @@ def utilisation(clean: DataFrame) -> DataFrame:
         .select(
             "taxi_id",
             "day",
-            F.when(F.to_date(start) == F.col("day"), _micros_of_day(start)).otherwise(0).alias("_from"),
-            F.when(F.to_date(stop) == F.col("day"), _micros_of_day(stop)).otherwise(DAY_MICROS).alias("_to"),
+            F.when(F.to_date(start) == F.col("day"), micros_of_day(start)).otherwise(0).alias("_from"),
+            F.when(F.to_date(stop) == F.col("day"), micros_of_day(stop)).otherwise(DAY_MICROS).alias("_to"),
         )
         .where(F.col("_to") > F.col("_from"))
         .groupBy("taxi_id", "day", "_from")

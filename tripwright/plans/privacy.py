@@ -1,15 +1,21 @@
-"""Reports for those who answer for the taxis' privacy: how long erasures take, and
-which published figures rest on a single taxi."""
+"""For those who answer for the taxis' privacy: how long erasures take, which published
+figures rest on a single taxi, and single trips that can be published."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.columns import distance_bin, hour_of_day, parse_int_id, pickup_date
+from tripwright.functions.columns import distance_bin, hour_of_day, hour_start, parse_int_id, pickup_date
+from tripwright.operators.filters import GEO_LABELS
 from tripwright.operators.joins import broadcast_if_bounded
 from tripwright.plans.pipeline import clean_trips_in, load, working_set_in
 from tripwright.plans.sql_base import ERASURE_IDS_CTE, WORKING_SET_CTE, with_ctes
+from tripwright.sources.storage import ensure_checkpoint_dir, new_job_folder
+
+log = logging.getLogger(__name__)
 
 
 def backlog(requests: DataFrame, log: DataFrame, trips: DataFrame) -> DataFrame:
@@ -174,3 +180,67 @@ UNION ALL SELECT 'insight_7', strftime(tpep_pickup_datetime, '%H'), NULL, count(
 def report_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the seven reports with the trips and different taxis behind it."""
     return disclosure(clean_trips_in(spark, data_dir), working_set_in(spark, data_dir, ("taxi_id",)))
+
+
+def write_release(working_set: DataFrame, path: str, min_taxis: int = 5) -> int:
+    """Writes the trips that hide among those of ``min_taxis`` taxis to ``path``; returns how many are withheld.
+
+    ``working_set`` needs ``taxi_id``. Trips of one hour and route are released if
+    enough different taxis made them. The rest is grouped by boroughs alone and
+    released without zones if that is enough. A trip without a taxi id hides no
+    other, but is released with its group. Neither taxi ids nor exact times are
+    written, and rows are sorted so that their order tells nothing either.
+    """
+    spark = working_set.sparkSession
+    ensure_checkpoint_dir(spark)
+    boroughs = ["pickup_hour", "pickup_borough", "dropoff_borough"]
+    rows = working_set.select(
+        hour_start().alias("pickup_hour"), *GEO_LABELS, distance_bin().alias("trip_distance"), "fare_amount", "taxi_id"
+    )
+    # One row per taxi in each group, however many trips it made.
+    taxis = (
+        rows.groupBy("pickup_hour", *GEO_LABELS, "taxi_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_by_zone", F.count("taxi_id").over(Window.partitionBy("pickup_hour", *GEO_LABELS)) >= min_taxis)
+    )
+    by_borough = taxis.where(~F.col("_by_zone")).groupBy(*boroughs).agg((F.count_distinct("taxi_id") >= min_taxis).alias("_by_borough"))
+    groups = (
+        taxis.groupBy("pickup_hour", *GEO_LABELS, "_by_zone")
+        .agg(F.sum("_rows").alias("_rows"))
+        .join(by_borough, boroughs, "left")
+        .withColumn("_released", F.col("_by_zone") | F.coalesce("_by_borough", F.lit(False)))
+        .checkpoint()
+    )
+    zones = [F.when(F.col("_by_zone"), F.col(c)).alias(c) for c in ("pickup_zone", "dropoff_zone")]
+    released = rows.join(groups.where("_released").select("pickup_hour", *GEO_LABELS, "_by_zone"), ["pickup_hour", *GEO_LABELS]).select(
+        "pickup_hour", zones[0], "pickup_borough", zones[1], "dropoff_borough", "trip_distance", "fare_amount"
+    )
+    released.hint("rebalance", "pickup_hour").sortWithinPartitions(*released.columns).write.parquet(path)
+    return groups.where("NOT _released").agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+
+
+RELEASE_TRIPS_SQL = with_ctes(WORKING_SET_CTE, """
+trips AS (SELECT *, date_trunc('hour', tpep_pickup_datetime) AS pickup_hour FROM ws),
+by_zone AS (
+    SELECT pickup_hour, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM trips
+    GROUP BY ALL HAVING count(DISTINCT taxi_id) >= 5
+),
+rest AS (SELECT * FROM trips ANTI JOIN by_zone USING (pickup_hour, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough)),
+by_borough AS (
+    SELECT pickup_hour, pickup_borough, dropoff_borough FROM rest GROUP BY ALL HAVING count(DISTINCT taxi_id) >= 5
+)""", """
+SELECT pickup_hour, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough,
+       CAST(round(trip_distance) AS INTEGER) AS trip_distance, fare_amount
+FROM trips SEMI JOIN by_zone USING (pickup_hour, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough)
+UNION ALL
+SELECT pickup_hour, NULL, pickup_borough, NULL, dropoff_borough, CAST(round(trip_distance) AS INTEGER), fare_amount
+FROM rest SEMI JOIN by_borough USING (pickup_hour, pickup_borough, dropoff_borough)
+""")
+
+
+def release_trips(spark: SparkSession, data_dir: str, min_taxis: int = 5) -> DataFrame:
+    """The trips of the working set that can be published one by one, as written; logs how many can't."""
+    path = new_job_folder(spark, "released_trips")
+    withheld = write_release(working_set_in(spark, data_dir, ("taxi_id",)), path, min_taxis)
+    log.warning("%d trips withheld: fewer than %d taxis share their hour and boroughs", withheld, min_taxis)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ Each query function writes under a new folder in the shared job area (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,6 +159,44 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: How many copies of a record are numbered in one step.
+COPIES = 10_000
+
+
+def record_id(trips: DataFrame) -> Column:
+    """A text that equal rows share and different rows don't: the SHA-256 of all values.
+
+    Each value is written with its length and NULL as a dash, so no two rows read
+    alike. NaN equals NaN and 0.0 equals -0.0, as in a GROUP BY.
+    """
+    def written(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        if kind in ("double", "float"):
+            text = F.when(text == "-0.0", "0.0").otherwise(text)
+        return F.coalesce(F.concat(F.char_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat(*[written(*c) for c in trips.dtypes]), 256)
+
+
+def with_record_ids(trips: DataFrame) -> DataFrame:
+    """Every trip record with a ``trip_id`` from its own values and the number of its ``copy``.
+
+    Repeated records are counted, not put in order, so one that arrived very often is
+    a single row until its copies are written out again.
+    """
+    counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES).cast("long"))))
+    copies = F.sequence(F.col("_from"), F.least(F.col("_n"), F.col("_from") + COPIES - 1))
+    return blocks.select(*trips.columns, record_id(trips).alias("trip_id"), F.explode(copies).alias("copy"))
+
+
+def keyed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table written with an id for every record."""
+    path = new_job_folder(spark, "keyed_trips")
+    with_record_ids(load(spark, data_dir).trips).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def zone_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup written as header CSV and read back with a fixed schema."""
     path = new_job_folder(spark, "zone_cells_csv")
