@@ -5,9 +5,10 @@ word that follows another as it does elsewhere scores by the pair's count over t
 first word's; else the score backs off to the word's own share of all words, times
 0.4. A word that no other text holds scores less than any that one does.
 
-Texts are kept as numbered words in chunks of some thousand texts. A chunk sends
-each of its distinct words and pairs to the count table once, and gets back the
-counts of those that several texts hold. All others back off.
+Texts are kept as numbered words in chunks of some thousand texts. A chunk deals
+the hashes of its distinct words and pairs, in order, to the parts of the count
+table, and gets back their counts in the same order, 0 for those that only one text
+holds. These back off.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,13 +27,33 @@ from tripwright.llm.tokens import small_batches
 from tripwright.llm.words import mixed, split_words
 
 BACKOFF = 0.4
-CHUNK_BYTES = 12_000_000
-#: A gram's place in its chunk, or the texts of a chunk that hold it, in the low bits of a number with the chunk or the count above.
-SPOT_BITS = 28
+CHUNK_BYTES = 8_000_000
+#: Words of all texts per part of the count table; a part counts about as many pairs and some words.
+PART_WORDS = 500_000
 #: Stands before the first word of a text.
 START = 0
 
 
+def packed(values: np.ndarray) -> bytes:
+    """``values`` with their first bytes together, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The values of type ``kind`` that ``packed`` wrote."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def count_part(part: pa.Table) -> pa.Table:
+    """One part of the count table: for each chunk the counts of the n-grams it sent, 0 where one text has all."""
+    sent = {c: [unpacked(x.as_buffer(), kind) for x in part[c]] for c, kind in (("grams", np.uint64), ("times", np.uint32), ("texts", np.uint32))}
+    grams, which = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in sent["grams"]]), return_inverse=True)
+    times, texts = (np.bincount(which, np.concatenate(sent[c]), len(grams)).astype(np.int64) for c in ("times", "texts"))
+    counts = np.split(np.where(texts > 1, times, 0)[which], np.cumsum([len(x) for x in sent["grams"]])[:-1])
+    return pa.table({"chunk": part["chunk"], "part": part["part"], "counts": pa.array(map(packed, counts), pa.binary())})
+
+
 class Chunk:
     """The distinct pairs of every text of a chunk and the n-grams that they need counts of."""
 
@@ -57,16 +78,16 @@ class Chunk:
         n = len(self.before)
         pairs = mixed(self._hashes[self.before] * np.uint64(0x9E3779B97F4A7C15) + mixed(self._hashes[self.word] + np.uint64(1)))
         return (
-            np.concatenate([self._hashes[1:], pairs]).view(np.int64),
+            np.concatenate([self._hashes[1:], pairs]),
             np.concatenate([self._times_of_word, np.bincount(self.pair, self.times, n).astype(np.int64)]),
             np.concatenate([self._texts_of_word, np.bincount(self.pair, minlength=n)]),
         )
 
-    def scores(self, shared: np.ndarray, counts: np.ndarray, starts: int, total: int) -> np.ndarray:
-        """The summed log-score of every text; ``counts`` are those of the n-grams ``shared`` by several texts of the corpus."""
+    def scores(self, counts: np.ndarray, starts: int, total: int) -> np.ndarray:
+        """The log-score of every distinct pair of a text; ``counts`` are those of all n-grams in order of their hashes."""
         n_words = len(self._hashes) - 1
-        known = np.zeros(n_words + len(self.before), np.int64)
-        known[shared] = counts
+        known = np.empty(n_words + len(self.before), np.int64)
+        known[np.argsort(self.grams()[0], kind="stable")] = counts
         of_word, of_pair = np.append(starts, known[:n_words]), known[n_words:][self.pair]
         seen = np.where(of_word > 0, of_word, BACKOFF)
         alone = np.log(BACKOFF * seen[self.word[self.pair]] / total)
@@ -106,36 +127,39 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def read(batch: pa.RecordBatch, row: int) -> Chunk:
         return Chunk(*[batch[c][row].values.to_numpy(zero_copy_only=False) for c in ("sizes", "words", "codes")])
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                grams, times, texts = read(batch, row).grams()
-                spots = (batch["chunk"][row].as_py() << SPOT_BITS) + np.arange(len(grams))
-                found = pa.RecordBatch.from_arrays([pa.array(grams), pa.array(spots), pa.array((times << SPOT_BITS) + texts)], ["gram", "spot", "seen"])
-                yield from (found.slice(start, 100_000) for start in range(0, len(grams), 100_000))
-
     chunks = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(number, chunk_schema), "word-chunks")
     sizes = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("starts")).first()
     total, starts = sizes["total"] or 1, sizes["starts"]
 
-    # the count table and the rows that ask for it share one exchange; a gram has at most one row per chunk
-    grams = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(explode, "gram long, spot long, seen long")
-    low = 2**SPOT_BITS - 1
-    times, texts = F.shiftright("seen", SPOT_BITS), F.col("seen").bitwiseAND(F.lit(low))
-    same = Window.partitionBy("gram")
-    counted = grams.select("spot", F.sum(times).over(same).alias("count"), F.sum(texts).over(same).alias("_texts")).where(F.col("_texts") > 1)
-    known = counted.select(F.shiftright("spot", SPOT_BITS).alias("chunk"), F.col("spot").bitwiseAND(F.lit(low)).cast("int").alias("spot"), "count")
-    answers = known.groupBy("chunk").agg(F.collect_list(F.struct("spot", "count")).alias("_known"))
-    answers = written(answers.select("chunk", F.col("_known.spot").alias("spots"), F.col("_known.count").alias("counts")), "gram-counts")
+    parts = total // PART_WORDS + 1
+    sent_schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("grams", pa.binary()), ("times", pa.binary()), ("texts", pa.binary())])
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                grams, times, texts = read(batch, row).grams()
+                order = np.argsort(grams, kind="stable")
+                grams, times, texts = grams[order], times[order].astype(np.uint32), texts[order].astype(np.uint32)
+                part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                names, first = np.unique(part, return_index=True)
+                for name, a, b in zip(names.tolist(), first, np.append(first[1:], len(part))):
+                    steps = np.diff(grams[a:b], prepend=np.uint64(0))
+                    values = [batch["chunk"][row].as_py(), name, packed(steps), packed(times[a:b]), packed(texts[a:b])]
+                    yield pa.RecordBatch.from_pylist([dict(zip(sent_schema.names, values))], sent_schema)
+
+    # an n-gram has at most one entry per chunk, so frequent ones make no part large
+    sent = chunks.select("chunk", "sizes", "words", "codes").mapInArrow(deal, "chunk long, part int, grams binary, times binary, texts binary")
+    counted = sent.groupBy("part").applyInArrow(count_part, "chunk long, part int, counts binary")
+    answers = written(counted.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("known")), "gram-counts")
+    answers = answers.select("chunk", F.col("known.counts").alias("counts"))
     scored_schema = T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()), T.StructField("total", T.DoubleType())])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk, ids = read(batch, row), batch["ids"][row].values
-                spots, counts = (batch[c][row].values for c in ("spots", "counts"))
-                spots, counts = ((np.zeros(0, np.int64) if x is None else x.to_numpy(zero_copy_only=False)) for x in (spots, counts))
-                sums = np.bincount(chunk.text, chunk.scores(spots, counts, starts, total), len(ids))
+                counts = [unpacked(x.as_buffer(), np.int64) for x in batch["counts"][row].values or ()]
+                sums = np.bincount(chunk.text, chunk.scores(np.concatenate([*counts, np.zeros(0, np.int64)]), starts, total), len(ids))
                 n_words = batch["sizes"][row].values.cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, n_words, pa.array(sums)], scored_schema.names)
 
