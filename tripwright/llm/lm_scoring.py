@@ -47,7 +47,7 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 def count_part(part: pa.Table) -> pa.Table:
     """One part of the count table: for each chunk the counts of the n-grams it sent, 0 where one text has all."""
-    sent = {c: [unpacked(x.as_buffer(), kind) for x in part[c]] for c, kind in (("grams", np.uint64), ("times", np.uint32), ("texts", np.uint32))}
+    sent = {c: [unpacked(x.as_buffer(), kind) for x in part[c]] for c, kind in (("grams", np.uint64), ("times", np.uint32), ("texts", np.uint8))}
     grams, which = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in sent["grams"]]), return_inverse=True)
     times, texts = (np.bincount(which, np.concatenate(sent[c]), len(grams)).astype(np.int64) for c in ("times", "texts"))
     counts = np.split(np.where(texts > 1, times, 0)[which], np.cumsum([len(x) for x in sent["grams"]])[:-1])
@@ -69,7 +69,7 @@ class Chunk:
         own, self.times = np.unique(text * max(len(pairs), 1) + pair, return_counts=True)
         self.text, self.pair = own // max(len(pairs), 1), own % max(len(pairs), 1)
         self.before, self.word = pairs // width, pairs % width
-        self._hashes = np.append(np.uint64(START), words.view(np.uint64))
+        self._hashes = np.append(np.uint64(START), words)
         self._texts_of_word = np.bincount(np.unique(text * width + codes) % width, minlength=width)[1:]
         self._times_of_word = np.bincount(codes, minlength=width)[1:]
 
@@ -111,21 +111,23 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             T.StructField("chunk", T.LongType()),
             T.StructField("ids", T.ArrayType(id_type)),
             T.StructField("sizes", T.ArrayType(T.IntegerType())),
-            T.StructField("words", T.ArrayType(T.LongType())),
-            T.StructField("codes", T.ArrayType(T.IntegerType())),
+            T.StructField("words", T.BinaryType()),
+            T.StructField("codes", T.BinaryType()),
         ]
     )
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(small_batches(batches, "text", CHUNK_BYTES)):
             words = split_words(batch["text"])
-            known, codes = np.unique(words.hashes().view(np.int64), return_inverse=True)
-            lists = [batch["id"], pa.array(np.diff(words.first).astype(np.int32)), pa.array(known), pa.array(codes.astype(np.int32))]
+            known, codes = np.unique(words.hashes(), return_inverse=True)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (batch["id"], pa.array(np.diff(words.first).astype(np.int32)))]
+            values = [pa.array([packed(x)], pa.binary()) for x in (np.diff(known, prepend=np.uint64(0)), codes.astype(np.uint32))]
             chunk = pa.array([(TaskContext.get().partitionId() << 12) + k], pa.int64())
-            yield pa.RecordBatch.from_arrays([chunk, *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]], chunk_schema.names)
+            yield pa.RecordBatch.from_arrays([chunk, *lists, *values], chunk_schema.names)
 
     def read(batch: pa.RecordBatch, row: int) -> Chunk:
-        return Chunk(*[batch[c][row].values.to_numpy(zero_copy_only=False) for c in ("sizes", "words", "codes")])
+        words, codes = (unpacked(batch[c][row].as_buffer(), kind) for c, kind in (("words", np.uint64), ("codes", np.uint32)))
+        return Chunk(batch["sizes"][row].values.to_numpy(zero_copy_only=False), np.cumsum(words, dtype=np.uint64), codes)
 
     chunks = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(number, chunk_schema), "word-chunks")
     sizes = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("starts")).first()
@@ -139,7 +141,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for row in range(batch.num_rows):
                 grams, times, texts = read(batch, row).grams()
                 order = np.argsort(grams, kind="stable")
-                grams, times, texts = grams[order], times[order].astype(np.uint32), texts[order].astype(np.uint32)
+                grams, times, texts = grams[order], times[order].astype(np.uint32), np.minimum(texts[order], 2).astype(np.uint8)
                 part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 names, first = np.unique(part, return_index=True)
                 for name, a, b in zip(names.tolist(), first, np.append(first[1:], len(part))):
