@@ -27,7 +27,7 @@ from tripwright.llm.tokens import small_batches
 from tripwright.llm.words import mixed, split_words
 
 BACKOFF = 0.4
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 5_000_000
 #: Words of all texts per part of the count table; a part counts about as many pairs and some words.
 PART_WORDS = 500_000
 #: Stands before the first word of a text.
