@@ -1,6 +1,6 @@
 """Table reconciliation: multiset difference and equality of two tables.
 
-Both sides are tagged +1 and -1, unioned and counted per distinct row in one
+For a difference, both sides are tagged +1 and -1, unioned and counted per distinct row in one
 aggregation, so each row's multiplicity on both sides is known after a single
 shuffle of partial counts. Grouping compares NULL equal to NULL and NaN equal
 to NaN. Column order never matters; column names must agree.
@@ -8,8 +8,16 @@ to NaN. Column order never matters; column names must agree.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripwright.functions.columns import row_hashes
+
+NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 # Rows replicated per generated batch when a difference is expanded back into
 # copies; keeps every generated array small even for a row repeated billions of times.
@@ -27,15 +35,26 @@ def _check_names(left: DataFrame, right: DataFrame) -> None:
         )
 
 
+def _tagged(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
+    """All rows of both tables, with 1 in ``name`` for those of ``left`` and -1 for the others."""
+    return left.withColumn(name, F.lit(1)).unionByName(right.withColumn(name, F.lit(-1)))
+
+
+def together(rows: DataFrame) -> DataFrame:
+    """``rows`` shuffled so that equal ones meet, for a grouping by all columns.
+
+    Floating-point columns don't count here, because 0.0 and -0.0 would part.
+    """
+    keys = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return rows.repartition(*keys) if keys else rows
+
+
 def multiplicity_difference(left: DataFrame, right: DataFrame, name: str = "_delta") -> DataFrame:
     """Distinct rows with ``name`` = (copies in left) - (copies in right), non-zero only."""
     _check_names(left, right)
-    cols = left.columns
-    tagged = left.select(*cols, F.lit(1).alias(name)).unionByName(
-        right.select(*cols, F.lit(-1).alias(name))
-    )
     return (
-        tagged.groupBy(*cols)
+        _tagged(left, right, name)
+        .groupBy(*left.columns)
         .agg(F.sum(name).cast("long").alias(name))
         .where(F.col(name) != 0)
     )
@@ -74,7 +93,18 @@ def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def tables_equal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row ``equal``: same column names and every row equally often on both sides."""
+    """One row ``equal``: same column names and every row equally often on both sides.
+
+    No row is shuffled: each side adds up the 128 bits of its rows' hashes in pieces of
+    22 bits, so that sums fit for a trillion rows. Equal tables have equal sums; others
+    have them with a chance of about 1 in 2^128. Tables with nested columns are
+    compared row by row.
+    """
     if sorted(left.columns) != sorted(right.columns):
         return left.sparkSession.range(1).select(F.lit(False).alias("equal"))
-    return multiplicity_difference(left, right).agg((F.count(F.lit(1)) == 0).alias("equal"))
+    if any(isinstance(f.dataType, NESTED) for f in left.schema.fields + right.schema.fields):
+        return multiplicity_difference(left, right).agg((F.count(F.lit(1)) == 0).alias("equal"))
+    rows = _tagged(left, right, "_side")
+    hashed = rows.select("_side", *[h.alias(f"_{k}") for k, h in enumerate(row_hashes(rows.drop("_side")))])
+    sums = [F.sum(F.col("_side") * F.shiftrightunsigned(h, bits).bitwiseAND(0x3FFFFF)) for h in ("_0", "_1") for bits in (0, 22, 44)]
+    return hashed.agg(F.coalesce(reduce(and_, [s == 0 for s in sums]), F.lit(True)).alias("equal"))

@@ -20,11 +20,12 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two comparisons of the trip table: with itself reordered (rows shuffled,
-    columns reversed) and with its distinct rows."""
+    columns reversed) and with its distinct rows, found among the reordered ones so
+    that the table is shuffled once."""
     trips = load(spark, data_dir).trips
     reordered = trips.select(*reversed(trips.columns)).repartition("tpep_pickup_datetime", "taxi_id")
     same = tables_equal(trips, reordered).select(F.lit("reordered").alias("case"), "equal")
-    deduplicated = tables_equal(trips, trips.distinct()).select(
+    deduplicated = tables_equal(trips, reordered.distinct()).select(
         F.lit("deduplicated").alias("case"), "equal"
     )
     return same.unionByName(deduplicated)
