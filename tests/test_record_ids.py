@@ -48,3 +48,9 @@ def test_the_written_table_keeps_every_row(spark, folder, request):
     assert Counter(str(tuple(r)) for r in got.select(*trips.columns).collect()) == rows
     assert got.select("trip_id").distinct().count() == len(rows)
     assert got.select("trip_id", "copy").distinct().count() == rows.total()
+
+
+def test_records_are_counted_after_the_shuffle(spark):
+    plan = with_record_ids(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("hashpartitioning") :]

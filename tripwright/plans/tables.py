@@ -16,6 +16,7 @@ from tripwright.functions.columns import pickup_date, wall_clock
 from tripwright.operators import reports as R
 from tripwright.operators.erasure import erase_taxis
 from tripwright.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
+from tripwright.operators.reconcile import together
 from tripwright.plans.pipeline import WORKING_SET_COLUMNS, load, working_set_of
 from tripwright.plans.reports import dropoffs_by_zone, dropoffs_by_zone_counted, fare_by_distance
 from tripwright.sources.csv import read_csv_typed, write_csv_files, write_single_csv
@@ -182,9 +183,11 @@ def with_record_ids(trips: DataFrame) -> DataFrame:
     """Every trip record with a ``trip_id`` from its own values and the number of its ``copy``.
 
     Repeated records are counted, not put in order, so one that arrived very often is
-    a single row until its copies are written out again.
+    a single row until its copies are written out again. They are counted after the
+    shuffle: before it, a task would keep all rows of its files in memory and on disk
+    to find next to no repeats.
     """
-    counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counted = together(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
     blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES).cast("long"))))
     copies = F.sequence(F.col("_from"), F.least(F.col("_n"), F.col("_from") + COPIES - 1))
     return blocks.select(*trips.columns, record_id(trips).alias("trip_id"), F.explode(copies).alias("copy"))
