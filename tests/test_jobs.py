@@ -148,6 +148,7 @@ def test_erased_taxis_leave_no_file_also_after_a_stop(spark, small_dir, monkeypa
         stopped.setattr(TripBuckets, "_publish", lambda self: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             tables.apply_new_erasure_requests(table, frames.trips, requests)
+    assert glob.glob(f"{root}/staged/_bucket=*")  # in partitions already, so ending the step shuffles nothing
     reopened = tables.erased_trip_table(spark, root)
     assert not _stored_taxis(spark, root) & set(taxis)
     assert tables.apply_new_erasure_requests(reopened, frames.trips, requests)

@@ -82,7 +82,8 @@ class TripBuckets:
 
     def replace(self, buckets: list[int], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``buckets``."""
-        rows.select(self._schema.names).withColumn("_bucket", self.bucket()).write.mode("overwrite").parquet(self._staged)
+        staged = rows.select(self._schema.names).withColumn("_bucket", self.bucket()).write.mode("overwrite")
+        staged.option("partitionOverwriteMode", "static").partitionBy("_bucket").parquet(self._staged)
         left = {r["_bucket"] for r in self._read(self._staged).select("_bucket").distinct().collect()}
         self._publish()
         nothing = self._spark.createDataFrame([], self._schema)
@@ -90,8 +91,9 @@ class TripBuckets:
             nothing.write.mode("overwrite").parquet(f"{self._trips}/_bucket={bucket}")
 
     def _publish(self) -> None:
+        # staged files hold one bucket each, so their rows needn't be shuffled to write few files
         staged = self._read(self._staged)
-        replace_partitions(staged.hint("rebalance", "_bucket"), self._trips, "_bucket")
+        replace_partitions(staged, self._trips, "_bucket")
         staged.limit(0).write.mode("overwrite").parquet(self._staged)
 
     def applied(self) -> DataFrame:
