@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from tripwright.plans.maps import heatmap
 from tripwright.plans.occupancy import demand, id_conflicts, rides_saved
+from tripwright.sources.trips import TRIP_SCHEMA
 
 TRIP = "taxi_id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
 few = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -90,3 +91,8 @@ def test_cells_count_at_every_zoom_level(spark):
     coarser = {r: v for (r, _), v in got.items() if r < 9}
     assert coarser == dict.fromkeys(range(9), (2, 1)) and len(got) == 11
     assert {(0, "802bfffffffffff"), (5, "852a100ffffffff"), (8, "882a100d2dfffff")} <= got.keys()
+
+
+def test_conflicts_shuffle_each_trip_once(spark):
+    trips = spark.createDataFrame([], TRIP_SCHEMA)
+    assert id_conflicts(trips)._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.columns import wall_clock, wall_micros
+from tripwright.functions.columns import row_hashes, wall_clock, wall_micros
 from tripwright.plans.pipeline import clean_trips_in, working_set_in
 from tripwright.plans.sql_base import CLEAN_TRIPS_CTE, with_ctes, working_set_cte
 from tripwright.sources.trips import TRIP_SCHEMA
@@ -129,22 +129,28 @@ def id_conflicts(clean: DataFrame) -> DataFrame:
 
     In order of pickup, a trip overlaps another if it starts before the last dropoff
     so far or ends after the next pickup. Only such trips go on to the count of
-    vehicles.
+    vehicles; the others are one row per taxi.
+
+    Trips are shuffled once, as their times and hashes of all columns. In order of
+    both, repeats follow one another.
     """
+    timed = _timed(clean).select("taxi_id", "_start", "_stop", F.struct(*row_hashes(clean)).alias("_id"))
+    in_order = Window.partitionBy("taxi_id").orderBy("_start", "_stop", "_id")
+    distinct = timed.withColumn("_repeat", F.lag("_id").over(in_order) == F.col("_id")).where(~F.coalesce("_repeat", F.lit(False)))
     by_start = Window.partitionBy("taxi_id").orderBy("_start", "_stop")
     last_stop = F.max("_stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     conflict = F.coalesce(F.col("_start") < last_stop, F.lit(False)) | F.coalesce(F.lead("_start").over(by_start) < F.col("_stop"), F.lit(False))
-    trips = _timed(clean.distinct()).select("taxi_id", "_start", "_stop", conflict.alias("_conflict"))
+    trips = distinct.select("taxi_id", "_start", "_stop", conflict.alias("_conflict"))
 
-    def change(at: str, by: int, trips: int, conflicts: int) -> Column:
+    def change(at: str | None, by: int, trips: int, conflicts: int) -> Column:
         return F.struct(
-            F.col(at).alias("at"), F.lit(by).alias("by"), F.lit(trips).alias("trips"), F.lit(conflicts).alias("conflicts")
+            (F.col(at) if at else F.lit(None).cast("long")).alias("at"), F.lit(by).alias("by"), F.lit(trips).alias("trips"), F.lit(conflicts).alias("conflicts")
         )
 
     both_ends = F.array(change("_start", 1, 1, 1), change("_stop", -1, 0, 0))
     so_far = Window.partitionBy("taxi_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        trips.select("taxi_id", F.inline(F.when(F.col("_conflict"), both_ends).otherwise(F.array(change("_start", 0, 1, 0)))))
+        trips.select("taxi_id", F.inline(F.when(F.col("_conflict"), both_ends).otherwise(F.array(change(None, 0, 1, 0)))))
         .groupBy("taxi_id", "at")
         .agg(*[F.sum(c).alias(c) for c in ("by", "trips", "conflicts")])
         .withColumn("level", F.sum("by").over(so_far))
